@@ -116,6 +116,16 @@ def decide_requests(responses: DataFrame, fallback_since=None) -> DataFrame:
         "has_fallback", "refused_fallback")
 
 
+def fallback_symbols(responses: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Tickers to ask the fallback service for: those of assets whose request
+    got no usable primary price.  Assets without a ticker ask for nothing.
+    """
+    primary = with_prices(distinct_responses(responses.where(F.col("source") == PRIMARY)))
+    per_request = primary.groupBy(*REQUEST_KEY).agg(F.max("usable").alias("ok"))
+    needing = per_request.where(~F.col("ok")).select("asset").distinct()
+    return symbols.join(needing, "asset", "left_semi").select("symbol").distinct()
+
+
 def source_failover(decided: DataFrame) -> DataFrame:
     """Each request's price and the source that supplied it, null when none."""
     return decided.select(*REQUEST_KEY, "usd", "source")

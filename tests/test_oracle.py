@@ -1,0 +1,21 @@
+"""Each job with a SQL statement of its result returns exactly those rows."""
+
+import pytest
+
+from compare import diff, duckdb_rows
+from conftest import data_dir
+from pricelake import jobs
+from pricelake.sql import oracle_queries
+
+QUERIES = oracle_queries()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_job_matches_sql(spark, name, scale):
+    folder = data_dir(scale)
+    cols, expected = duckdb_rows(folder, QUERIES[name])
+    df = getattr(jobs, name)(spark, folder)
+    assert df.columns == cols
+    problem = diff(df.collect(), expected)
+    assert problem is None, problem
