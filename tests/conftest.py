@@ -1,40 +1,8 @@
 import os
 import sys
-import tempfile
 
-import pytest
-
-REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if REPO not in sys.path:
-    sys.path.insert(0, REPO)
 TESTS = os.path.dirname(os.path.abspath(__file__))
 if TESTS not in sys.path:
     sys.path.insert(0, TESTS)
 
-
-def data_dir(scale: str) -> str:
-    """Folder of one table set, from the folder named by TEST_DATA_DIR."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    os.environ["PYTHONPATH"] = os.pathsep.join(
-        p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
-    from pyspark.sql import SparkSession
-
-    scratch = tempfile.mkdtemp(prefix="pricelake-tests-")
-    session = (SparkSession.builder.master("local[4]")
-               .appName("pricelake-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    yield session
-    session.stop()
+from spark_support import spark

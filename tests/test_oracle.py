@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duckdb_rows
-from conftest import data_dir
+from spark_support import data_dir
 from pricelake import jobs
 from pricelake.sql import oracle_queries
 
