@@ -13,8 +13,6 @@ NEG_INF = float("-inf")
 # A plain decimal or scientific number with optional sign and surrounding
 # white space: "12", "-0.5", ".5", "4.02e-06", " 7 ".
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-# The special values a price text may also spell, in any case, with a sign.
-SPECIAL_TEXT = r"^\s*[+-]?(?i:nan|infinity)\s*$"
 
 
 def _col(c) -> Column:
@@ -39,6 +37,29 @@ def fallback_price_text(payload) -> Column:
     return F.get(_col(payload)["symbols"], 0)["last"]
 
 
+# A JSON number token, and the two places a quote's price may sit as one:
+# the ``usd`` member of ``current_price`` and the ``last`` member of the first
+# element of ``symbols``.
+JSON_NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+PRIMARY_LITERAL = r'"current_price"\s*:\s*\{[^{}]*?"usd"\s*:\s*' + JSON_NUMBER
+FALLBACK_LITERAL = r'"symbols"\s*:\s*\[\s*\{[^{}]*?"last"\s*:\s*' + JSON_NUMBER
+
+
+def as_written(body, parsed_text, literal_pattern: str) -> Column:
+    """The price text as the body writes it.
+
+    Spark's JSON reader re-renders bare numbers (``0.00048`` comes back as
+    ``4.8E-4``).  When the body holds the price as a bare number, the token
+    itself is taken from the body text, provided it names the same double as
+    the parsed value; quoted prices keep their string content.
+    """
+    b = _col(body)
+    parsed = _col(parsed_text)
+    literal = F.regexp_extract(b, literal_pattern, 1)
+    same = (literal != "") & (literal.try_cast("double") == parsed.try_cast("double"))
+    return F.when(same, literal).otherwise(parsed)
+
+
 def decimal_number(text) -> Column:
     """Double named by a decimal or scientific text, else null.
 
@@ -52,7 +73,11 @@ def decimal_number(text) -> Column:
 def price_number(text) -> Column:
     """Double named by a numeric text, also accepting NaN and Infinity spellings."""
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_TEXT) | t.rlike(SPECIAL_TEXT), t.try_cast("double"))
+    word = F.lower(F.regexp_replace(t, r"^\s+|\s+$", ""))
+    return (F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+            .when(word.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
+            .when(word.rlike(r"^\+?infinity$"), F.lit(POS_INF))
+            .when(word == "-infinity", F.lit(NEG_INF)))
 
 
 def is_finite(c) -> Column:

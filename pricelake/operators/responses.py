@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import day_to_timestamp_ntz, parse_run_date
 from pricelake.functions.prices import (
+    FALLBACK_LITERAL,
+    PRIMARY_LITERAL,
+    as_written,
     decimal_number,
     fallback_price_text,
     is_finite,
@@ -38,8 +41,8 @@ def price_text(source: Column | str = "source", body: Column | str = "body") ->
     """
     src = F.col(source) if isinstance(source, str) else source
     payload = parse_payload(body)
-    return (F.when(src == PRIMARY, primary_price_text(payload))
-            .when(src == FALLBACK, fallback_price_text(payload)))
+    return (F.when(src == PRIMARY, as_written(body, primary_price_text(payload), PRIMARY_LITERAL))
+            .when(src == FALLBACK, as_written(body, fallback_price_text(payload), FALLBACK_LITERAL)))
 
 
 def with_prices(responses: DataFrame) -> DataFrame:
