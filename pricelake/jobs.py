@@ -275,7 +275,7 @@ def asof_fact_replay(spark: SparkSession, folder: str, start: str = REPLAY_START
 def raw_fact_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-asset check that the fact build kept exactly one row per raw key."""
     raw = _raw(spark, folder)
-    return quality.raw_fact_reconcile(raw, series.fact_rows(raw))
+    return quality.require_reconciled(quality.raw_fact_reconcile(raw, series.fact_rows(raw)))
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,6 +114,20 @@ def raw_fact_reconcile(raw: DataFrame, fact: DataFrame, cutoff=FACT_CUTOFF) -> D
     return per.where(F.col("raw_keys") > 0).withColumn("ok", ok)
 
 
+class ReconciliationError(RuntimeError):
+    """The fact table does not hold exactly one row per raw key."""
+
+
+def require_reconciled(report: DataFrame) -> DataFrame:
+    """Materialise a reconciliation report and fail when any asset is not ok."""
+    checked = report.checkpoint()
+    bad = checked.where(~F.col("ok")).select("asset").limit(5).collect()
+    if bad:
+        raise ReconciliationError(
+            "fact table does not match the raw keys for assets: " + ", ".join(r.asset for r in bad))
+    return checked
+
+
 def symbol_lookup(assets: DataFrame, symbols: DataFrame) -> DataFrame:
     """Each listed asset with its ticker as stored, or null when it has none."""
     return assets.select("asset").join(symbols.select("asset", "symbol"), "asset", "left")
