@@ -96,8 +96,9 @@ def decide_requests(responses: DataFrame, fallback_since=None) -> DataFrame:
     ``fallback_since`` a fallback price only counts for run days on or after
     that day, since the fallback quote carries no date of its own.
     """
-    priced = with_prices(distinct_responses(responses)).where(
-        F.col("source").isin(PRIMARY, FALLBACK))
+    # Redelivered copies are identical rows; they cannot change a min or a
+    # max, so no separate dedup shuffle is needed before the grouping.
+    priced = with_prices(responses).where(F.col("source").isin(PRIMARY, FALLBACK))
     run_date = parse_run_date("logical_date")
     is_fb = F.col("source") == FALLBACK
     refused = F.lit(False)
@@ -123,7 +124,7 @@ def fallback_symbols(responses: DataFrame, symbols: DataFrame) -> DataFrame:
     """Tickers to ask the fallback service for: those of assets whose request
     got no usable primary price.  Assets without a ticker ask for nothing.
     """
-    primary = with_prices(distinct_responses(responses.where(F.col("source") == PRIMARY)))
+    primary = with_prices(responses.where(F.col("source") == PRIMARY))
     per_request = primary.groupBy(*REQUEST_KEY).agg(F.max("usable").alias("ok"))
     needing = per_request.where(~F.col("ok")).select("asset").distinct()
     return symbols.join(needing, "asset", "left_semi").select("symbol").distinct()
@@ -199,7 +200,7 @@ def spot_prices(responses: DataFrame, as_of) -> DataFrame:
     """
     from pricelake.functions.prices import round_price
 
-    priced = with_prices(distinct_responses(responses)).where(
+    priced = with_prices(responses).where(
         (F.col("source") == PRIMARY) & F.col("usable")
         & (parse_run_date("logical_date") == F.lit(str(as_of)).cast("date")))
     best = F.max(F.struct("ingest_seq", (-F.col("response_id")).alias("neg_id"), "usd"))

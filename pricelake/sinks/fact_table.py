@@ -33,11 +33,12 @@ def with_month(df: DataFrame) -> DataFrame:
 def write_version(df: DataFrame, root: str) -> str:
     """Write rows as a new month-partitioned version folder; returns its path.
 
-    Rows are grouped by month before the write so each month becomes a few
-    files rather than one small file per task.
+    Rows are rebalanced by month before the write: with adaptive execution
+    Spark splits a large month over several tasks and merges small ones, so
+    each month becomes a few well-sized files rather than one file per task.
     """
     path = f"{root.rstrip('/')}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    out = with_month(df.select(*FACT_COLUMNS)).repartition(PARTITION)
+    out = with_month(df.select(*FACT_COLUMNS)).hint("rebalance", PARTITION)
     out.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
     spark = df.sparkSession
     spark.createDataFrame([], FACT_PRICES).write.parquet(f"{path}/{PARTITION}={EMPTY_MONTH}")
@@ -85,7 +86,7 @@ def overwrite_months(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """
     path = current_location(spark, name)
     staged = with_month(rows.select(*FACT_COLUMNS)).checkpoint()
-    (staged.repartition(PARTITION).write.mode("overwrite")
+    (staged.hint("rebalance", PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
     spark.sql(f"REFRESH TABLE {name}")

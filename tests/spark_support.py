@@ -21,7 +21,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     os.environ["PYTHONPATH"] = os.pathsep.join(
-        p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
+        p for p in [REPO, TESTS, os.environ.get("PYTHONPATH", "")] if p)
     from pyspark.sql import SparkSession
 
     scratch = tempfile.mkdtemp(prefix="pricelake-tests-")
