@@ -55,14 +55,23 @@ def price_forecast(fact: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame
         r("mean_4week").alias("mean_4week"))
 
 
+def _median(sorted_values):
+    """Exact median of a sorted array of doubles; null for an empty array."""
+    n = F.size(sorted_values)
+    lower = F.try_element_at(sorted_values, F.floor((n + 1) / 2).cast("int"))
+    upper = F.try_element_at(sorted_values, F.floor(n / 2).cast("int") + 1)
+    return F.when(n > 0, (lower + upper) / 2)
+
+
 def price_outliers(raw: DataFrame, half_window: int = 7, z_limit: float = 8.0,
                    min_ratio: float = 1.5) -> DataFrame:
     """Flag stored prices that look like unit slips or bad quotes.
 
     Normal behaviour of an asset is learnt in two parts:
 
-    * a local level: the median log10 price of the kept daily rows within
-      ``half_window`` rows on either side of each day;
+    * a local level: the exact median log10 price of the kept daily rows
+      within ``half_window`` rows on either side of each day, from a sorted
+      window array of at most ``2 * half_window + 1`` values;
     * a scale: the median absolute distance of the asset's prices from that
       level.
 
@@ -77,7 +86,7 @@ def price_outliers(raw: DataFrame, half_window: int = 7, z_limit: float = 8.0,
     daily = dedup_daily(raw).select("asset", "date", log_price.alias("lp"))
     w = (Window.partitionBy("asset").orderBy("date")
          .rowsBetween(-half_window, half_window))
-    level = daily.withColumn("level", F.percentile_approx("lp", 0.5, 1000).over(w))
+    level = daily.withColumn("level", _median(F.sort_array(F.collect_list("lp").over(w))))
     scale = (level.groupBy("asset")
              .agg(F.percentile_approx(F.abs(F.col("lp") - F.col("level")), 0.5, 1000).alias("scale")))
     ref = level.join(scale, "asset").select(

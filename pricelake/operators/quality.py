@@ -9,6 +9,7 @@ from pricelake.functions.dates import day_of_micros
 from pricelake.functions.prices import finite_or_null, is_finite
 from pricelake.operators.series import FACT_CUTOFF, drop_null_keys, filter_since
 from pricelake.schemas import RAW_COLUMNS
+from pricelake.session import stage
 
 
 def quarantine_reason():
@@ -120,7 +121,7 @@ class ReconciliationError(RuntimeError):
 
 def require_reconciled(report: DataFrame) -> DataFrame:
     """Materialise a reconciliation report and fail when any asset is not ok."""
-    checked = report.checkpoint()
+    checked = stage(report, "reconcile")
     bad = checked.where(~F.col("ok")).select("asset").limit(5).collect()
     if bad:
         raise ReconciliationError(

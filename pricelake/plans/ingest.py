@@ -1,6 +1,6 @@
 """Daily ingest: decide every request, then append prices and write rejects.
 
-All requests of a run are decided and checkpointed before anything is
+All requests of a run are decided and staged before anything is
 written, so an append never holds part of a run's decisions.  Requests
 without a usable price go to a rejects table instead of failing the run.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from pricelake.operators.responses import decide_requests, resolved_rows, unresolved_requests
 from pricelake.schemas import RAW_COLUMNS, RAW_PRICES, REJECTS
+from pricelake.session import stage
 
 
 @dataclass
@@ -30,7 +31,7 @@ def ingest_responses(responses: DataFrame, raw_path: str, rejects_path: str,
     back from storage.
     """
     spark = responses.sparkSession
-    decided = decide_requests(responses, fallback_since=fallback_since).checkpoint()
+    decided = stage(decide_requests(responses, fallback_since=fallback_since), "decided")
     unresolved_requests(decided).write.mode("append").parquet(rejects_path)
     resolved_rows(decided).select(*RAW_COLUMNS).write.mode("append").parquet(raw_path)
     appended = spark.read.schema(RAW_PRICES).parquet(raw_path)

@@ -23,6 +23,7 @@ from pricelake.operators.series import (
     with_rolling_stats,
 )
 from pricelake.schemas import FACT_COLUMNS
+from pricelake.session import stage
 from pricelake.sinks import fact_table
 
 
@@ -41,7 +42,7 @@ def merge_later_rows(spark: SparkSession, name: str, later_raw: DataFrame,
                      cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Merge later rows into the published fact table in place; returns the table."""
     stored = fact_table.read_fact(spark, name)
-    changed = changed_fact_rows(stored, later_raw, cutoff, window_rows).checkpoint()
+    changed = stage(changed_fact_rows(stored, later_raw, cutoff, window_rows), "changed_facts")
     month = F.date_format("date", "yyyy-MM")
     months = changed.select(month.alias("m")).distinct()
     in_months = stored.join(months, month == F.col("m"), "left_semi")

@@ -40,36 +40,52 @@ MICROS_PER_DAY = 86_400_000_000
 
 def _replay_asset(start: dt.date, end: dt.date, window_rows: int):
     epoch = np.datetime64("1970-01-01T00:00:00", "us")
+    lo = int((np.datetime64(start, "us") - epoch).astype(np.int64))
+    hi = int((np.datetime64(end, "us") - epoch).astype(np.int64))
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable")
-        dates = pdf["date"].to_numpy(dtype="datetime64[us]")
-        micros = (dates - epoch).astype(np.int64)
+        pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
+        micros = (pdf["date"].to_numpy(dtype="datetime64[us]") - epoch).astype(np.int64)
         usd = pdf["usd"].to_numpy(dtype=np.float64, na_value=np.nan)
         usd_null = pdf["usd_null"].to_numpy(dtype=bool)
-        seq = pdf["ingest_seq"]
-        seq_known = seq.notna().to_numpy()
-        seq_vals = seq.fillna(0).to_numpy(dtype=np.int64)
-        finite = np.isfinite(usd)
-        lo = (np.datetime64(start, "us") - epoch).astype(np.int64)
-        hi = (np.datetime64(end, "us") - epoch).astype(np.int64)
-        out = []
+        seq_known = pdf["ingest_seq"].notna().to_numpy()
+        seq = pdf["ingest_seq"].fillna(0).to_numpy(dtype=np.int64)
         targets = np.nonzero((micros % MICROS_PER_DAY == 0) & (micros >= lo) & (micros <= hi))[0]
-        for i in targets:
-            limit = micros[i] + 2 * MICROS_PER_DAY
-            visible = ~seq_known | (seq_vals < limit)
-            if not visible[i]:
-                continue
-            frame = np.nonzero(visible[: i + 1])[0][-window_rows:]
-            vals = usd[frame][finite[frame]]
-            if vals.size:
-                mean, mx, mn = float(vals.mean()), float(vals.max()), float(vals.min())
-            else:
-                mean = mx = mn = None
-            day = (epoch + np.timedelta64(int(micros[i]), "us")).astype("datetime64[D]").item()
-            price = None if usd_null[i] else float(usd[i])
-            out.append((day, pdf["asset"].iloc[0], price, mean, mx, mn))
-        return pd.DataFrame(out, columns=[f.name for f in REPLAY_SCHEMA.fields])
+        if targets.size == 0:
+            return pd.DataFrame(columns=[f.name for f in REPLAY_SCHEMA.fields])
+        limit = micros[targets] + 2 * MICROS_PER_DAY
+        # visible[t, j]: row j is loaded before target t's limit and is not
+        # dated after the target.
+        idx = np.arange(micros.size)
+        visible = ((~seq_known)[None, :] | (seq[None, :] < limit[:, None])) & (idx[None, :] <= targets[:, None])
+        shown = visible[np.arange(targets.size), targets]
+        # Keep each target's last ``window_rows`` visible rows.
+        from_right = np.cumsum(visible[:, ::-1], axis=1)[:, ::-1]
+        frame = visible & (from_right <= window_rows)
+        finite = np.isfinite(usd)
+        vals = np.where(frame & finite[None, :], usd[None, :], np.nan)
+        count = (frame & finite[None, :]).sum(axis=1)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            total = np.nansum(vals, axis=1)
+            mean = np.where(count > 0, total / np.maximum(count, 1), np.nan)
+        mx = np.where(count > 0, np.nanmax(np.where(np.isnan(vals), -np.inf, vals), axis=1), np.nan)
+        mn = np.where(count > 0, np.nanmin(np.where(np.isnan(vals), np.inf, vals), axis=1), np.nan)
+        keep = shown
+        t = targets[keep]
+        days = (epoch + micros[t].astype("timedelta64[us]")).astype("datetime64[D]")
+
+        def masked(values, missing):
+            return pd.arrays.FloatingArray(np.asarray(values, dtype=np.float64), np.asarray(missing, dtype=bool))
+
+        none = count[keep] == 0
+        return pd.DataFrame({
+            "run_day": pd.Series(days).dt.date,
+            "asset": pdf["asset"].iloc[0],
+            "usd": masked(np.where(usd_null[t], 0.0, usd[t]), usd_null[t]),
+            "mean_4week": masked(np.where(none, 0.0, mean[keep]), none),
+            "max_4week": masked(np.where(none, 0.0, mx[keep]), none),
+            "min_4week": masked(np.where(none, 0.0, mn[keep]), none),
+        })
 
     return replay
 

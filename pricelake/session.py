@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,3 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but stores compressed columns
+    on the shared file system and computes the input exactly once.  Later
+    steps that branch from the result (for example an append and a rejects
+    write) read the staged files instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, f"stage-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.schemas import FACT_COLUMNS, FACT_PRICES
+from pricelake.session import stage
 
 PARTITION = "month"
 # Every version holds one empty file under this partition value, so the
@@ -81,11 +82,11 @@ def overwrite_months(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Replace, in the current version, exactly the months present in ``rows``.
 
     ``rows`` must hold every fact row of those months.  Other month folders
-    are not touched.  The rows are checkpointed first so the write never reads
-    the folders it is replacing.
+    are not touched.  The rows are staged first so the write never reads the
+    folders it is replacing.
     """
     path = current_location(spark, name)
-    staged = with_month(rows.select(*FACT_COLUMNS)).checkpoint()
+    staged = stage(with_month(rows.select(*FACT_COLUMNS)), "fact_months")
     (staged.hint("rebalance", PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.responses import REQUEST_KEY, decide_requests, resolved_rows
 from pricelake.schemas import FETCH_RESPONSES, RAW_COLUMNS, RAW_PRICES
+from pricelake.session import stage
 
 
 class PendingRequestIngest:
@@ -41,7 +42,7 @@ class PendingRequestIngest:
         if batch_id > 0:
             carried = spark.read.schema(FETCH_RESPONSES).parquet(self.pending_path(batch_id - 1))
             rows = rows.unionByName(carried)
-        decided = decide_requests(rows).checkpoint()
+        decided = stage(decide_requests(rows), f"decided-{batch_id}")
         (resolved_rows(decided).select(*RAW_COLUMNS)
          .write.mode("overwrite").parquet(f"{self.raw_dir}/batch_id={batch_id}"))
         waiting = decided.where(F.col("source").isNull() & F.col("run_date").isNotNull())

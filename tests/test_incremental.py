@@ -1,6 +1,7 @@
 """Incremental merge, point-in-time replay and batch-by-batch fact refresh."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,15 @@ def test_refresh_handles_late_rows(spark, tmp_path):
     rows = fact_table.read_fact(spark, "refresh_test").collect()
     assert {r.date: r.mean_4week for r in rows if r.asset == "a"} == {day(1): 10.0, day(2): 10.0, day(3): 20.0}
     assert [r.usd for r in rows if r.asset == "b"] == [5.0]
+
+
+def test_replay_keeps_nan_and_null_prices_apart(spark):
+    def day(n):
+        return dt.datetime(2025, 11, n)
+
+    rows = [(float("nan"), "a", day(1), "p", 1), (None, "a", day(2), "p", 1), (3.0, "a", day(3), "p", 1),
+            (float("inf"), "a", day(4), "p", None), (9.0, "a", day(5), "p", 1_900_000_000_000_000)]
+    out = replay.asof_fact_replay(spark.createDataFrame(rows, RAW_PRICES), "2025-11-01", "2025-11-06")
+    got = [(r.run_day.day, r.usd, r.mean_4week) for r in out.orderBy("run_day").collect()]
+    assert math.isnan(got[0][1]) and got[0][2] is None
+    assert got[1:] == [(2, None, None), (3, 3.0, 3.0), (4, float("inf"), 3.0)]
