@@ -53,3 +53,35 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, f"stage-{name}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def scale_settings(input_bytes: int, total_cores: int,
+                   partition_bytes: int = 256 * 1024 * 1024,
+                   max_shuffle_partitions: int = 50_000) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    * File splits and shuffle partitions target ``partition_bytes`` each, so a
+      task's data fits comfortably in executor memory and spills rarely.
+    * The shuffle partition count starts at input size / partition size (at
+      least two per core, at most ``max_shuffle_partitions``); adaptive
+      execution then merges the small ones, since filters and map-side
+      aggregation usually shrink the shuffled data well below the input.
+    * Skewed join partitions and rebalanced writes are split at run time.
+    """
+    wanted = -(-input_bytes // partition_bytes)
+    shuffle = min(max(wanted, 2 * total_cores), max_shuffle_partitions)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, total_cores: int, **kwargs) -> None:
+    """Set :func:`scale_settings` on a running session."""
+    for key, value in scale_settings(input_bytes, total_cores, **kwargs).items():
+        spark.conf.set(key, value)

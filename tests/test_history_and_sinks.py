@@ -123,3 +123,12 @@ def test_reconcile_fails_on_missing_keys(spark):
     assert quality.require_reconciled(quality.raw_fact_reconcile(raw, fact)).first().ok
     with pytest.raises(quality.ReconciliationError):
         quality.require_reconciled(quality.raw_fact_reconcile(raw, fact.limit(1)))
+
+
+def test_watchlist_json_files(spark, tmp_path):
+    (tmp_path / "core.json").write_text('{"currencies": ["bitcoin", "ethereum", "tether", "solana"]}')
+    (tmp_path / "extra.json").write_text('{\n  "currencies": []\n}')
+    lists = watchlist.read_watchlist_json(spark, str(tmp_path))
+    rows = watchlist.watchlist_elements(lists).collect()
+    assert [(r.list_name, r.pos, r.asset) for r in rows] == [
+        ("core", 0, "bitcoin"), ("core", 1, "ethereum"), ("core", 2, "tether"), ("core", 3, "solana")]

@@ -77,3 +77,15 @@ def test_jdbc_round_trip_and_pushdown(spark):
     assert "GREATERTHANOREQUAL(DATE,2025-09-01" in plan.upper()
     assert since.count() == 4
     assert back.where(F.col("ingest_seq").isNull()).count() == 2
+
+
+def test_http_caller_turns_failures_into_rows(tmp_path):
+    from pricelake.sources.quotes import HttpCaller
+
+    page = tmp_path / "quote.json"
+    page.write_text('{"market_data": {"current_price": {"usd": 1.5}}}')
+    caller = HttpCaller(timeout=1.0, token_env="PRICELAKE_TEST_TOKEN_UNSET")
+    status, body, error = caller(page.as_uri())
+    assert json.loads(body)["market_data"]["current_price"]["usd"] == 1.5 and error is None
+    status, body, error = caller("unknown-scheme://nowhere/quote")
+    assert status is None and body is None and "URLError" in error
