@@ -87,10 +87,13 @@ def price_outliers(raw: DataFrame, half_window: int = 7, z_limit: float = 8.0,
     w = (Window.partitionBy("asset").orderBy("date")
          .rowsBetween(-half_window, half_window))
     level = daily.withColumn("level", _median(F.sort_array(F.collect_list("lp").over(w))))
-    scale = (level.groupBy("asset")
-             .agg(F.percentile_approx(F.abs(F.col("lp") - F.col("level")), 0.5, 1000).alias("scale")))
-    ref = level.join(scale, "asset").select(
-        "asset", "date", "level", F.greatest(F.col("scale"), F.lit(0.01)).alias("scale"))
+    # The scale is one value per asset; an unbounded window over the same
+    # partitioning computes it once per asset without a join.
+    whole = Window.partitionBy("asset")
+    distance = F.abs(F.col("lp") - F.col("level"))
+    ref = level.select(
+        "asset", "date", "level",
+        F.greatest(F.percentile_approx(distance, 0.5, 1000).over(whole), F.lit(0.01)).alias("scale"))
     rows = drop_null_keys(raw).join(ref, ["asset", "date"], "left")
     dev = F.log10("usd") - F.col("level")
     decades = F.round(dev / 3)

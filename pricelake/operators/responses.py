@@ -124,9 +124,10 @@ def fallback_symbols(responses: DataFrame, symbols: DataFrame) -> DataFrame:
     """Tickers to ask the fallback service for: those of assets whose request
     got no usable primary price.  Assets without a ticker ask for nothing.
     """
-    primary = with_prices(responses.where(F.col("source") == PRIMARY))
-    per_request = primary.groupBy(*REQUEST_KEY).agg(F.max("usable").alias("ok"))
-    needing = per_request.where(~F.col("ok")).select("asset").distinct()
+    priced = with_prices(responses)
+    primary_ok = F.when(F.col("source") == PRIMARY, F.col("usable"))
+    per_request = priced.groupBy(*REQUEST_KEY).agg(F.max(primary_ok).alias("ok"))
+    needing = per_request.where(~F.coalesce(F.col("ok"), F.lit(False))).select("asset").distinct()
     return symbols.join(needing, "asset", "left_semi").select("symbol").distinct()
 
 
