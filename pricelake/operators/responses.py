@@ -22,6 +22,7 @@ from pricelake.functions.prices import (
     parse_payload,
     price_number,
     primary_price_text,
+    round_price,
 )
 
 REQUEST_KEY = ["asset", "logical_date", "ingest_seq"]
@@ -199,8 +200,6 @@ def spot_prices(responses: DataFrame, as_of) -> DataFrame:
     Among that day's requests the latest ingest_seq wins, then the smallest
     response_id.  Fallback answers are never used.
     """
-    from pricelake.functions.prices import round_price
-
     priced = with_prices(responses).where(
         (F.col("source") == PRIMARY) & F.col("usable")
         & (parse_run_date("logical_date") == F.lit(str(as_of)).cast("date")))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 
 from pricelake.operators.responses import decide_requests, resolved_rows, unresolved_requests
-from pricelake.schemas import RAW_COLUMNS, RAW_PRICES, REJECTS
+from pricelake.schemas import RAW_PRICES, REJECTS
+from pricelake.sinks.raw_table import append_raw_path
 from pricelake.session import stage
 
 
@@ -33,7 +34,7 @@ def ingest_responses(responses: DataFrame, raw_path: str, rejects_path: str,
     spark = responses.sparkSession
     decided = stage(decide_requests(responses, fallback_since=fallback_since), "decided")
     unresolved_requests(decided).write.mode("append").parquet(rejects_path)
-    resolved_rows(decided).select(*RAW_COLUMNS).write.mode("append").parquet(raw_path)
+    append_raw_path(resolved_rows(decided), raw_path)
     appended = spark.read.schema(RAW_PRICES).parquet(raw_path)
     rejects = spark.read.schema(REJECTS).parquet(rejects_path)
     return IngestResult(appended, rejects)

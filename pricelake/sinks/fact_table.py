@@ -37,9 +37,12 @@ def write_version(df: DataFrame, root: str) -> str:
     Rows are rebalanced by month before the write: with adaptive execution
     Spark splits a large month over several tasks and merges small ones, so
     each month becomes a few well-sized files rather than one file per task.
+    Within a file rows are sorted by asset and date, so a dashboard reading
+    one asset skips the other row groups.
     """
     path = f"{root.rstrip('/')}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    out = with_month(df.select(*FACT_COLUMNS)).hint("rebalance", PARTITION)
+    out = (with_month(df.select(*FACT_COLUMNS)).hint("rebalance", PARTITION)
+           .sortWithinPartitions("asset", "date"))
     out.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
     spark = df.sparkSession
     spark.createDataFrame([], FACT_PRICES).write.parquet(f"{path}/{PARTITION}={EMPTY_MONTH}")
@@ -87,7 +90,7 @@ def overwrite_months(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """
     path = current_location(spark, name)
     staged = stage(with_month(rows.select(*FACT_COLUMNS)), "fact_months")
-    (staged.hint("rebalance", PARTITION).write.mode("overwrite")
+    (staged.hint("rebalance", PARTITION).sortWithinPartitions("asset", "date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
     spark.sql(f"REFRESH TABLE {name}")

@@ -29,14 +29,21 @@ def recreate_raw_table(spark: SparkSession, name: str, root: str) -> str:
     return location
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    # Sorting each task's rows by date (a local sort, no shuffle) keeps the
+    # Parquet row-group statistics tight, so the fact cutoff and date-range
+    # filters pushed into later scans skip whole row groups.
+    return rows.select(*RAW_COLUMNS).sortWithinPartitions("date", "asset")
+
+
 def append_raw(rows: DataFrame, name: str) -> None:
     """Append rows by column name, without any duplicate check."""
-    rows.select(*RAW_COLUMNS).write.mode("append").insertInto(name)
+    _clustered(rows).write.mode("append").insertInto(name)
 
 
 def append_raw_path(rows: DataFrame, path: str) -> None:
     """Append rows to a raw-table folder given by path."""
-    rows.select(*RAW_COLUMNS).write.mode("append").parquet(path)
+    _clustered(rows).write.mode("append").parquet(path)
 
 
 def read_raw_table(spark: SparkSession, name: str) -> DataFrame:
