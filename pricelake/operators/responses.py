@@ -35,24 +35,31 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def price_text(source: Column | str = "source", body: Column | str = "body") -> Column:
+def price_text(source: Column | str = "source", body: Column | str = "body",
+               as_in_body: bool = False) -> Column:
     """The raw price text of a body: the primary or fallback path by source.
 
-    JSON strings give their content; JSON numbers give their numeric text.
+    JSON strings give their content and JSON numbers their numeric text.
+    With ``as_in_body`` a bare number is returned exactly as the body writes
+    it (``0.00048`` rather than ``4.8E-4``); both forms name the same double,
+    so decisions skip that extra pass over the body.
     """
     src = F.col(source) if isinstance(source, str) else source
     payload = parse_payload(body)
-    return (F.when(src == PRIMARY, as_written(body, primary_price_text(payload), PRIMARY_LITERAL))
-            .when(src == FALLBACK, as_written(body, fallback_price_text(payload), FALLBACK_LITERAL)))
+    primary, fallback = primary_price_text(payload), fallback_price_text(payload)
+    if as_in_body:
+        primary = as_written(body, primary, PRIMARY_LITERAL)
+        fallback = as_written(body, fallback, FALLBACK_LITERAL)
+    return F.when(src == PRIMARY, primary).when(src == FALLBACK, fallback)
 
 
-def with_prices(responses: DataFrame) -> DataFrame:
+def with_prices(responses: DataFrame, as_in_body: bool = False) -> DataFrame:
     """Add price_text, usd (numeric or null) and usable to each response.
 
     A price is usable when the call answered 200 and the price is a finite
     number; zero counts.
     """
-    text = price_text()
+    text = price_text(as_in_body=as_in_body)
     usd = price_number(text)
     usable = (F.col("status") == 200) & F.coalesce(is_finite(usd), F.lit(False))
     return (responses.withColumn("price_text", text)
@@ -76,7 +83,7 @@ def json_first_quote(responses: DataFrame) -> DataFrame:
 
 def cast_prices(responses: DataFrame) -> DataFrame:
     """Each response's raw price text and its double, NaN and infinities included."""
-    priced = with_prices(distinct_responses(responses))
+    priced = with_prices(distinct_responses(responses), as_in_body=True)
     return (priced.where(F.col("price_text").isNotNull())
             .select("response_id", "price_text", "usd"))
 
