@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_result_sql() -> dict[str, str]:
     """All SQL statements by job name."""
     out = {}
     for item in resources.files(__name__).iterdir():

@@ -5,9 +5,9 @@ import pytest
 from compare import diff, duckdb_rows
 from spark_support import data_dir
 from pricelake import jobs
-from pricelake.sql import oracle_queries
+from pricelake.sql import expected_result_sql
 
-QUERIES = oracle_queries()
+QUERIES = expected_result_sql()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
