@@ -3,10 +3,12 @@
 No watermark is used: a late row on or after the cutoff must still change
 its own day and up to 27 later days of its asset.  Each micro-batch
 
-1. stores the raw rows it received under ``<received_dir>/batch_id=<b>``
-   (overwritten on replay, so a replayed batch stores them once);
+1. stores the raw rows it received under ``<received_dir>/batch_id=<b>``,
+   split into asset-hash buckets (overwritten on replay, so a replayed
+   batch stores them once);
 2. recomputes the fact rows of the assets the batch touched from every raw
-   row received so far for those assets;
+   row received so far for those assets, reading only the buckets that
+   hold them;
 3. keeps the previous fact rows of all other assets;
 4. publishes the result as a new version of the fact table.
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.series import FACT_CUTOFF, WINDOW_ROWS, drop_null_keys, fact_rows, filter_since
-from pricelake.schemas import RAW_COLUMNS, RAW_PRICES
+from pricelake.schemas import RAW_COLUMNS
 from pricelake.sinks import fact_table
 
 
@@ -28,25 +30,35 @@ class FactRefresh:
     """The ``foreachBatch`` writer that refreshes the fact table."""
 
     def __init__(self, name: str, root: str, received_dir: str, cutoff=FACT_CUTOFF,
-                 window_rows: int = WINDOW_ROWS):
+                 window_rows: int = WINDOW_ROWS, buckets: int = 64):
+        self.buckets = buckets
         self.name = name
         self.root = root
         self.received_dir = received_dir.rstrip("/")
         self.cutoff = cutoff
         self.window_rows = window_rows
 
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("asset"), F.lit(self.buckets)).cast("int")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.select(*RAW_COLUMNS).write.mode("overwrite")
+        (batch.select(*RAW_COLUMNS).withColumn("bucket", self.bucket())
+         .write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.received_dir}/batch_id={batch_id}"))
-        received = (spark.read.schema(RAW_PRICES).parquet(self.received_dir)
-                    .where(F.col("batch_id") <= batch_id).select(*RAW_COLUMNS))
         touched = (filter_since(drop_null_keys(batch), self.cutoff)
-                   .select("asset").distinct())
-        fresh = fact_rows(received.join(touched, "asset", "left_semi"),
+                   .select("asset").distinct()).withColumn("bucket", self.bucket())
+        # At most ``buckets`` small integers; they become a partition filter.
+        wanted = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        if not wanted and spark.catalog.tableExists(self.name):
+            return
+        received = (spark.read.parquet(self.received_dir)
+                    .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(wanted))
+                    .select(*RAW_COLUMNS))
+        fresh = fact_rows(received.join(touched.select("asset"), "asset", "left_semi"),
                           cutoff=self.cutoff, window_rows=self.window_rows)
         if spark.catalog.tableExists(self.name):
-            kept = fact_table.read_fact(spark, self.name).join(touched, "asset", "left_anti")
+            kept = fact_table.read_fact(spark, self.name).join(touched.select("asset"), "asset", "left_anti")
             fresh = fresh.unionByName(kept)
         fact_table.publish(spark, fresh, self.name, self.root)
 

@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-
 from pricelake.schemas import FETCH_RESPONSES, RAW_PRICES
 from pricelake.streaming import daily_counts, ingest_stream, latest_price, quarantine_stream
 
