@@ -10,6 +10,8 @@ session's checkpoint root and return what they read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +67,6 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _view_name(prefix: str) -> str:
-    import uuid
-
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 

@@ -74,6 +74,9 @@ def scale_settings(input_bytes: int, total_cores: int,
       execution then merges the small ones, since filters and map-side
       aggregation usually shrink the shuffled data well below the input.
     * Skewed join partitions and rebalanced writes are split at run time.
+    * Streaming state (response deduplication, running aggregates) is kept in
+      RocksDB, which spills to local disk and checkpoints incrementally
+      instead of holding every key on the JVM heap.
     """
     wanted = -(-input_bytes // partition_bytes)
     shuffle = min(max(wanted, 2 * total_cores), max_shuffle_partitions)
@@ -85,6 +88,8 @@ def scale_settings(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

@@ -14,6 +14,24 @@ from pyspark.sql import functions as F
 from pricelake.schemas import RAW_COLUMNS, RAW_PRICES
 
 
+def ingest_seq_bounds(spark: SparkSession, url: str, table: str,
+                      properties: dict | None = None) -> tuple[int | None, int | None]:
+    """Smallest and largest ``ingest_seq`` in the warehouse table.
+
+    The aggregate is pushed into the warehouse, which returns one row; Spark
+    writes the query in the warehouse's own dialect and quoting.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("pushDownAggregate", True))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    df = reader.load()
+    seq = next(c for c in df.columns if c.lower() == "ingest_seq")
+    row = df.agg(F.min(seq), F.max(seq)).first()
+    lo, hi = row[0], row[1]
+    return (None if lo is None else int(lo), None if hi is None else int(hi))
+
+
 def read_raw_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                   lower_seq: int | None = None, upper_seq: int | None = None,
                   num_partitions: int | None = None) -> DataFrame:

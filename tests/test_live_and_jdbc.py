@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelake.operators import series
 from pricelake.plans.live_ingest import fetch_and_ingest, live_requests
 from pricelake.schemas import RAW_PRICES
-from pricelake.sources.jdbc import append_raw_jdbc, read_raw_jdbc
+from pricelake.sources.jdbc import append_raw_jdbc, ingest_seq_bounds, read_raw_jdbc
 
 
 def primary_service(url):
@@ -68,7 +68,9 @@ def test_jdbc_round_trip_and_pushdown(spark):
     df = spark.createDataFrame(rows, RAW_PRICES)
     append_raw_jdbc(df, url, "RAW_PRICES")
     append_raw_jdbc(df, url, "RAW_PRICES", max_connections=1)
-    back = read_raw_jdbc(spark, url, "RAW_PRICES", lower_seq=0, upper_seq=40, num_partitions=3)
+    lo, hi = ingest_seq_bounds(spark, url, "RAW_PRICES")
+    assert (lo, hi) == (10, 30)
+    back = read_raw_jdbc(spark, url, "RAW_PRICES", lower_seq=lo, upper_seq=hi, num_partitions=3)
     assert back.schema == RAW_PRICES
     assert back.rdd.getNumPartitions() == 3
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect() * 2))
