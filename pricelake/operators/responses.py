@@ -31,7 +31,11 @@ FALLBACK = "fallback"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id; redelivered copies are identical rows."""
+    """One row per response_id; redelivered copies are identical rows.
+
+    Callers project the columns they need first, so the shuffle behind the
+    dedup never carries response bodies.
+    """
     return responses.dropDuplicates(["response_id"])
 
 
@@ -69,33 +73,54 @@ def with_prices(responses: DataFrame, as_in_body: bool = False) -> DataFrame:
 
 def json_nested_price(responses: DataFrame) -> DataFrame:
     """Primary bodies: response_id and the decimal price at market_data.current_price.usd."""
-    prim = distinct_responses(responses.where(F.col("source") == PRIMARY))
     usd = decimal_number(primary_price_text(parse_payload("body")))
-    return prim.select("response_id", usd.alias("usd"))
+    prim = responses.where(F.col("source") == PRIMARY).select("response_id", usd.alias("usd"))
+    return distinct_responses(prim)
 
 
 def json_first_quote(responses: DataFrame) -> DataFrame:
     """Fallback bodies: response_id and the decimal price of the first quote."""
-    fb = distinct_responses(responses.where(F.col("source") == FALLBACK))
     usd = decimal_number(fallback_price_text(parse_payload("body")))
-    return fb.select("response_id", usd.alias("usd"))
+    fb = responses.where(F.col("source") == FALLBACK).select("response_id", usd.alias("usd"))
+    return distinct_responses(fb)
 
 
 def cast_prices(responses: DataFrame) -> DataFrame:
     """Each response's raw price text and its double, NaN and infinities included."""
-    priced = with_prices(distinct_responses(responses), as_in_body=True)
-    return (priced.where(F.col("price_text").isNotNull())
-            .select("response_id", "price_text", "usd"))
+    priced = with_prices(responses, as_in_body=True)
+    return distinct_responses(priced.where(F.col("price_text").isNotNull())
+                              .select("response_id", "price_text", "usd"))
 
 
 def stamp_run_date(responses: DataFrame) -> DataFrame:
     """Each response with its run day at midnight as the raw table's date."""
     date = day_to_timestamp_ntz(parse_run_date("logical_date"))
-    return distinct_responses(responses).select(
-        "response_id", "asset", "source", date.alias("date"))
+    return distinct_responses(responses.select(
+        "response_id", "asset", "source", date.alias("date")))
+
+
+# Columns a priced response keeps once its body has been read.
+PRICED_COLUMNS = ["response_id", "asset", "logical_date", "ingest_seq", "source", "status",
+                  "usd", "usable"]
+
+
+def priced_responses(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Responses reduced to their request, source, status and parsed price.
+
+    The body is read here once and dropped, so later shuffles and any state
+    carried between micro-batches stay small.  ``extra`` keeps more columns,
+    such as an event time a stream needs for its watermark.
+    """
+    return (with_prices(responses).where(F.col("source").isin(PRIMARY, FALLBACK))
+            .select(*PRICED_COLUMNS, *extra))
 
 
 def decide_requests(responses: DataFrame, fallback_since=None) -> DataFrame:
+    """One row per request with its outcome; see :func:`decide_priced`."""
+    return decide_priced(priced_responses(responses), fallback_since)
+
+
+def decide_priced(priced: DataFrame, fallback_since=None) -> DataFrame:
     """One row per request with its outcome.
 
     Columns: asset, logical_date, ingest_seq, run_date, usd, source (the row
@@ -103,10 +128,10 @@ def decide_requests(responses: DataFrame, fallback_since=None) -> DataFrame:
     rows the primary ranks first, then the smallest response_id.  With
     ``fallback_since`` a fallback price only counts for run days on or after
     that day, since the fallback quote carries no date of its own.
+
+    Redelivered copies are identical rows; they cannot change a min or a
+    max, so no separate dedup shuffle is needed before the grouping.
     """
-    # Redelivered copies are identical rows; they cannot change a min or a
-    # max, so no separate dedup shuffle is needed before the grouping.
-    priced = with_prices(responses).where(F.col("source").isin(PRIMARY, FALLBACK))
     run_date = parse_run_date("logical_date")
     is_fb = F.col("source") == FALLBACK
     refused = F.lit(False)
@@ -194,11 +219,16 @@ def quarantine_reason() -> Column:
             .when(~F.col("usable"), "no_price"))
 
 
-def quarantined_responses(responses: DataFrame) -> DataFrame:
-    """Responses without a usable price, with the first reason that applies."""
+def quarantined_responses(responses: DataFrame, dedup: bool = True) -> DataFrame:
+    """Responses without a usable price, with the first reason that applies.
+
+    ``dedup=False`` leaves deduplication to the caller, as a stream does with
+    its own stateful deduplication.
+    """
     priced = with_prices(responses).withColumn("reason", quarantine_reason())
-    return (priced.where(F.col("reason").isNotNull())
-            .select("response_id", "asset", "logical_date", "source", "status", "reason"))
+    bad = (priced.where(F.col("reason").isNotNull())
+           .select("response_id", "asset", "logical_date", "source", "status", "reason"))
+    return distinct_responses(bad) if dedup else bad
 
 
 def spot_prices(responses: DataFrame, as_of) -> DataFrame:

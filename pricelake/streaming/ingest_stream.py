@@ -2,15 +2,18 @@
 
 A request's fallback answer may land in a later micro-batch than its failed
 primary answer.  Requests still waiting for a usable answer are therefore
-carried from batch to batch in a small pending store: only their responses,
-never the resolved history.  Batch ``b`` reads the pending rows written by
+carried from batch to batch in a small pending store: only their parsed
+responses (request, source, status, price -- never bodies), never the
+resolved history.  Batch ``b`` reads the pending rows written by
 batch ``b - 1``, decides every request it can, writes the resolved rows to
 ``<raw_dir>/batch_id=<b>`` and the still-pending responses to
 ``<state_dir>/b=<b>``.  Both writes overwrite, so a batch that Spark replays
 after a failure produces the same files again instead of duplicates.
 
-Redelivered responses (same response_id) are dropped by Spark's streaming
-deduplication, whose state lives in the checkpoint.  Requests whose run day
+Bodies are parsed as soon as a response arrives, so the deduplication
+shuffle and its state carry only the parsed columns.  Redelivered responses
+(same response_id) are dropped by Spark's streaming deduplication, whose
+state lives in the checkpoint.  Requests whose run day
 is not a valid date are final as soon as they arrive and leave the pending
 store.
 """
@@ -21,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.responses import REQUEST_KEY, decide_requests, resolved_rows
-from pricelake.schemas import FETCH_RESPONSES, RAW_COLUMNS, RAW_PRICES
+from pricelake.operators.responses import REQUEST_KEY, decide_priced, priced_responses, resolved_rows
+from pricelake.schemas import RAW_COLUMNS, RAW_PRICES
 from pricelake.session import stage
 
 
@@ -38,11 +41,11 @@ class PendingRequestIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*FETCH_RESPONSES.fieldNames())
+        rows = batch
         if batch_id > 0:
-            carried = spark.read.schema(FETCH_RESPONSES).parquet(self.pending_path(batch_id - 1))
+            carried = spark.read.schema(batch.schema).parquet(self.pending_path(batch_id - 1))
             rows = rows.unionByName(carried)
-        decided = stage(decide_requests(rows), f"decided-{batch_id}")
+        decided = stage(decide_priced(rows), f"decided-{batch_id}")
         (resolved_rows(decided).select(*RAW_COLUMNS)
          .write.mode("overwrite").parquet(f"{self.raw_dir}/batch_id={batch_id}"))
         waiting = decided.where(F.col("source").isNull() & F.col("run_date").isNotNull())
@@ -59,11 +62,12 @@ def start_ingest_stream(spark: SparkSession, responses: DataFrame, raw_dir: str,
     With ``redelivery_horizon`` (for example ``"7 days"``) duplicates are only
     tracked for that long after ``fetched_at``, which bounds the state.
     """
+    priced = priced_responses(responses, extra=("fetched_at",))
     if redelivery_horizon:
-        deduped = (responses.withWatermark("fetched_at", redelivery_horizon)
+        deduped = (priced.withWatermark("fetched_at", redelivery_horizon)
                    .dropDuplicatesWithinWatermark(["response_id"]))
     else:
-        deduped = responses.dropDuplicates(["response_id"])
+        deduped = priced.dropDuplicates(["response_id"])
     writer = (deduped.writeStream.foreachBatch(PendingRequestIngest(raw_dir, state_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
