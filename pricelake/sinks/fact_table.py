@@ -20,8 +20,10 @@ from pricelake.schemas import FACT_COLUMNS, FACT_PRICES
 from pricelake.session import stage
 
 PARTITION = "month"
-# Every version holds one empty file under this partition value, so the
-# version's schema is readable even when the build produced no rows.
+# Every version holds one all-null row under this partition value, written in
+# the same job as the data, so the version's schema is readable even when the
+# build produced no rows.  Readers filter the partition out, so it is pruned
+# before any of its files is opened.
 EMPTY_MONTH = "0000-00"
 LOCATION_PROPERTY = "pricelake.location"
 
@@ -41,11 +43,13 @@ def write_version(df: DataFrame, root: str) -> str:
     one asset skips the other row groups.
     """
     path = f"{root.rstrip('/')}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    out = (with_month(df.select(*FACT_COLUMNS)).hint("rebalance", PARTITION)
-           .sortWithinPartitions("asset", "date"))
-    out.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
     spark = df.sparkSession
-    spark.createDataFrame([], FACT_PRICES).write.parquet(f"{path}/{PARTITION}={EMPTY_MONTH}")
+    marker = spark.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_PRICES.fields],
+        F.lit(EMPTY_MONTH).alias(PARTITION))
+    out = (with_month(df.select(*FACT_COLUMNS)).unionByName(marker)
+           .hint("rebalance", PARTITION).sortWithinPartitions("asset", "date"))
+    out.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
     return path
 
 
@@ -55,7 +59,7 @@ def point_view(spark: SparkSession, name: str, path: str, columns=FACT_COLUMNS)
     spark.sql(
         f"CREATE OR REPLACE VIEW {name} "
         f"TBLPROPERTIES ('{LOCATION_PROPERTY}' = '{path}') "
-        f"AS SELECT {cols} FROM parquet.`{path}`")
+        f"AS SELECT {cols} FROM parquet.`{path}` WHERE `{PARTITION}` <> '{EMPTY_MONTH}'")
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, root: str) -> str:
@@ -78,7 +82,8 @@ def read_fact(spark: SparkSession, name: str) -> DataFrame:
 
 def read_version(spark: SparkSession, path: str) -> DataFrame:
     """Fact rows of one version folder."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return (spark.read.parquet(path).where(F.col(PARTITION) != EMPTY_MONTH)
+            .select(*FACT_COLUMNS))
 
 
 def overwrite_months(spark: SparkSession, name: str, rows: DataFrame) -> None:
