@@ -132,3 +132,14 @@ def test_watchlist_json_files(spark, tmp_path):
     rows = watchlist.watchlist_elements(lists).collect()
     assert [(r.list_name, r.pos, r.asset) for r in rows] == [
         ("core", 0, "bitcoin"), ("core", 1, "ethereum"), ("core", 2, "tether"), ("core", 3, "solana")]
+
+
+def test_failed_append_adds_no_rows(spark, tmp_path):
+    raw_table.recreate_raw_table(spark, "raw_fail_test", str(tmp_path))
+    good = _fact_input(spark, [1.0, 2.0])
+    raw_table.append_raw(good, "raw_fail_test")
+    bad = _fact_input(spark, [float(i) for i in range(50)]).repartition(4).withColumn(
+        "usd", F.when(F.col("usd") == 37.0, F.raise_error(F.lit("bad row")).cast("double")).otherwise(F.col("usd")))
+    with pytest.raises(Exception):
+        raw_table.append_raw(bad, "raw_fail_test")
+    assert sorted(r.usd for r in raw_table.read_raw_table(spark, "raw_fail_test").collect()) == [1.0, 2.0]

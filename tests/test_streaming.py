@@ -80,3 +80,35 @@ def test_latest_price_and_daily_counts_keep_late_rows(spark, tmp_path):
               for r in daily_counts.daily_counts(spark, str(tmp_path / "pairs")).collect()}
     assert counts == {day.date(): (3, 2, 1), (day - dt.timedelta(days=3)).date(): (1, 1, 0),
                       (day + dt.timedelta(days=1)).date(): (1, 1, 0)}
+
+
+class CrashAfterAppend(ingest_stream.PendingRequestIngest):
+    """Writes a batch's rows, then dies before storing its pending state."""
+
+    def __call__(self, batch, batch_id):
+        super().__call__(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("simulated executor loss")
+
+
+def test_ingest_stream_replays_a_crashed_batch_once(spark, tmp_path):
+    landing, out, state, ckpt = (str(tmp_path / p) for p in ("landing", "raw", "pending", "ckpt"))
+
+    def start(writer):
+        stream = spark.readStream.schema(FETCH_RESPONSES).option("maxFilesPerTrigger", 1).parquet(landing)
+        priced = ingest_stream.priced_responses(stream, extra=("fetched_at",)).dropDuplicates(["response_id"])
+        return (priced.writeStream.foreachBatch(writer).option("checkpointLocation", ckpt)
+                .trigger(availableNow=True).start())
+
+    land(spark, [response(1, "a", "primary", 429, "busy", 0)], FETCH_RESPONSES, landing)
+    land(spark, [response(2, "a", "fallback", 200, json.dumps({"symbols": [{"last": 3}]}), 1),
+                 response(3, "b", "primary", 200, primary(4.0), 2)], FETCH_RESPONSES, landing)
+    failed = False
+    try:
+        run(start(CrashAfterAppend(out, state)))
+    except Exception:
+        failed = True
+    assert failed
+    run(start(ingest_stream.PendingRequestIngest(out, state)))
+    got = sorted((r.asset, r.usd) for r in ingest_stream.read_ingested(spark, out).collect())
+    assert got == [("a", 3.0), ("b", 4.0)]
