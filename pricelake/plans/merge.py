@@ -3,11 +3,12 @@
 Rows merged here must have been loaded after every row the stored table was
 built from, that is with a larger ``ingest_seq``.  Under the keep-first rule
 an existing key's kept row then never changes, so later rows can only add
-keys.  A new key changes its own row and the frames of later rows of its
-asset, never earlier ones.  The merge therefore recomputes each touched
-asset from its earliest new date on, using the prices already stored in the
-fact table for the frames' earlier rows -- the raw history is not re-read --
-and rewrites only the month partitions that hold changed rows.
+keys; under the keep-last rule a later row replaces its key's stored row.
+Either way a changed key changes its own row and the frames of later rows of
+its asset, never earlier ones.  The merge therefore recomputes each touched
+asset from its earliest changed date on, using the prices already stored in
+the fact table for the frames' earlier rows -- the raw history is not
+re-read -- and rewrites only the month partitions that hold changed rows.
 """
 
 from __future__ import annotations
@@ -28,21 +29,29 @@ from pricelake.sinks import fact_table
 
 
 def changed_fact_rows(stored: DataFrame, later_raw: DataFrame, cutoff=FACT_CUTOFF,
-                      window_rows: int = WINDOW_ROWS) -> DataFrame:
+                      window_rows: int = WINDOW_ROWS, keep: str = "first") -> DataFrame:
     """Fact rows that later raw rows add or change, with their new values."""
-    new_keys = kept_rows(later_raw, cutoff).join(stored.select(*KEY), KEY, "left_anti")
-    first_new = new_keys.groupBy("asset").agg(F.min("date").alias("from_date"))
+    incoming = kept_rows(later_raw, cutoff, keep=keep)
+    if keep == "first":
+        incoming = incoming.join(stored.select(*KEY), KEY, "left_anti")
+    first_new = incoming.groupBy("asset").agg(F.min("date").alias("from_date"))
     touched = stored.join(first_new.select("asset"), "asset", "left_semi")
-    series = touched.select("usd", "asset", "date").unionByName(new_keys.select("usd", "asset", "date"))
+    if keep == "last":
+        touched = touched.join(incoming.select(*KEY), KEY, "left_anti")
+    series = touched.select("usd", "asset", "date").unionByName(incoming.select("usd", "asset", "date"))
     recomputed = with_rolling_stats(series, window_rows).join(first_new, "asset")
     return recomputed.where(F.col("date") >= F.col("from_date")).select(*FACT_COLUMNS)
 
 
 def merge_later_rows(spark: SparkSession, name: str, later_raw: DataFrame,
-                     cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS) -> DataFrame:
-    """Merge later rows into the published fact table in place; returns the table."""
+                     cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS,
+                     keep: str = "first") -> DataFrame:
+    """Merge later rows into the published fact table in place; returns the table.
+
+    ``keep`` must be the rule the stored table was built with.
+    """
     stored = fact_table.read_fact(spark, name)
-    changed = stage(changed_fact_rows(stored, later_raw, cutoff, window_rows), "changed_facts")
+    changed = stage(changed_fact_rows(stored, later_raw, cutoff, window_rows, keep), "changed_facts")
     month = F.date_format("date", "yyyy-MM")
     months = changed.select(month.alias("m")).distinct()
     in_months = stored.join(months, month == F.col("m"), "left_semi")

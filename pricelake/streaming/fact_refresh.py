@@ -30,8 +30,9 @@ class FactRefresh:
     """The ``foreachBatch`` writer that refreshes the fact table."""
 
     def __init__(self, name: str, root: str, received_dir: str, cutoff=FACT_CUTOFF,
-                 window_rows: int = WINDOW_ROWS, buckets: int = 64):
+                 window_rows: int = WINDOW_ROWS, buckets: int = 64, keep: str = "first"):
         self.buckets = buckets
+        self.keep = keep
         self.name = name
         self.root = root
         self.received_dir = received_dir.rstrip("/")
@@ -56,7 +57,7 @@ class FactRefresh:
                     .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(wanted))
                     .select(*RAW_COLUMNS))
         fresh = fact_rows(received.join(touched.select("asset"), "asset", "left_semi"),
-                          cutoff=self.cutoff, window_rows=self.window_rows)
+                          cutoff=self.cutoff, window_rows=self.window_rows, keep=self.keep)
         if spark.catalog.tableExists(self.name):
             kept = fact_table.read_fact(spark, self.name).join(touched.select("asset"), "asset", "left_anti")
             fresh = fresh.unionByName(kept)

@@ -30,6 +30,16 @@ def test_merge_equals_rebuild(spark, tmp_path, split):
     assert diff(merged.collect(), series.fact_rows(raw).collect()) is None
 
 
+def test_keep_last_merge_equals_rebuild(spark, tmp_path):
+    raw = jobs._raw(spark, data_dir("odd"))
+    seq = F.col("ingest_seq")
+    split = SPLITS[1]
+    fact_build.build_fact_table(spark, raw.where(seq.isNull() | (seq <= split)), "merge_last_test",
+                                str(tmp_path), keep="last")
+    merged = merge.merge_later_rows(spark, "merge_last_test", raw.where(seq > split), keep="last")
+    assert diff(merged.collect(), series.fact_rows(raw, keep="last").collect()) is None
+
+
 def test_replay_equals_rebuild_per_day(spark):
     raw = jobs._raw(spark, data_dir("odd"))
     days = [dt.date(2025, 10, 20), dt.date(2026, 1, 15), dt.date(2026, 3, 3), dt.date(2026, 5, 31)]
