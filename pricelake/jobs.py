@@ -303,6 +303,11 @@ def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.price_forecast(_fact(spark, folder))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out one-step accuracy of the price forecast against a naive forecast."""
+    return models.forecast_backtest(_fact(spark, folder))
+
+
 def price_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows flagged as unit slips, bad quotes or unusable prices."""
     return models.price_outliers(_raw(spark, folder))

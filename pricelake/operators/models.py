@@ -7,7 +7,7 @@ Spark runs without Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import finite_or_null, is_finite
@@ -15,46 +15,90 @@ from pricelake.operators.series import WINDOW_ROWS, dedup_daily, drop_null_keys
 from pricelake.schemas import RAW_COLUMNS
 
 
-def price_forecast(fact: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
-    """Forecast each asset's next-day price from its latest fact rows.
-
-    The model is a least-squares line through the finite prices of the last
-    ``window_rows`` fact rows, against the day number, so gaps in the series
-    stretch the time axis instead of compressing it.  With a single usable
-    price the forecast is that price.  Negative forecasts are clipped to 0.
+def rolling_fits(fact: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Per fact row, the least-squares line through its frame's finite prices.
 
-    Columns: asset, last_date, forecast_date, last_usd, forecast_usd,
-    trend_per_day, n_obs, mean_4week.
+    Columns: asset, date, usd, mean_4week, slope, intercept, n_obs,
+    last_price (latest finite price in the frame) and t (the row's day
+    number).  The window is the fact build's trailing row frame, so a
+    partition holds one row per day of an asset.
     """
     w = Window.partitionBy("asset").orderBy("date").rowsBetween(-(window_rows - 1), 0)
     day = F.unix_date(F.to_date("date")).cast("double")
     y = finite_or_null("usd")
-    fitted = fact.select(
+    return fact.select(
         "asset", "date", "usd", "mean_4week",
         F.regr_slope(y, day).over(w).alias("slope"),
         F.regr_intercept(y, day).over(w).alias("intercept"),
         F.regr_count(y, day).over(w).alias("n_obs"),
         F.last(y, ignorenulls=True).over(w).alias("last_price"),
         day.alias("t"))
+
+
+def _forecast_at(fit, t) -> Column:
+    """The line's value at day ``t``, clipped at 0; the last price with one point."""
+    line = fit("intercept") + fit("slope") * t
+    return F.when(fit("n_obs") >= 2, F.greatest(line, F.lit(0.0))).otherwise(fit("last_price"))
+
+
+def price_forecast(fact: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Forecast each asset's next-day price from its latest fact rows.
+
+    The model is a least-squares line through the finite prices of the last
+    ``window_rows`` fact rows, against the day number, so gaps in the series
+    stretch the time axis instead of compressing it.  With a single usable
+    price the forecast is that price.  Negative forecasts are clipped to 0.
+
+    Columns: asset, last_date, forecast_date, last_usd, forecast_usd,
+    trend_per_day, n_obs, mean_4week.
+    """
+    fitted = rolling_fits(fact, window_rows)
     latest = fitted.groupBy("asset").agg(F.max(F.struct(
         "date", "usd", "mean_4week", "slope", "intercept", "n_obs", "last_price", "t")).alias("r"))
 
     def r(c: str):
         return F.col(f"r.{c}")
 
-    line = r("intercept") + r("slope") * (r("t") + 1)
-    forecast = F.when(r("n_obs") >= 2, F.greatest(line, F.lit(0.0))).otherwise(r("last_price"))
     return latest.select(
         "asset",
         r("date").alias("last_date"),
         F.date_add(F.to_date(r("date")), 1).alias("forecast_date"),
         r("usd").alias("last_usd"),
-        forecast.alias("forecast_usd"),
+        _forecast_at(r, r("t") + 1).alias("forecast_usd"),
         F.coalesce(r("slope"), F.lit(0.0)).alias("trend_per_day"),
         r("n_obs").cast("long").alias("n_obs"),
         r("mean_4week").alias("mean_4week"))
 
 
+def forecast_backtest(fact: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Held-out accuracy of the forecast, per asset.
+
+    Every fact row forecasts the asset's next fact row from its own frame
+    only; the next row's finite price is the held-out truth.  The naive
+    forecast repeats the frame's latest finite price.  Columns: asset,
+    n_forecasts, mae_model, mae_naive, skill = 1 - mae_model / mae_naive
+    (positive when the model beats the naive forecast; null when the naive
+    error is 0).
+    """
+    fitted = rolling_fits(fact, window_rows)
+    nxt = Window.partitionBy("asset").orderBy("date")
+    scored = fitted.select(
+        "asset", "slope", "intercept", "n_obs", "last_price",
+        F.lead(finite_or_null("usd")).over(nxt).alias("actual"),
+        F.lead(F.unix_date(F.to_date("date")).cast("double")).over(nxt).alias("t_next"))
+
+    def c(name: str):
+        return F.col(name)
+
+    usable = scored.where(c("actual").isNotNull() & c("last_price").isNotNull())
+    per = usable.groupBy("asset").agg(
+        F.count(F.lit(1)).alias("n_forecasts"),
+        F.avg(F.abs(_forecast_at(c, c("t_next")) - c("actual"))).alias("mae_model"),
+        F.avg(F.abs(c("last_price") - c("actual"))).alias("mae_naive"))
+    skill = F.when(F.col("mae_naive") > 0, 1 - F.col("mae_model") / F.col("mae_naive"))
+    return per.withColumn("skill", skill)
+
+
 def _median(sorted_values):
     """Exact median of a sorted array of doubles; null for an empty array."""
     n = F.size(sorted_values)

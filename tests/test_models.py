@@ -50,3 +50,25 @@ def test_outliers_flag_unit_slips_and_bad_quotes(spark):
     out = models.price_outliers(spark.createDataFrame(rows, RAW_PRICES)).collect()
     flags = {r.ingest_seq: r.flag for r in out}
     assert flags == {500: "unit_slip", 501: "bad_quote", 502: "non_positive_price", 503: "non_finite_price"}
+
+
+def test_backtest_matches_brute_force(spark):
+    rng = np.random.default_rng(4)
+    days = np.sort(rng.choice(np.arange(80), size=50, replace=False))
+    prices = 20 + 0.3 * days + rng.normal(0, 0.5, size=days.size)
+    rows = [(float(p), "a", D0 + dt.timedelta(days=int(d)), "primary", int(d)) for d, p in zip(days, prices)]
+    out = models.forecast_backtest(series.fact_rows(spark.createDataFrame(rows, RAW_PRICES))).first()
+    errs_model, errs_naive = [], []
+    for i in range(len(days) - 1):
+        x, y = days[max(0, i - 27): i + 1].astype(float), prices[max(0, i - 27): i + 1]
+        if len(x) >= 2:
+            slope, intercept = np.polyfit(x, y, 1)
+            f = max(intercept + slope * days[i + 1], 0.0)
+        else:
+            f = y[-1]
+        errs_model.append(abs(f - prices[i + 1]))
+        errs_naive.append(abs(y[-1] - prices[i + 1]))
+    assert out.n_forecasts == len(days) - 1
+    assert math.isclose(out.mae_model, np.mean(errs_model), rel_tol=1e-6)
+    assert math.isclose(out.mae_naive, np.mean(errs_naive), rel_tol=1e-9)
+    assert out.skill > 0
