@@ -38,11 +38,38 @@ REPLAY_SCHEMA = T.StructType([
 MICROS_PER_DAY = 86_400_000_000
 
 
+# Run days replayed at once for one asset; memory is O(chunk x rows).
+TARGET_CHUNK = 256
+
+
+def _frame_stats(micros, usd, seq_known, seq, targets, window_rows):
+    """(shown, count, mean, max, min) for a chunk of target rows."""
+    limit = micros[targets] + 2 * MICROS_PER_DAY
+    # visible[t, j]: row j was loaded before target t's limit and is not dated
+    # after the target.
+    idx = np.arange(micros.size)
+    visible = ((~seq_known)[None, :] | (seq[None, :] < limit[:, None])) & (idx[None, :] <= targets[:, None])
+    shown = visible[np.arange(targets.size), targets]
+    # Keep each target's last ``window_rows`` visible rows.
+    from_right = np.cumsum(visible[:, ::-1], axis=1)[:, ::-1]
+    frame = visible & (from_right <= window_rows) & np.isfinite(usd)[None, :]
+    count = frame.sum(axis=1)
+    vals = np.where(frame, usd[None, :], 0.0)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        mean = vals.sum(axis=1) / np.maximum(count, 1)
+    mx = np.where(frame, usd[None, :], -np.inf).max(axis=1)
+    mn = np.where(frame, usd[None, :], np.inf).min(axis=1)
+    return shown, count, mean, mx, mn
+
+
 def _replay_asset(start: dt.date, end: dt.date, window_rows: int):
     epoch = np.datetime64("1970-01-01T00:00:00", "us")
     lo = int((np.datetime64(start, "us") - epoch).astype(np.int64))
     hi = int((np.datetime64(end, "us") - epoch).astype(np.int64))
 
+    def masked(values, missing):
+        return pd.arrays.FloatingArray(np.asarray(values, dtype=np.float64), np.asarray(missing, dtype=bool))
+
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
         micros = (pdf["date"].to_numpy(dtype="datetime64[us]") - epoch).astype(np.int64)
@@ -51,41 +78,24 @@ def _replay_asset(start: dt.date, end: dt.date, window_rows: int):
         seq_known = pdf["ingest_seq"].notna().to_numpy()
         seq = pdf["ingest_seq"].fillna(0).to_numpy(dtype=np.int64)
         targets = np.nonzero((micros % MICROS_PER_DAY == 0) & (micros >= lo) & (micros <= hi))[0]
-        if targets.size == 0:
+        parts = []
+        for first in range(0, targets.size, TARGET_CHUNK):
+            chunk = targets[first:first + TARGET_CHUNK]
+            shown, count, mean, mx, mn = _frame_stats(micros, usd, seq_known, seq, chunk, window_rows)
+            t = chunk[shown]
+            none = count[shown] == 0
+            days = (epoch + micros[t].astype("timedelta64[us]")).astype("datetime64[D]")
+            parts.append(pd.DataFrame({
+                "run_day": pd.Series(days, dtype="datetime64[s]").dt.date,
+                "asset": pdf["asset"].iloc[0],
+                "usd": masked(np.where(usd_null[t], 0.0, usd[t]), usd_null[t]),
+                "mean_4week": masked(np.where(none, 0.0, mean[shown]), none),
+                "max_4week": masked(np.where(none, 0.0, mx[shown]), none),
+                "min_4week": masked(np.where(none, 0.0, mn[shown]), none),
+            }))
+        if not parts:
             return pd.DataFrame(columns=[f.name for f in REPLAY_SCHEMA.fields])
-        limit = micros[targets] + 2 * MICROS_PER_DAY
-        # visible[t, j]: row j is loaded before target t's limit and is not
-        # dated after the target.
-        idx = np.arange(micros.size)
-        visible = ((~seq_known)[None, :] | (seq[None, :] < limit[:, None])) & (idx[None, :] <= targets[:, None])
-        shown = visible[np.arange(targets.size), targets]
-        # Keep each target's last ``window_rows`` visible rows.
-        from_right = np.cumsum(visible[:, ::-1], axis=1)[:, ::-1]
-        frame = visible & (from_right <= window_rows)
-        finite = np.isfinite(usd)
-        vals = np.where(frame & finite[None, :], usd[None, :], np.nan)
-        count = (frame & finite[None, :]).sum(axis=1)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            total = np.nansum(vals, axis=1)
-            mean = np.where(count > 0, total / np.maximum(count, 1), np.nan)
-        mx = np.where(count > 0, np.nanmax(np.where(np.isnan(vals), -np.inf, vals), axis=1), np.nan)
-        mn = np.where(count > 0, np.nanmin(np.where(np.isnan(vals), np.inf, vals), axis=1), np.nan)
-        keep = shown
-        t = targets[keep]
-        days = (epoch + micros[t].astype("timedelta64[us]")).astype("datetime64[D]")
-
-        def masked(values, missing):
-            return pd.arrays.FloatingArray(np.asarray(values, dtype=np.float64), np.asarray(missing, dtype=bool))
-
-        none = count[keep] == 0
-        return pd.DataFrame({
-            "run_day": pd.Series(days).dt.date,
-            "asset": pdf["asset"].iloc[0],
-            "usd": masked(np.where(usd_null[t], 0.0, usd[t]), usd_null[t]),
-            "mean_4week": masked(np.where(none, 0.0, mean[keep]), none),
-            "max_4week": masked(np.where(none, 0.0, mx[keep]), none),
-            "min_4week": masked(np.where(none, 0.0, mn[keep]), none),
-        })
+        return pd.concat(parts, ignore_index=True)
 
     return replay
 

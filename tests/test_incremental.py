@@ -83,3 +83,11 @@ def test_replay_keeps_nan_and_null_prices_apart(spark):
     got = [(r.run_day.day, r.usd, r.mean_4week) for r in out.orderBy("run_day").collect()]
     assert math.isnan(got[0][1]) and got[0][2] is None
     assert got[1:] == [(2, None, None), (3, 3.0, 3.0), (4, float("inf"), 3.0)]
+
+
+def test_replay_chunks_do_not_change_results(spark, monkeypatch):
+    raw = jobs._raw(spark, data_dir("odd"))
+    whole = replay.asof_fact_replay(raw, "2026-01-01", "2026-02-15").collect()
+    monkeypatch.setattr(replay, "TARGET_CHUNK", 3)
+    chunked = replay.asof_fact_replay(raw, "2026-01-01", "2026-02-15").collect()
+    assert len(whole) > 0 and diff(whole, chunked) is None
