@@ -7,8 +7,12 @@ responses (request, source, status, price -- never bodies), never the
 resolved history.  Batch ``b`` reads the pending rows written by
 batch ``b - 1``, decides every request it can, writes the resolved rows to
 ``<raw_dir>/batch_id=<b>`` and the still-pending responses to
-``<state_dir>/b=<b>``.  Both writes overwrite, so a batch that Spark replays
-after a failure produces the same files again instead of duplicates.
+``<state_dir>/pending/b=<b>``; its decisions are staged under
+``<state_dir>/decided/b=<b>`` first, so both writes read one computed
+result.  All writes overwrite, so a batch that Spark replays after a failure
+produces the same files again instead of duplicates.  Each batch leaves one
+small folder per kind behind; only the latest pending folder is read again,
+so older ones can be expired by the storage's lifecycle rules.
 
 Bodies are parsed as soon as a response arrives, so the deduplication
 shuffle and its state carry only the parsed columns.  Redelivered responses
@@ -26,7 +30,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.responses import REQUEST_KEY, decide_priced, priced_responses, resolved_rows
 from pricelake.schemas import RAW_COLUMNS, RAW_PRICES
-from pricelake.session import stage
 
 
 class PendingRequestIngest:
@@ -37,7 +40,7 @@ class PendingRequestIngest:
         self.state_dir = state_dir.rstrip("/")
 
     def pending_path(self, batch_id: int) -> str:
-        return f"{self.state_dir}/b={batch_id}"
+        return f"{self.state_dir}/pending/b={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -45,7 +48,9 @@ class PendingRequestIngest:
         if batch_id > 0:
             carried = spark.read.schema(batch.schema).parquet(self.pending_path(batch_id - 1))
             rows = rows.unionByName(carried)
-        decided = stage(decide_priced(rows), f"decided-{batch_id}")
+        decided_path = f"{self.state_dir}/decided/b={batch_id}"
+        decide_priced(rows).write.mode("overwrite").parquet(decided_path)
+        decided = spark.read.parquet(decided_path)
         (resolved_rows(decided).select(*RAW_COLUMNS)
          .write.mode("overwrite").parquet(f"{self.raw_dir}/batch_id={batch_id}"))
         waiting = decided.where(F.col("source").isNull() & F.col("run_date").isNotNull())
