@@ -390,6 +390,11 @@ def history_load(spark: SparkSession, folder: str) -> DataFrame:
     return raw_table.read_raw_table(spark, name)
 
 
+def history_redownload_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots where a re-downloaded history file differs from the original."""
+    return history.redownload_diff(_history(spark, folder))
+
+
 def history_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per history file: asset, line counts, day range and missing values."""
     return history.history_file_audit(_history(spark, folder))

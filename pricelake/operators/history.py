@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pricelake.functions.dates import day_to_timestamp_ntz, snapshot_instant, utc_day
 
 HISTORY_SUFFIX_PATTERN = r"(?s)^(.+)-usd-max\.csv$"
+# A second download of a history file, as browsers name it: "<asset>-usd-max (1).csv".
+REDOWNLOAD_PATTERN = r"(?s)^(.+)-usd-max \((\d+)\)\.csv$"
 HISTORY_CUTOFF = "2023-01-01"
 RAW_NAMES = ["date", "usd", "market_cap", "total_volume"]
 
@@ -84,3 +86,32 @@ def history_file_audit(lines: DataFrame) -> DataFrame:
     return audit.select("file_name", tag_asset("file_name").alias("asset"),
                         "n_lines", "n_distinct_lines", "first_day", "last_day",
                         "n_null_price", "n_bad_stamp")
+
+
+def redownload_diff(lines: DataFrame) -> DataFrame:
+    """Lines where a re-downloaded history file differs from the original.
+
+    A re-download ``<asset>-usd-max (N).csv`` is compared with
+    ``<asset>-usd-max.csv`` snapshot by snapshot (exact ``snapped_at`` text).
+    Repeated identical lines count once.  One row per differing snapshot:
+    asset, copy (N), snapped_at, original_price, redownload_price and change:
+    ``only_original``, ``only_redownload`` or ``price_changed`` (NaN and
+    null prices compare equal to themselves).
+    """
+    copy = F.regexp_extract("file_name", REDOWNLOAD_PATTERN, 2)
+    copies = (lines.where(F.col("file_name").rlike(REDOWNLOAD_PATTERN))
+              .select(F.regexp_extract("file_name", REDOWNLOAD_PATTERN, 1).alias("asset"),
+                      copy.cast("int").alias("copy"), "snapped_at", F.col("price").alias("redownload_price"))
+              .dropDuplicates())
+    wanted = copies.select("asset", "copy").distinct()
+    originals = (lines.withColumn("asset", tag_asset("file_name"))
+                 .where(F.col("asset").isNotNull())
+                 .select("asset", "snapped_at", F.col("price").alias("original_price"))
+                 .dropDuplicates()
+                 .join(wanted, "asset"))
+    both = originals.join(copies, ["asset", "copy", "snapped_at"], "full_outer")
+    change = (F.when(F.col("redownload_price").isNull() & F.col("original_price").isNotNull(), "only_original")
+              .when(F.col("original_price").isNull() & F.col("redownload_price").isNotNull(), "only_redownload")
+              .when(~F.col("original_price").eqNullSafe(F.col("redownload_price")), "price_changed"))
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("asset", "copy", "snapped_at", "original_price", "redownload_price", "change"))

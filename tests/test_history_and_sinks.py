@@ -143,3 +143,20 @@ def test_failed_append_adds_no_rows(spark, tmp_path):
     with pytest.raises(Exception):
         raw_table.append_raw(bad, "raw_fail_test")
     assert sorted(r.usd for r in raw_table.read_raw_table(spark, "raw_fail_test").collect()) == [1.0, 2.0]
+
+
+def test_redownload_diff(spark):
+    from pricelake.schemas import HISTORY_ROWS
+
+    rows = [("btc-usd-max.csv", 2, "2023-01-01 00:00:00 UTC", 1.0, None, None),
+            ("btc-usd-max.csv", 3, "2023-01-02 00:00:00 UTC", 2.0, None, None),
+            ("btc-usd-max.csv", 4, "2023-01-03 00:00:00 UTC", None, None, None),
+            ("btc-usd-max (1).csv", 2, "2023-01-01 00:00:00 UTC", 1.0, None, None),
+            ("btc-usd-max (1).csv", 3, "2023-01-02 00:00:00 UTC", 2.5, None, None),
+            ("btc-usd-max (1).csv", 4, "2023-01-03 00:00:00 UTC", None, None, None),
+            ("btc-usd-max (1).csv", 5, "2023-01-04 00:00:00 UTC", 4.0, None, None),
+            ("btc-usd-max (1).csv", 6, "2023-01-04 00:00:00 UTC", 4.0, None, None),
+            ("eth-usd-max.csv", 2, "2023-01-01 00:00:00 UTC", 9.0, None, None)]
+    out = history.redownload_diff(spark.createDataFrame(rows, HISTORY_ROWS)).collect()
+    got = sorted((r.asset, r.copy, r.snapped_at[:10], r.change) for r in out)
+    assert got == [("btc", 1, "2023-01-02", "price_changed"), ("btc", 1, "2023-01-04", "only_redownload")]
