@@ -102,16 +102,18 @@ def redownload_diff(lines: DataFrame) -> DataFrame:
     copies = (lines.where(F.col("file_name").rlike(REDOWNLOAD_PATTERN))
               .select(F.regexp_extract("file_name", REDOWNLOAD_PATTERN, 1).alias("asset"),
                       copy.cast("int").alias("copy"), "snapped_at", F.col("price").alias("redownload_price"))
-              .dropDuplicates())
+              .dropDuplicates()
+              .withColumn("in_redownload", F.lit(True)))
     wanted = copies.select("asset", "copy").distinct()
     originals = (lines.withColumn("asset", tag_asset("file_name"))
                  .where(F.col("asset").isNotNull())
                  .select("asset", "snapped_at", F.col("price").alias("original_price"))
                  .dropDuplicates()
-                 .join(wanted, "asset"))
+                 .join(wanted, "asset")
+                 .withColumn("in_original", F.lit(True)))
     both = originals.join(copies, ["asset", "copy", "snapped_at"], "full_outer")
-    change = (F.when(F.col("redownload_price").isNull() & F.col("original_price").isNotNull(), "only_original")
-              .when(F.col("original_price").isNull() & F.col("redownload_price").isNotNull(), "only_redownload")
+    change = (F.when(F.col("in_redownload").isNull(), "only_original")
+              .when(F.col("in_original").isNull(), "only_redownload")
               .when(~F.col("original_price").eqNullSafe(F.col("redownload_price")), "price_changed"))
     return (both.withColumn("change", change).where(F.col("change").isNotNull())
             .select("asset", "copy", "snapped_at", "original_price", "redownload_price", "change"))
