@@ -21,3 +21,9 @@ from pricelake.functions.prices import (
     round_price,
 )
 from pricelake.functions.urls import fill_template, percent_encode
+
+__all__ = [
+    "day_of_micros", "day_to_timestamp_ntz", "format_request_date", "parse_run_date",
+    "snapshot_instant", "utc_day", "decimal_number", "finite_or_null", "is_finite",
+    "parse_payload", "price_number", "round_price", "fill_template", "percent_encode",
+]

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-
 from pricelake.operators.responses import decide_requests, resolved_rows, unresolved_requests
 from pricelake.schemas import RAW_PRICES, REJECTS
 from pricelake.sinks.raw_table import append_raw_path
