@@ -53,7 +53,8 @@ def test_spot_price_brute_force(spark, scale):
             continue
         parts = r.logical_date.split("-")
         try:
-            day = dt.date(int(parts[0]), int(parts[1]), int(parts[2])) if len(parts) == 3 and len(parts[0]) == 4 else None
+            valid = len(parts) == 3 and len(parts[0]) == 4
+            day = dt.date(int(parts[0]), int(parts[1]), int(parts[2])) if valid else None
         except ValueError:
             day = None
         if day != dt.date(2026, 6, 30):
