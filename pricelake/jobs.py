@@ -255,6 +255,18 @@ def fact_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return fact_table.read_fact(spark, name)
 
 
+def fact_version_history(spark: SparkSession, folder: str, split: int = MERGE_SPLIT) -> DataFrame:
+    """Build the fact table from the first load, rebuild it from the whole table,
+    and list both published versions with their sizes and which is current."""
+    raw = _raw(spark, folder)
+    seq = F.col("ingest_seq")
+    root = work_dir(spark, "fact_versions")
+    name = _view_name("fact_versions")
+    fact_build.build_fact_table(spark, raw.where(seq.isNull() | (seq <= split)), name, root)
+    fact_build.build_fact_table(spark, raw, name, root)
+    return fact_table.list_versions(spark, name, root)
+
+
 def fact_incremental_merge(spark: SparkSession, folder: str, split: int = MERGE_SPLIT) -> DataFrame:
     """Build from the first load, then merge the later rows in place."""
     raw = _raw(spark, folder)

@@ -99,3 +99,39 @@ def overwrite_months(spark: SparkSession, name: str, rows: DataFrame) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
     spark.sql(f"REFRESH TABLE {name}")
+
+
+VERSION_PATTERN = r"/(v-(\d+)-[0-9a-f]+)/"
+
+
+def list_versions(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """Every version folder under ``root``: files, bytes, rows, months, build time.
+
+    The listing and the row counts come from Spark itself: files are found by
+    a recursive Parquet scan that reads no data columns, so counts come from
+    file footers.  ``current`` marks the version ``name`` reads.
+    Columns: version, built_at, files, bytes, rows, months, current.
+    """
+    files = (spark.read.option("recursiveFileLookup", "true").parquet(root)
+             .select(F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_size").alias("size")))
+    month = F.regexp_extract("path", r"/month=([^/]+)/", 1)
+    per_file = files.groupBy("path", "size").agg(F.count(F.lit(1)).alias("n"))
+    tagged = per_file.select(
+        F.regexp_extract("path", VERSION_PATTERN, 1).alias("version"),
+        F.regexp_extract("path", VERSION_PATTERN, 2).cast("long").alias("ms"),
+        month.alias("month"), "size", "n")
+    versions = tagged.groupBy("version", "ms").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size").alias("bytes"),
+        F.sum(F.when(F.col("month") != EMPTY_MONTH, F.col("n")).otherwise(0)).alias("rows"),
+        F.count_distinct(F.when(F.col("month") != EMPTY_MONTH, F.col("month"))).alias("months"))
+    current = current_location(spark, name).rstrip("/").rsplit("/", 1)[-1] if spark.catalog.tableExists(name) else ""
+    return versions.select(
+        "version", F.timestamp_millis("ms").alias("built_at"), "files", "bytes", "rows", "months",
+        (F.col("version") == F.lit(current)).alias("current"))
+
+
+def rollback(spark: SparkSession, name: str, root: str, version: str) -> None:
+    """Make ``name`` read an earlier version again; one catalog operation."""
+    point_view(spark, name, f"{root.rstrip('/')}/{version}")

@@ -160,3 +160,18 @@ def test_redownload_diff(spark):
     out = history.redownload_diff(spark.createDataFrame(rows, HISTORY_ROWS)).collect()
     got = sorted((r.asset, r.copy, r.snapped_at[:10], r.change) for r in out)
     assert got == [("btc", 1, "2023-01-02", "price_changed"), ("btc", 1, "2023-01-04", "only_redownload")]
+
+
+def test_version_history_and_rollback(spark, tmp_path):
+    root = str(tmp_path)
+    first = series.fact_rows(_fact_input(spark, [1.0, 2.0, 3.0]))
+    second = series.fact_rows(_fact_input(spark, [5.0]))
+    fact_table.publish(spark, first, "fact_history_test", root)
+    fact_table.publish(spark, second, "fact_history_test", root)
+    versions = sorted(fact_table.list_versions(spark, "fact_history_test", root).collect(),
+                      key=lambda r: r.version)
+    assert [(r.rows, r.months, r.current) for r in versions] == [(3, 1, False), (1, 1, True)]
+    fact_table.rollback(spark, "fact_history_test", root, versions[0].version)
+    assert sorted(r.usd for r in fact_table.read_fact(spark, "fact_history_test").collect()) == [1.0, 2.0, 3.0]
+    again = fact_table.list_versions(spark, "fact_history_test", root).collect()
+    assert {r.version: r.current for r in again} == {versions[0].version: True, versions[1].version: False}
