@@ -42,28 +42,36 @@ MICROS_PER_DAY = 86_400_000_000
 TARGET_CHUNK = 256
 
 
-def _frame_stats(micros, usd, seq_known, seq, targets, window_rows):
-    """(shown, count, mean, max, min) for a chunk of target rows."""
-    limit = micros[targets] + 2 * MICROS_PER_DAY
-    # visible[t, j]: row j was loaded before target t's limit and is not dated
-    # after the target.
-    idx = np.arange(micros.size)
-    visible = ((~seq_known)[None, :] | (seq[None, :] < limit[:, None])) & (idx[None, :] <= targets[:, None])
-    shown = visible[np.arange(targets.size), targets]
-    # Keep each target's last ``window_rows`` visible rows.
-    from_right = np.cumsum(visible[:, ::-1], axis=1)[:, ::-1]
-    frame = visible & (from_right <= window_rows) & np.isfinite(usd)[None, :]
-    count = frame.sum(axis=1)
-    vals = np.where(frame, usd[None, :], 0.0)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        mean = vals.sum(axis=1) / np.maximum(count, 1)
-    mx = np.where(frame, usd[None, :], -np.inf).max(axis=1)
-    mn = np.where(frame, usd[None, :], np.inf).min(axis=1)
-    return shown, count, mean, mx, mn
-
-
 def _replay_asset(start: dt.date, end: dt.date, window_rows: int):
+    """The per-asset replay function.
+
+    Everything it needs is defined inside it, so Spark ships it to the Python
+    workers by value and they need not import this package.
+    """
     epoch = np.datetime64("1970-01-01T00:00:00", "us")
+    day_micros = MICROS_PER_DAY
+    chunk_size = TARGET_CHUNK
+    schema_names = [f.name for f in REPLAY_SCHEMA.fields]
+
+    def frame_stats(micros, usd, seq_known, seq, targets, window_rows):
+        """(shown, count, mean, max, min) for a chunk of target rows."""
+        limit = micros[targets] + 2 * day_micros
+        # visible[t, j]: row j was loaded before target t's limit and is not dated
+        # after the target.
+        idx = np.arange(micros.size)
+        visible = ((~seq_known)[None, :] | (seq[None, :] < limit[:, None])) & (idx[None, :] <= targets[:, None])
+        shown = visible[np.arange(targets.size), targets]
+        # Keep each target's last ``window_rows`` visible rows.
+        from_right = np.cumsum(visible[:, ::-1], axis=1)[:, ::-1]
+        frame = visible & (from_right <= window_rows) & np.isfinite(usd)[None, :]
+        count = frame.sum(axis=1)
+        vals = np.where(frame, usd[None, :], 0.0)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean = vals.sum(axis=1) / np.maximum(count, 1)
+        mx = np.where(frame, usd[None, :], -np.inf).max(axis=1)
+        mn = np.where(frame, usd[None, :], np.inf).min(axis=1)
+        return shown, count, mean, mx, mn
+
     lo = int((np.datetime64(start, "us") - epoch).astype(np.int64))
     hi = int((np.datetime64(end, "us") - epoch).astype(np.int64))
 
@@ -77,11 +85,11 @@ def _replay_asset(start: dt.date, end: dt.date, window_rows: int):
         usd_null = pdf["usd_null"].to_numpy(dtype=bool)
         seq_known = pdf["ingest_seq"].notna().to_numpy()
         seq = pdf["ingest_seq"].fillna(0).to_numpy(dtype=np.int64)
-        targets = np.nonzero((micros % MICROS_PER_DAY == 0) & (micros >= lo) & (micros <= hi))[0]
+        targets = np.nonzero((micros % day_micros == 0) & (micros >= lo) & (micros <= hi))[0]
         parts = []
-        for first in range(0, targets.size, TARGET_CHUNK):
-            chunk = targets[first:first + TARGET_CHUNK]
-            shown, count, mean, mx, mn = _frame_stats(micros, usd, seq_known, seq, chunk, window_rows)
+        for first in range(0, targets.size, chunk_size):
+            chunk = targets[first:first + chunk_size]
+            shown, count, mean, mx, mn = frame_stats(micros, usd, seq_known, seq, chunk, window_rows)
             t = chunk[shown]
             none = count[shown] == 0
             days = (epoch + micros[t].astype("timedelta64[us]")).astype("datetime64[D]")
@@ -94,7 +102,7 @@ def _replay_asset(start: dt.date, end: dt.date, window_rows: int):
                 "min_4week": masked(np.where(none, 0.0, mn[shown]), none),
             }))
         if not parts:
-            return pd.DataFrame(columns=[f.name for f in REPLAY_SCHEMA.fields])
+            return pd.DataFrame(columns=schema_names)
         return pd.concat(parts, ignore_index=True)
 
     return replay
