@@ -66,8 +66,13 @@ def _replay_asset(start: dt.date, end: dt.date, window_rows: int):
         frame = visible & (from_right <= window_rows) & np.isfinite(usd)[None, :]
         count = frame.sum(axis=1)
         vals = np.where(frame, usd[None, :], 0.0)
+        # Add the frame's prices from oldest to newest, as the fact build does,
+        # so replayed means equal the fact table's to the last bit.
+        total = np.zeros(targets.size)
+        for j in range(vals.shape[1]):
+            total += vals[:, j]
         with np.errstate(invalid="ignore", divide="ignore"):
-            mean = vals.sum(axis=1) / np.maximum(count, 1)
+            mean = total / np.maximum(count, 1)
         mx = np.where(frame, usd[None, :], -np.inf).max(axis=1)
         mn = np.where(frame, usd[None, :], np.inf).min(axis=1)
         return shown, count, mean, mx, mn

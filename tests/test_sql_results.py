@@ -19,3 +19,11 @@ def test_job_matches_sql(spark, name, scale):
     assert df.columns == cols
     problem = diff(df.collect(), expected)
     assert problem is None, problem
+
+
+def test_fact_means_equal_sql_to_the_last_bit(spark):
+    folder = data_dir("sf0.01")
+    _, expected = duckdb_rows(folder, QUERIES["fact_prices"])
+    want = {(r[4], r[5]): r[1] for r in expected}
+    got = {(r.asset, r.date): r.mean_4week for r in jobs.fact_prices(spark, folder).collect()}
+    assert got == want
