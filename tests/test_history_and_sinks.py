@@ -10,6 +10,7 @@ from pricelake.schemas import RAW_PRICES
 from pricelake.sinks import fact_table, raw_table
 from pricelake.sources import history_csv, watchlist
 
+# Made-up history files for the test.
 BITCOIN_CSV = """snapped_at,price,market_cap,total_volume
 2022-12-31 00:00:00 UTC,100.0,1000.0,10.0
 2023-01-01 00:00:00 UTC,101.5,,11.0

@@ -27,6 +27,7 @@ def fallback(*prices):
 
 
 def response_rows(spark, rows):
+    # Made-up landed answers for the test.
     full = []
     for i, (asset, day, seq, source, status, body) in enumerate(rows):
         full.append((i + 1, asset, day, seq, source, None if source == "primary" else "SYM",
@@ -130,6 +131,7 @@ def test_cast_price_keeps_text_as_written(spark):
 
 
 def test_cast_price_special_values(spark):
+    # Made-up price texts for the test, including deliberately malformed ones.
     texts = [" 1.5 ", "1.5d", "inf", "-Infinity", "NaN", "+nan", "0x1p3", "1e-3", "1,5", ""]
     bodies = [(i, "a", "2026-03-01", 1, "primary", None, 200, primary(t), None, T0) for i, t in enumerate(texts)]
     out = {r.price_text: r.usd for r in responses.cast_prices(spark.createDataFrame(bodies, FETCH_RESPONSES)).collect()}
