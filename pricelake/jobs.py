@@ -275,7 +275,7 @@ def fact_incremental_merge(spark: SparkSession, folder: str, split: int = MERGE_
     later = raw.where(seq > split)
     name = _view_name("fact_merge")
     fact_build.build_fact_table(spark, first_load, name, work_dir(spark, "fact_merge"))
-    return merge.merge_later_rows(spark, name, later)
+    return merge.merge_later_rows(spark, name, later, loaded_after=split)
 
 
 def asof_fact_replay(spark: SparkSession, folder: str, start: str = REPLAY_START,

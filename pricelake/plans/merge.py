@@ -43,13 +43,26 @@ def changed_fact_rows(stored: DataFrame, later_raw: DataFrame, cutoff=FACT_CUTOF
     return recomputed.where(F.col("date") >= F.col("from_date")).select(*FACT_COLUMNS)
 
 
+class NotLaterError(ValueError):
+    """Rows offered to the merge were not loaded after the stored build."""
+
+
 def merge_later_rows(spark: SparkSession, name: str, later_raw: DataFrame,
                      cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS,
-                     keep: str = "first") -> DataFrame:
+                     keep: str = "first", loaded_after: int | None = None) -> DataFrame:
     """Merge later rows into the published fact table in place; returns the table.
 
-    ``keep`` must be the rule the stored table was built with.
+    ``keep`` must be the rule the stored table was built with.  With
+    ``loaded_after`` (the largest ``ingest_seq`` of the stored build) the
+    merge first checks that every offered row was loaded after it and
+    refuses otherwise, since an earlier row could change a stored key's kept
+    row, which only a rebuild handles.
     """
+    if loaded_after is not None:
+        seq = F.col("ingest_seq")
+        early = later_raw.where(seq.isNull() | (seq <= loaded_after)).limit(1).count()
+        if early:
+            raise NotLaterError(f"rows loaded at or before {loaded_after} need a full rebuild")
     stored = fact_table.read_fact(spark, name)
     changed = stage(changed_fact_rows(stored, later_raw, cutoff, window_rows, keep), "changed_facts")
     month = F.date_format("date", "yyyy-MM")

@@ -91,3 +91,12 @@ def test_replay_chunks_do_not_change_results(spark, monkeypatch):
     monkeypatch.setattr(replay, "TARGET_CHUNK", 3)
     chunked = replay.asof_fact_replay(raw, "2026-01-01", "2026-02-15").collect()
     assert len(whole) > 0 and diff(whole, chunked) is None
+
+
+def test_merge_refuses_rows_that_are_not_later(spark, tmp_path):
+    raw = jobs._raw(spark, data_dir("sf0.001"))
+    seq = F.col("ingest_seq")
+    split = SPLITS[1]
+    fact_build.build_fact_table(spark, raw.where(seq.isNull() | (seq <= split)), "merge_guard_test", str(tmp_path))
+    with pytest.raises(merge.NotLaterError):
+        merge.merge_later_rows(spark, "merge_guard_test", raw, loaded_after=split)
