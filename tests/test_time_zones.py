@@ -1,0 +1,24 @@
+"""Date-sensitive jobs give the same rows whatever the session time zone."""
+
+import pytest
+
+from compare import diff
+from pricelake import jobs
+from spark_support import data_dir
+
+JOBS = ["utc_day", "cast_timestamp", "history_load", "stale_fallback_rows", "source_mix",
+        "rolling_stats_calendar", "backfill_requests", "asof_fact_replay", "series_gaps",
+        "parse_run_date", "spot_price", "daily_ingest"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_session_zone_does_not_change_results(spark, name):
+    folder = data_dir("odd")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    base = getattr(jobs, name)(spark, folder).collect()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        shifted = getattr(jobs, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert diff(base, shifted) is None
