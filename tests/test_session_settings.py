@@ -1,4 +1,4 @@
-"""Date-sensitive jobs give the same rows whatever the session time zone."""
+"""Jobs give the same rows whatever the session time zone or ANSI setting."""
 
 import pytest
 
@@ -22,3 +22,21 @@ def test_session_zone_does_not_change_results(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert diff(base, shifted) is None
+
+
+ANSI_JOBS = ["daily_ingest", "unresolved_requests", "cast_price", "json_nested_price", "parse_run_date",
+             "round_price", "fact_prices", "coverage_by_asset", "failover_rate", "daily_change",
+             "history_load", "price_quarantine"]
+
+
+@pytest.mark.parametrize("name", ANSI_JOBS)
+def test_ansi_mode_does_not_change_results(spark, name):
+    folder = data_dir("odd")
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    base = getattr(jobs, name)(spark, folder).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false" if ansi == "true" else "true")
+    try:
+        flipped = getattr(jobs, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    assert diff(base, flipped) is None
