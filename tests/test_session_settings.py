@@ -40,3 +40,21 @@ def test_ansi_mode_does_not_change_results(spark, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
     assert diff(base, flipped) is None
+
+
+PARTITION_JOBS = ["fact_prices", "dedup_daily_last", "daily_ingest", "asof_fact_replay", "series_gaps",
+                  "duplicate_report", "latest_snapshot", "history_redownload_diff"]
+
+
+@pytest.mark.parametrize("name", PARTITION_JOBS)
+def test_shuffle_partitions_do_not_change_results(spark, name):
+    folder = data_dir("odd")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "37"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(getattr(jobs, name)(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert diff(results[0], results[1]) is None
