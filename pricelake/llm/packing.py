@@ -9,11 +9,13 @@ between underfull sequences. Spark then deals the pieces out to their places.
 
 from __future__ import annotations
 
+import json
 import os
-import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.batches import text_slices
 from pricelake.llm.dealing import running_total
+from pricelake.llm.shingles import SPACED, Tokens
 
-CACHED_WORDS = 1_000_000
-#: A word and the punctuation behind it, which the tokenizer always separates.
-PUNCTUATED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+CACHED_WORDS = 700_000
+#: What the tokenizer always separates from the letters before it; an apostrophe can belong to them.
+PUNCTUATION = string.punctuation.replace("'", "")
 SEARCHED_BINS = 2_000
 
 
@@ -129,41 +132,101 @@ def slots(packed: Counter) -> dict[str, np.ndarray]:
     return dict(zip(names, np.array(rows, dtype=np.int64).reshape(-1, 5).T, strict=True))
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: printable ones stand for themselves."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class WordEncoder:
-    """Ids of words as little-endian 32-bit integers; frequent words are encoded only once.
+    """Encodes whole texts word by word; a word that was seen lately isn't encoded again.
 
-    For tokenizers that drop white space and letter case, so that a text's ids
-    are those of its words one after another.
+    For byte-level tokenizers that drop white space and letter case and mark
+    word ends, so that a text's ids are those of its words one after another.
+    Plain lower-case words, nearly all, skip the tokenizer's text handling:
+    their merges run in one go over a string of words. Others go through the
+    tokenizer itself.
     """
 
     def __init__(self, tokenizer: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         self.model = Tokenizer.from_file(tokenizer)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        for word, got in zip(words, self.model.encode_batch(words, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(got.ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of one text."""
-        known = self.known
-        words = text.replace("\n", " ").split(" ")
-        fresh = {}
-        for word in dict.fromkeys(words):
-            if word not in known:
-                match = PUNCTUATED.fullmatch(word)
-                core, tail = match.groups() if match else (word, "")
-                fresh[word] = (core.lower() if match and core.isascii() else core, tail)
-        if fresh:
-            self._learn([x for x in {x for parts in fresh.values() for x in parts} if x not in known])
-            for word, (core, tail) in fresh.items():
-                known[word] = known[core] + known[tail]
-        ids = b"".join([known[w] for w in words])
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        return ids
+        with open(tokenizer, encoding="utf-8") as file:
+            table = json.load(file)["model"]
+        mark, letters = table["end_of_word_suffix"], byte_letters()
+
+        def spelled(token: str) -> bytes:
+            word = token.removesuffix(mark)
+            return bytes(letters[c] for c in word) + b"|" * (token != word)
+
+        merges = [m.split(" ") if isinstance(m, str) else m for m in table["merges"]]
+        ranks = {bytes([b]) + b"|": b for b in range(256)}  # a word's last byte takes its end mark first
+        ranks |= {spelled(a + b): 256 + i for i, (a, b) in enumerate(merges)}
+        ranks |= {bytes([b]): 256 + len(merges) + b for b in range(256)}
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^|]+\|", mergeable_ranks=ranks, special_tokens={})
+        self.ids = np.zeros(max(ranks.values()) + 1, "<u4")
+        self.ends = np.zeros(len(self.ids), dtype=bool)
+        for token, number in table["vocab"].items():
+            if all(c in letters for c in token.removesuffix(mark)) and spelled(token) in ranks:
+                self.ids[ranks[spelled(token)]] = number
+                self.ends[ranks[spelled(token)]] = token.endswith(mark)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start an empty table of words: sorted hashes, and where their ids are in the pool."""
+        self.words, self.starts, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = np.zeros(0, "<u4")
+
+    def _encode_words(self, words: list[str]) -> dict[str, np.ndarray]:
+        """The ids of each word."""
+        plain = [w for w in words if w.isalpha() and w.islower() and (w.isascii() or w == w.lower() and is_normalized("NFC", w))]
+        found = {}
+        if plain:
+            ranks = np.array(self.merges.encode_ordinary("|".join(plain) + "|"))
+            ids, cuts = self.ids[ranks], [0, *(np.flatnonzero(self.ends[ranks]) + 1).tolist()]
+            found = {w: ids[a:b] for w, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True)}
+        others = [w for w in words if w not in found]
+        for word, got in zip(others, self.model.encode_batch(others, add_special_tokens=False), strict=True):
+            found[word] = np.array(got.ids, "<u4")
+        return found
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words to the table; letters and the punctuation behind them are encoded apart."""
+        parts = []
+        for word in words:
+            core = word.rstrip(PUNCTUATION)
+            if core.isalpha():
+                parts += (core.lower() if core.isascii() else core, word[len(core):])
+            else:
+                parts += (word, "")
+        found = self._encode_words(list(set(parts)))
+        pieces = [found[p] for p in parts]
+        counts = np.fromiter(map(len, pieces), np.int64, len(pieces)).reshape(-1, 2).sum(1)
+        starts = len(self.pool) + np.cumsum(counts) - counts
+        place = np.searchsorted(self.words, hashes)
+        self.words = np.insert(self.words, place, hashes)
+        self.starts, self.counts = np.insert(self.starts, place, starts), np.insert(self.counts, place, counts)
+        self.pool = np.concatenate([self.pool, *pieces])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self.words) > CACHED_WORDS:
+            self._forget()
+        tokens = Tokens(texts, SPACED, lower=False)
+        hashes, first, word = np.unique(tokens.hashes(), return_index=True, return_inverse=True)
+        fresh = np.flatnonzero(~np.isin(hashes, self.words, assume_unique=True))
+        data, at = tokens.data.tobytes(), first[fresh]
+        self._learn(hashes[fresh], [data[a:b + 1].decode() for a, b in zip(tokens.first[at], tokens.last[at], strict=True)])
+        place = np.searchsorted(self.words, hashes)[word]
+        counts = self.counts[place]
+        ends = np.cumsum(counts)
+        ids = self.pool[np.arange(counts.sum()) + np.repeat(self.starts[place] - ends + counts, counts)]
+        cuts = np.r_[0, ends][np.cumsum(tokens.counts)]
+        return np.split(ids, cuts[:-1])
 
 
 @lru_cache(maxsize=1)
@@ -186,8 +249,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
         end = np.array([end_id], "<u4").tobytes()
         for batch in text_slices(batches, "text"):
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = encoder.encode(text or "") + end
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+                ids = found.tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
