@@ -33,9 +33,14 @@ def index_vectors() -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all words and runs of punctuation, letter case kept, and their number in each text."""
+    """Buckets of all words and runs of punctuation, letter case kept, and their number in each text.
+
+    A word that follows itself counts as a mark of repetition, with a bucket of its own.
+    """
     tokens = Tokens(texts, SPLIT, lower=False)
-    return (tokens.hashes() % np.uint64(BUCKETS)).astype(np.int64), tokens.counts
+    words = tokens.hashes()
+    again = np.r_[False, words[1:] == words[:-1]]
+    return np.where(again, 0, 1 + words % np.uint64(BUCKETS - 1)).astype(np.int64), tokens.counts
 
 
 def word_vectors(documents: DataFrame) -> np.ndarray:
