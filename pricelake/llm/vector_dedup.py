@@ -22,7 +22,9 @@ from pricelake.llm.vector_search import as_matrix, usable
 from pricelake.session import stage
 
 SUBSPACE = 8
-CELL_ROWS = 2_048
+#: Up to so many vectors of a label are compared block by block: a vector then meets fewer
+#: blocks than it would visit cells in all subspaces.
+PLAIN_ROWS = 65_536
 TILE_ROWS = 2_048
 STRIPE = 256
 ROUNDING = 1e-9
@@ -122,9 +124,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
     """
     rows = stage(usable(vectors, "label").where("label is not null").withColumn("width", F.size("embedding")), "vectors")
     distinct = rows.groupBy("label", "width", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    # as many splits as bring a label's cells to CELL_ROWS, one for each coordinate of a subspace at most
     splits = distinct.groupBy("label", "width").agg(
-        F.greatest(F.lit(0), F.least(F.lit(SUBSPACE), F.ceil(F.log2(F.count("*") / CELL_ROWS)))).cast("int").alias("splits"))
+        F.when(F.count("*") > PLAIN_ROWS, SUBSPACE).otherwise(0).cast("int").alias("splits"))
     distinct = stage(distinct.join(splits, ["label", "width"]), "distinct-vectors")
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +140,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
                         chosen = part.take(pa.array(at))
                         yield pa.RecordBatch.from_arrays(
                             [chosen["label"], chosen["width"], pa.array([s if depth else -1] * len(at), pa.int32()), longs(cells),
-                             pa.array([home] * len(at)), chosen["first"], chosen["copies"], chosen["embedding"]],
+                             pa.array(np.full(len(at), home)), chosen["first"], chosen["copies"], chosen["embedding"]],
                             ["label", "width", "subspace", "cell", "home", "vec_id", "copies", "embedding"])
 
     kind = distinct.schema["label"].dataType.simpleString()
