@@ -125,7 +125,9 @@ def records_in_range(path: str, start: int, stop: int) -> Iterator[bytes]:
             at = base + found
             if at >= stop:
                 return
-            member = read_member(file, at, window[found:] or file.read_at(READ_BYTES, at))
+            if len(window) - found < HEADER_BYTES:  # else a header could be cut off
+                base, found, window = at, 0, file.read_at(min(READ_BYTES, size - at), at)
+            member = read_member(file, at, window[found:])
             if member is None:
                 at += 1
             else:
