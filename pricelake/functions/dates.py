@@ -13,7 +13,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 # A run day as the scheduler renders it: four-digit year, then a month and a
 # day of one or two digits, joined by '-'.
-RUN_DATE_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+RUN_DATE_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 
 def _col(c) -> Column:
@@ -47,7 +47,7 @@ def snapshot_instant(text) -> Column:
     Texts end in `` UTC`` or carry an offset such as ``-03:00``; both are
     honoured.
     """
-    t = F.regexp_replace(_col(text), r" UTC$", "+00:00")
+    t = F.regexp_replace(_col(text), r" UTC\z", "+00:00")
     return F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
 
 

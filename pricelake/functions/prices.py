@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake.schemas import QUOTE_PAYLOAD
 
@@ -20,8 +21,20 @@ def _col(c) -> Column:
 
 
 def parse_payload(body) -> Column:
-    """Parse a quote response body; anything that is not a JSON object gives null."""
-    return F.from_json(_col(body), QUOTE_PAYLOAD, {"mode": "PERMISSIVE"})
+    """Parse a quote response body; anything that is not exactly one JSON object gives null.
+
+    The body is read as the only element of an array, so text after the object
+    is an error instead of being ignored.
+    """
+    wrapped = F.concat(F.lit("["), _col(body), F.lit("]"))
+    parsed = F.from_json(wrapped, T.ArrayType(QUOTE_PAYLOAD), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+
+
+def is_number_or_text(body, path: str) -> Column:
+    """False where a body holds a boolean, an object or an array at a JSON path."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_col(body)), path, "variant"))
+    return ~F.coalesce(kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
 
 
 def primary_price_text(payload) -> Column:

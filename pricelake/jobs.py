@@ -286,8 +286,40 @@ def asof_fact_replay(spark: SparkSession, folder: str, start: str = REPLAY_START
 
 def raw_fact_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-asset check that the fact build kept exactly one row per raw key."""
+    return quality.require_reconciled(quality.raw_fact_reconcile(_raw(spark, folder), fact_prices(spark, folder)))
+
+
+def scheduled_fact_build(spark: SparkSession, folder: str, name: str | None = None, root: str | None = None,
+                         cutoffs: tuple[str, ...] = ("2023-01-01", series.FACT_CUTOFF)) -> DataFrame:
+    """Run the fact build once for each cutoff into one named table, each run replacing the one before."""
+    name, root = name or _view_name("fact_scheduled"), root or work_dir(spark, "fact_scheduled")
+    for cutoff in cutoffs:
+        fact_build.build_fact_table(spark, _raw(spark, folder), name, root, cutoff=cutoff)
+    return fact_table.read_fact(spark, name)
+
+
+def fact_restatements(spark: SparkSession, folder: str, split: int = MERGE_SPLIT) -> DataFrame:
+    """Fact rows whose four-week figures changed through rows loaded after ``split``."""
     raw = _raw(spark, folder)
-    return quality.require_reconciled(quality.raw_fact_reconcile(raw, series.fact_rows(raw)))
+    first_load = raw.where(F.col("ingest_seq").isNull() | (F.col("ingest_seq") <= split))
+    return quality.fact_restatements(series.fact_rows(first_load), series.fact_rows(raw))
+
+
+def fallback_ticker_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How each asset's fallback prices compare with its primary prices."""
+    return quality.fallback_ticker_audit(_raw(spark, folder), _symbols(spark, folder))
+
+
+def trend_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of holding each asset only above its four-week mean, beside holding it throughout."""
+    return models.trend_rule_backtest(_fact(spark, folder))
+
+
+def atomic_run_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the prices of scheduled runs whose requests all got one."""
+    out = work_dir(spark, "run_ingest")
+    requests = spark.read.parquet(tables.table_path(folder, "run_requests"))
+    return ingest.ingest_complete_runs(requests, _responses(spark, folder), f"{out}/raw", f"{out}/kept-back").appended
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

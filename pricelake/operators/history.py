@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import day_to_timestamp_ntz, snapshot_instant, utc_day
 
-HISTORY_SUFFIX_PATTERN = r"(?s)^(.+)-usd-max\.csv$"
+HISTORY_SUFFIX_PATTERN = r"(?s)^(.+)-usd-max\.csv\z"
 # A second download of a history file, as browsers name it: "<asset>-usd-max (1).csv".
-REDOWNLOAD_PATTERN = r"(?s)^(.+)-usd-max \((\d+)\)\.csv$"
+REDOWNLOAD_PATTERN = r"(?s)^(.+)-usd-max \((\d+)\)\.csv\z"
 HISTORY_CUTOFF = "2023-01-01"
 RAW_NAMES = ["date", "usd", "market_cap", "total_volume"]
 

@@ -15,46 +15,74 @@ from pricelake.operators.series import WINDOW_ROWS, dedup_daily, drop_null_keys
 from pricelake.schemas import RAW_COLUMNS
 
 
+# Held-out forecasts that a trend line must have made for an asset, and the share of the
+# last price's error that it must have stayed under, before it is used.
+TRUST_AFTER = 10
+TRUST_MARGIN = 0.95
+
+
 def rolling_fits(fact: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Per fact row, the least-squares line through its frame's finite prices.
 
     Columns: asset, date, usd, mean_4week, slope, intercept, n_obs,
     last_price (latest finite price in the frame) and t (the row's day
     number).  The window is the fact build's trailing row frame, so a
-    partition holds one row per day of an asset.
+    partition holds one row per day of an asset.  ``trusted`` tells whether,
+    over at least ``TRUST_AFTER`` rows of the asset so far, lines came clearly
+    closer to the next price than repeating the last price did.
     """
     w = Window.partitionBy("asset").orderBy("date").rowsBetween(-(window_rows - 1), 0)
     day = F.unix_date(F.to_date("date")).cast("double")
     y = finite_or_null("usd")
-    return fact.select(
-        "asset", "date", "usd", "mean_4week",
+    fits = fact.select(
+        "asset", "date", "usd", "mean_4week", y.alias("price"),
         F.regr_slope(y, day).over(w).alias("slope"),
         F.regr_intercept(y, day).over(w).alias("intercept"),
         F.regr_count(y, day).over(w).alias("n_obs"),
         F.last(y, ignorenulls=True).over(w).alias("last_price"),
         day.alias("t"))
+    series = Window.partitionBy("asset").orderBy("date")
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    before = {c: F.lag(c).over(series) for c in ("slope", "intercept", "n_obs", "last_price")}
 
+    def error(forecast: Column) -> Column:
+        # relative and at most 1, so that one slipped price can't settle the matter
+        off = F.abs(forecast - F.col("price"))
+        return F.when(off.isNotNull(), F.least(F.coalesce(F.try_divide(off, F.abs("price")), F.lit(1.0)), F.lit(1.0)))
 
-def _forecast_at(fit, t) -> Column:
+    errors = fits.withColumns({
+        "line_error": error(_line_at(before.get, F.col("t"))), "last_error": error(before["last_price"])})
+    better = F.sum("line_error").over(so_far) < F.lit(TRUST_MARGIN) * F.sum("last_error").over(so_far)
+    trusted = F.coalesce(better & (F.count("line_error").over(so_far) >= TRUST_AFTER), F.lit(False))
+    return errors.withColumn("trusted", trusted).drop("price", "line_error", "last_error")
+
+
+def _line_at(fit, t) -> Column:
     """The line's value at day ``t``, clipped at 0; the last price with one point."""
     line = fit("intercept") + fit("slope") * t
     return F.when(fit("n_obs") >= 2, F.greatest(line, F.lit(0.0))).otherwise(fit("last_price"))
 
 
+def _forecast_at(fit, t) -> Column:
+    """The line's value at day ``t`` where lines have proved themselves, else the last price."""
+    return F.when(fit("trusted"), _line_at(fit, t)).otherwise(fit("last_price"))
+
+
 def price_forecast(fact: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Forecast each asset's next-day price from its latest fact rows.
 
     The model is a least-squares line through the finite prices of the last
     ``window_rows`` fact rows, against the day number, so gaps in the series
-    stretch the time axis instead of compressing it.  With a single usable
-    price the forecast is that price.  Negative forecasts are clipped to 0.
+    stretch the time axis instead of compressing it.  Where such lines were
+    no better than repeating the last price over the asset's earlier rows, the
+    forecast is its last price.  Negative forecasts are clipped to 0.
 
     Columns: asset, last_date, forecast_date, last_usd, forecast_usd,
     trend_per_day, n_obs, mean_4week.
     """
     fitted = rolling_fits(fact, window_rows)
     latest = fitted.groupBy("asset").agg(F.max(F.struct(
-        "date", "usd", "mean_4week", "slope", "intercept", "n_obs", "last_price", "t")).alias("r"))
+        "date", "usd", "mean_4week", "slope", "intercept", "n_obs", "last_price", "t", "trusted")).alias("r"))
 
     def r(c: str):
         return F.col(f"r.{c}")
@@ -83,7 +111,7 @@ def forecast_backtest(fact: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFr
     fitted = rolling_fits(fact, window_rows)
     nxt = Window.partitionBy("asset").orderBy("date")
     scored = fitted.select(
-        "asset", "slope", "intercept", "n_obs", "last_price",
+        "asset", "slope", "intercept", "n_obs", "last_price", "trusted",
         F.lead(finite_or_null("usd")).over(nxt).alias("actual"),
         F.lead(F.unix_date(F.to_date("date")).cast("double")).over(nxt).alias("t_next"))
 
@@ -99,6 +127,28 @@ def forecast_backtest(fact: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFr
     return per.withColumn("skill", skill)
 
 
+def trend_rule_backtest(fact: DataFrame) -> DataFrame:
+    """Whether holding an asset only above its four-week mean beat holding it throughout.
+
+    Works on the fact rows with a finite price above 0, in date order. A step
+    leads from one row to the asset's next; the rule holds the asset during a
+    step when the earlier price stands above its mean (by more than a billionth,
+    so that equal numbers don't count), else cash. There are no fees.
+    Columns: asset, n_steps, n_held, hold_growth, rule_growth (1 if never held).
+    """
+    usd = F.col("usd")
+    series = Window.partitionBy("asset").orderBy("date")
+    steps = (fact.where(is_finite("usd") & (usd > 0))
+             .select("asset", "date", "usd", F.lead("usd").over(series).alias("later"),
+                     F.coalesce(usd > F.lit(1.000000001) * F.col("mean_4week"), F.lit(False)).alias("held"))
+             .where(F.col("later").isNotNull()))
+    return steps.groupBy("asset").agg(
+        F.count(F.lit(1)).alias("n_steps"),
+        F.count(F.when(F.col("held"), 1)).alias("n_held"),
+        (F.max_by("later", "date") / F.min_by("usd", "date")).alias("hold_growth"),
+        F.product(F.when(F.col("held"), F.col("later") / usd).otherwise(F.lit(1.0))).alias("rule_growth"))
+
+
 def _median(sorted_values):
     """Exact median of a sorted array of doubles; null for an empty array."""
     n = F.size(sorted_values)

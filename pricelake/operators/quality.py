@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.dates import day_of_micros
+from pricelake.functions.dates import day_of_micros, day_to_timestamp_ntz
 from pricelake.functions.prices import finite_or_null, is_finite
 from pricelake.operators.series import FACT_CUTOFF, drop_null_keys, filter_since
 from pricelake.schemas import RAW_COLUMNS
@@ -147,3 +147,43 @@ def watchlist_symbol_check(assets: DataFrame, symbols: DataFrame) -> DataFrame:
         F.when(F.coalesce(F.col("shared"), F.lit(False)), F.lit("shared_symbol")))
     exploded = looked.select("asset", "symbol", F.explode(issues).alias("issue"))
     return exploded.where(F.col("issue").isNotNull())
+
+
+FOUR_WEEK_FIGURES = ["mean_4week", "max_4week", "min_4week"]
+
+
+def fact_restatements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Fact rows of an earlier build whose four-week figures differ in a later one.
+
+    Numbers differ when they are more than a billionth of the larger magnitude
+    apart; a null differs from a number only. Rows that only one build has are
+    no restatements.
+    """
+    before = old.select("asset", "date", *[F.col(c).alias(f"old_{c}") for c in FOUR_WEEK_FIGURES])
+    after = new.select("asset", "date", "usd", *[F.col(c).alias(f"new_{c}") for c in FOUR_WEEK_FIGURES])
+    changed = F.lit(False)
+    for c in FOUR_WEEK_FIGURES:
+        a, b = F.col(f"old_{c}"), F.col(f"new_{c}")
+        apart = F.abs(a - b) > F.greatest(F.abs(a), F.abs(b)) * F.lit(1e-9)
+        changed = changed | F.coalesce(apart, a.isNull() != b.isNull())
+    figures = [f"{age}_{c}" for c in FOUR_WEEK_FIGURES for age in ("old", "new")]
+    return after.join(before, ["asset", "date"]).where(changed).select("asset", "date", "usd", *figures)
+
+
+def fallback_ticker_audit(raw: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Median ratio of each asset's fallback prices to its primary prices of the same day.
+
+    A fallback quote has no date, so its price belongs to the UTC day of its
+    load. Far from 1, the asset's ticker names another instrument. Of several
+    primary rows of a day the first loaded counts, then the cheapest; identical
+    rows count once. Columns: asset, symbol, n_compared, median_ratio.
+    """
+    rows = (raw.where(F.col("asset").isNotNull() & F.col("date").isNotNull() & F.col("ingest_seq").isNotNull()
+                      & is_finite("usd") & (F.col("usd") > 0)).select(*RAW_COLUMNS).distinct())
+    primary = (rows.where(F.col("source") == "primary").groupBy("asset", "date")
+               .agg(F.min(F.struct("ingest_seq", "usd")).alias("first")))
+    fallback = rows.where(F.col("source") == "fallback").select(
+        "asset", F.col("usd").alias("quoted"), day_to_timestamp_ntz(day_of_micros("ingest_seq")).alias("date"))
+    ratios = fallback.join(primary, ["asset", "date"]).groupBy("asset").agg(
+        F.count(F.lit(1)).alias("n_compared"), F.median(F.col("quoted") / F.col("first.usd")).alias("median_ratio"))
+    return ratios.join(symbols, "asset", "left").select("asset", "symbol", "n_compared", "median_ratio")

@@ -19,6 +19,7 @@ from pricelake.functions.prices import (
     decimal_number,
     fallback_price_text,
     is_finite,
+    is_number_or_text,
     parse_payload,
     price_number,
     primary_price_text,
@@ -88,7 +89,9 @@ def json_first_quote(responses: DataFrame) -> DataFrame:
 def cast_prices(responses: DataFrame) -> DataFrame:
     """Each response's raw price text and its double, NaN and infinities included."""
     priced = with_prices(responses, as_in_body=True)
-    return distinct_responses(priced.where(F.col("price_text").isNotNull())
+    proper = (F.when(F.col("source") == PRIMARY, is_number_or_text("body", "$.market_data.current_price.usd"))
+              .otherwise(is_number_or_text("body", "$.symbols[0].last")))
+    return distinct_responses(priced.where(F.col("price_text").isNotNull() & proper)
                               .select("response_id", "price_text", "usd"))
 
 
@@ -169,11 +172,11 @@ def source_failover(decided: DataFrame) -> DataFrame:
     return decided.select(*REQUEST_KEY, "usd", "source")
 
 
-def resolved_rows(decided: DataFrame) -> DataFrame:
-    """Raw-table rows for requests with a price and a valid run day."""
+def resolved_rows(decided: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw-table rows for requests with a price and a valid run day, with the columns in ``keep``."""
     ok = decided.where(F.col("source").isNotNull() & F.col("run_date").isNotNull())
     return ok.select("usd", "asset", day_to_timestamp_ntz("run_date").alias("date"),
-                     "source", "ingest_seq")
+                     "source", "ingest_seq", *keep)
 
 
 def reject_reason(decided: DataFrame) -> Column:

@@ -63,14 +63,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def scale_settings(input_bytes: int, total_cores: int,
-                   partition_bytes: int = 256 * 1024 * 1024,
-                   max_shuffle_partitions: int = 50_000) -> dict[str, str]:
+                   partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
 
     * File splits and shuffle partitions target ``partition_bytes`` each, so a
       task's data fits comfortably in executor memory and spills rarely.
     * The shuffle partition count starts at input size / partition size (at
-      least two per core, at most ``max_shuffle_partitions``); adaptive
+      least two per core); adaptive
       execution then merges the small ones, since filters and map-side
       aggregation usually shrink the shuffled data well below the input.
     * Skewed join partitions and rebalanced writes are split at run time.
@@ -79,7 +78,7 @@ def scale_settings(input_bytes: int, total_cores: int,
       instead of holding every key on the JVM heap.
     """
     wanted = -(-input_bytes // partition_bytes)
-    shuffle = min(max(wanted, 2 * total_cores), max_shuffle_partitions)
+    shuffle = max(wanted, 2 * total_cores)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

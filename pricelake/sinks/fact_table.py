@@ -86,6 +86,13 @@ def read_version(spark: SparkSession, path: str) -> DataFrame:
             .select(*FACT_COLUMNS))
 
 
+def latest_version(spark: SparkSession, root: str) -> str:
+    """Folder of the newest complete version under ``root``, as its files tell."""
+    files = (spark.read.option("recursiveFileLookup", "true").parquet(root)
+             .select(F.regexp_extract("_metadata.file_path", VERSION_PATTERN, 1).alias("version")))
+    return f"{root.rstrip('/')}/{files.agg(F.max('version')).first()[0]}"
+
+
 def overwrite_months(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Replace, in the current version, exactly the months present in ``rows``.
 

@@ -27,6 +27,8 @@ PRIMARY_URL = ("https://primary.example/api/v3/coins/{id}/history"
                "?date={day}&localization=false")
 FALLBACK_URL = "https://fallback.example/v1/getData?symbol={symbol}"
 TIMEOUT_SECONDS = 10.0
+# Calls that may be open to one service at a time.
+MAX_CONCURRENT_CALLS = 64
 
 # A caller answers one URL with (status, body, error); status is None when no
 # answer came back, for example after a timeout.
@@ -60,7 +62,10 @@ class HttpCaller:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as e:
-            body = e.read().decode("utf-8", "replace") if e.fp else None
+            try:
+                body = e.read().decode("utf-8", "replace") if e.fp else None
+            except Exception:  # the status counts even if its body never arrives
+                body = None
             return e.code, body, f"HTTP Error {e.code}: {e.reason}"
         except (TimeoutError, socket.timeout):
             return None, None, f"timed out after {self.timeout:g} s"
@@ -68,9 +73,41 @@ class HttpCaller:
             return None, None, f"{type(e).__name__}: {e}"
 
 
+def answer_within(caller: Caller, url: str, limit: float) -> tuple:
+    """A caller's answer, or a row that says why there is none within ``limit`` seconds.
+
+    The call runs in a thread of its own, which is left behind when time is up,
+    so a service that sends its answer slowly can't hold the task.
+    """
+    import threading
+
+    answers = []
+
+    def call():
+        try:
+            answers.append(caller(url))
+        except Exception as e:  # whatever a caller raises becomes a row
+            answers.append((None, None, f"{type(e).__name__}: {e}"))
+
+    worker = threading.Thread(target=call, daemon=True)
+    worker.start()
+    worker.join(limit)
+    return answers[0] if answers else (None, None, f"timed out after {limit:g} s")
+
+
+def spread_calls(calls: DataFrame, partitions: int | None, threads: int) -> DataFrame:
+    """Deal calls out to tasks: enough to keep MAX_CONCURRENT_CALLS threads busy, no more."""
+    if partitions is None:
+        partitions = max(1, min(-(-calls.count() // threads), MAX_CONCURRENT_CALLS // threads))
+    return calls.repartition(partitions)
+
+
 def call_service(requests: DataFrame, caller: Caller, url_col: str = "url",
-                 threads: int = 8) -> DataFrame:
-    """Call ``caller`` for every row's URL; adds status, body and error columns."""
+                 threads: int = 8, limit: float = TIMEOUT_SECONDS) -> DataFrame:
+    """Call ``caller`` for every row's URL; adds status, body and error columns.
+
+    A call that raises or takes more than ``limit`` seconds is a row with an error.
+    """
     out_schema = T.StructType(list(requests.schema.fields) + list(schemas.QUOTE_ANSWER.fields))
 
     def run(batches):
@@ -78,7 +115,7 @@ def call_service(requests: DataFrame, caller: Caller, url_col: str = "url",
 
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for pdf in batches:
-                answers = list(pool.map(caller, pdf[url_col].tolist()))
+                answers = list(pool.map(lambda url: answer_within(caller, url, limit), pdf[url_col].tolist()))
                 pdf = pdf.copy()
                 pdf["status"] = pd.array([a[0] for a in answers], dtype="Int32")
                 pdf["body"] = [a[1] for a in answers]
@@ -106,8 +143,7 @@ def fetch_dated_quotes(requests: DataFrame, caller: Caller, landing_path: str,
                        threads: int = 8) -> DataFrame:
     """Primary quotes for every (asset, run_date): asset, run_date, url, status, body, error."""
     calls = dated_quote_requests(requests, template)
-    if partitions:
-        calls = calls.repartition(partitions)
+    calls = spread_calls(calls, partitions, threads)
     return land(call_service(calls, caller, threads=threads), landing_path)
 
 
@@ -122,6 +158,5 @@ def fetch_latest_quotes(symbols: DataFrame, caller: Caller, landing_path: str,
                         threads: int = 8) -> DataFrame:
     """Latest fallback quotes for every ticker: symbol, url, status, body, error."""
     calls = latest_quote_requests(symbols, template)
-    if partitions:
-        calls = calls.repartition(partitions)
+    calls = spread_calls(calls, partitions, threads)
     return land(call_service(calls, caller, threads=threads), landing_path)

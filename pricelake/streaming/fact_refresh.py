@@ -51,15 +51,18 @@ class FactRefresh:
                    .select("asset").distinct()).withColumn("bucket", self.bucket())
         # At most ``buckets`` small integers; they become a partition filter.
         wanted = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        if not wanted and spark.catalog.tableExists(self.name):
+        # Storage knows the current version; a view may not outlive its session.
+        current = fact_table.latest_version(spark, self.root) if batch_id > 0 else None
+        if current and not wanted:
+            fact_table.point_view(spark, self.name, current)
             return
         received = (spark.read.parquet(self.received_dir)
                     .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(wanted))
                     .select(*RAW_COLUMNS))
         fresh = fact_rows(received.join(touched.select("asset"), "asset", "left_semi"),
                           cutoff=self.cutoff, window_rows=self.window_rows, keep=self.keep)
-        if spark.catalog.tableExists(self.name):
-            kept = fact_table.read_fact(spark, self.name).join(touched.select("asset"), "asset", "left_anti")
+        if current:
+            kept = fact_table.read_version(spark, current).join(touched.select("asset"), "asset", "left_anti")
             fresh = fresh.unionByName(kept)
         fact_table.publish(spark, fresh, self.name, self.root)
 

@@ -1,25 +1,12 @@
-"""Streaming daily ingest: landed responses in, resolved prices out, exactly once.
-
-A request's fallback answer may land in a later micro-batch than its failed
-primary answer.  Requests still waiting for a usable answer are therefore
-carried from batch to batch in a small pending store: only their parsed
-responses (request, source, status, price -- never bodies), never the
-resolved history.  Batch ``b`` reads the pending rows written by
-batch ``b - 1``, decides every request it can, writes the resolved rows to
-``<raw_dir>/batch_id=<b>`` and the still-pending responses to
-``<state_dir>/pending/b=<b>``; its decisions are staged under
-``<state_dir>/decided/b=<b>`` first, so both writes read one computed
-result.  All writes overwrite, so a batch that Spark replays after a failure
-produces the same files again instead of duplicates.  Each batch leaves one
-small folder per kind behind; only the latest pending folder is read again,
-so older ones can be expired by the storage's lifecycle rules.
-
-Bodies are parsed as soon as a response arrives, so the deduplication
-shuffle and its state carry only the parsed columns.  Redelivered responses
-(same response_id) are dropped by Spark's streaming deduplication, whose
-state lives in the checkpoint.  Requests whose run day
-is not a valid date are final as soon as they arrive and leave the pending
-store.
+"""Streaming daily ingest: landed responses in, one price per resolved request out.
+
+A request's answers may land in any order and weeks apart. Spark keeps one
+running decision per request as a streaming aggregate: the best usable answer
+so far, by the rules of the batch ingest. Redelivered answers change nothing.
+Each micro-batch writes the decisions it changed to ``<decisions>/batch_id=<b>``,
+replacing that folder if Spark replays the batch, and readers take each
+request's latest decision. So the result equals the batch ingest over all
+answers landed so far, whatever the batch boundaries, and survives restarts.
 """
 
 from __future__ import annotations
@@ -28,57 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.responses import REQUEST_KEY, decide_priced, priced_responses, resolved_rows
-from pricelake.schemas import RAW_COLUMNS, RAW_PRICES
+from pricelake.operators.responses import REQUEST_KEY, decide_requests, resolved_rows
+from pricelake.schemas import RAW_COLUMNS
 
 
-class PendingRequestIngest:
+class DecisionWriter:
     """The ``foreachBatch`` writer of the streaming ingest."""
 
-    def __init__(self, raw_dir: str, state_dir: str):
-        self.raw_dir = raw_dir.rstrip("/")
-        self.state_dir = state_dir.rstrip("/")
-
-    def pending_path(self, batch_id: int) -> str:
-        return f"{self.state_dir}/pending/b={batch_id}"
+    def __init__(self, decisions_dir: str):
+        self.decisions_dir = decisions_dir.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch
-        if batch_id > 0:
-            carried = spark.read.schema(batch.schema).parquet(self.pending_path(batch_id - 1))
-            rows = rows.unionByName(carried)
-        decided_path = f"{self.state_dir}/decided/b={batch_id}"
-        decide_priced(rows).write.mode("overwrite").parquet(decided_path)
-        decided = spark.read.parquet(decided_path)
-        (resolved_rows(decided).select(*RAW_COLUMNS)
-         .write.mode("overwrite").parquet(f"{self.raw_dir}/batch_id={batch_id}"))
-        waiting = decided.where(F.col("source").isNull() & F.col("run_date").isNotNull())
-        pending = rows.join(waiting.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
-        pending.write.mode("overwrite").parquet(self.pending_path(batch_id))
-
+        batch.write.mode("overwrite").parquet(f"{self.decisions_dir}/batch_id={batch_id}")
 
-def start_ingest_stream(spark: SparkSession, responses: DataFrame, raw_dir: str,
-                        state_dir: str, checkpoint: str,
-                        redelivery_horizon: str | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start the streaming ingest over a streaming DataFrame of landed responses.
 
-    With ``redelivery_horizon`` (for example ``"7 days"``) duplicates are only
-    tracked for that long after ``fetched_at``, which bounds the state.
-    """
-    priced = priced_responses(responses, extra=("fetched_at",))
-    if redelivery_horizon:
-        deduped = (priced.withWatermark("fetched_at", redelivery_horizon)
-                   .dropDuplicatesWithinWatermark(["response_id"]))
-    else:
-        deduped = priced.dropDuplicates(["response_id"])
-    writer = (deduped.writeStream.foreachBatch(PendingRequestIngest(raw_dir, state_dir))
-              .option("checkpointLocation", checkpoint))
+def start_ingest_stream(responses: DataFrame, decisions_dir: str, checkpoint: str,
+                        available_now: bool = True, write=None) -> StreamingQuery:
+    """Start the ingest over a streaming DataFrame of landed responses."""
+    writer = (decide_requests(responses).writeStream.outputMode("update")
+              .foreachBatch(write or DecisionWriter(decisions_dir)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """All rows the streaming ingest has appended."""
-    return spark.read.schema(RAW_PRICES).parquet(raw_dir).select(*RAW_COLUMNS)
+def read_ingested(spark: SparkSession, decisions_dir: str) -> DataFrame:
+    """Raw-table rows of all requests resolved so far."""
+    stored = spark.read.parquet(decisions_dir)
+    rest = [c for c in stored.columns if c not in (*REQUEST_KEY, "batch_id")]
+    latest = stored.groupBy(*REQUEST_KEY).agg(F.max_by(F.struct(*rest), "batch_id").alias("row"))
+    return resolved_rows(latest.select(*REQUEST_KEY, "row.*")).select(*RAW_COLUMNS)

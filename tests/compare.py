@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-TABLES = ["raw_prices", "fetch_responses", "history_rows", "symbol_map", "watchlist"]
+TABLES = ["raw_prices", "fetch_responses", "history_rows", "symbol_map", "watchlist", "run_requests"]
 
 
 def norm_value(v):

@@ -66,6 +66,7 @@ def test_refresh_handles_late_rows(spark, tmp_path):
     writer(first, 0)
     means = {r.date: r.mean_4week for r in fact_table.read_fact(spark, "refresh_test").collect() if r.asset == "a"}
     assert means == {day(1): 10.0, day(3): 25.0}
+    spark.sql("DROP VIEW refresh_test")  # as a new process would find it with an in-memory catalog
     writer(late, 1)
     writer(late, 1)
     rows = fact_table.read_fact(spark, "refresh_test").collect()

@@ -37,6 +37,16 @@ def test_forecast_holdout_beats_nothing_on_trend(spark):
     assert math.isclose(out.forecast_usd, rows[-1][0], rel_tol=1e-9)
 
 
+def test_forecast_keeps_the_last_price_where_trends_mislead(spark):
+    rng = np.random.default_rng(8)
+    prices = 100 * np.exp(np.cumsum(rng.normal(0, 0.03, 120)))
+    prices[[30, 70]] *= 1000  # made-up unit slips
+    rows = [(float(p), "w", D0 + dt.timedelta(days=i), "primary", i) for i, p in enumerate(prices)]
+    fact = series.fact_rows(spark.createDataFrame(rows, RAW_PRICES))
+    assert models.forecast_backtest(fact).first().skill >= -0.01
+    assert models.price_forecast(fact).first().forecast_usd == prices[-1]
+
+
 def test_outliers_flag_unit_slips_and_bad_quotes(spark):
     rng = np.random.default_rng(2)
     rows = []
@@ -58,7 +68,7 @@ def test_backtest_matches_brute_force(spark):
     prices = 20 + 0.3 * days + rng.normal(0, 0.5, size=days.size)
     rows = [(float(p), "a", D0 + dt.timedelta(days=int(d)), "primary", int(d)) for d, p in zip(days, prices)]
     out = models.forecast_backtest(series.fact_rows(spark.createDataFrame(rows, RAW_PRICES))).first()
-    errs_model, errs_naive = [], []
+    errs_model, errs_naive, past_line, past_last = [], [], [], []
     for i in range(len(days) - 1):
         x, y = days[max(0, i - 27): i + 1].astype(float), prices[max(0, i - 27): i + 1]
         if len(x) >= 2:
@@ -66,7 +76,10 @@ def test_backtest_matches_brute_force(spark):
             f = max(intercept + slope * days[i + 1], 0.0)
         else:
             f = y[-1]
-        errs_model.append(abs(f - prices[i + 1]))
+        trusted = len(past_line) >= models.TRUST_AFTER and sum(past_line) < models.TRUST_MARGIN * sum(past_last)
+        past_line.append(min(abs(f - prices[i + 1]) / prices[i + 1], 1))
+        past_last.append(min(abs(y[-1] - prices[i + 1]) / prices[i + 1], 1))
+        errs_model.append(abs((f if trusted else y[-1]) - prices[i + 1]))
         errs_naive.append(abs(y[-1] - prices[i + 1]))
     assert out.n_forecasts == len(days) - 1
     assert math.isclose(out.mae_model, np.mean(errs_model), rel_tol=1e-6)

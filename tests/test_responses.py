@@ -10,7 +10,7 @@ from pricelake import jobs
 from pricelake.functions.dates import format_request_date, parse_run_date
 from pricelake.functions.prices import round_price
 from pricelake.functions.urls import percent_encode
-from pricelake.operators import responses
+from pricelake.operators import history, responses
 from pricelake.plans import ingest
 from pricelake.schemas import FETCH_RESPONSES
 from spark_support import data_dir
@@ -155,3 +155,25 @@ def test_ingest_laws(spark, tmp_path):
         (F.col("source") == "fallback") & (F.col("date") < F.lit("2026-06-01").cast("timestamp_ntz")))
     assert sorted(map(repr, refused.collect())) == sorted(
         map(repr, responses.resolved_rows(decided).subtract(stale).collect()))
+
+
+def test_only_one_whole_json_object_is_a_body(spark):
+    good = '{"market_data": {"current_price": {"usd": 1.5}}}'
+    bodies = [good, f" {good}\n", good + " trailing", good + "," + good, good.replace('"', "'"), "[]", "", None, "<html>"]
+    rows = [(i, "a", "2026-03-01", 1, "primary", None, 200, b, None, None) for i, b in enumerate(bodies)]
+    priced = responses.with_prices(spark.createDataFrame(rows, FETCH_RESPONSES))
+    assert sorted(r.response_id for r in priced.where("usable").collect()) == [0, 1]
+
+
+def test_cast_price_takes_numbers_and_texts_only(spark):
+    values = ["1.50", '"2.5"', "true", '{"x": 1}', "[1]", "null", '"abc"']
+    rows = [(i, "a", "2026-03-01", 1, "primary", None, 200, '{"market_data": {"current_price": {"usd": %s}}}' % v, None, None)
+            for i, v in enumerate(values)]
+    found = {r.response_id: (r.price_text, r.usd) for r in responses.cast_prices(spark.createDataFrame(rows, FETCH_RESPONSES)).collect()}
+    assert found == {0: ("1.50", 1.5), 1: ("2.5", 2.5), 6: ("abc", None)}
+
+
+def test_patterns_refuse_a_final_line_break(spark):
+    frame = spark.createDataFrame([("2026-3-1", "a-usd-max.csv"), ("2026-03-01\n", "a-usd-max.csv\n")], "day string, file string")
+    found = frame.select(parse_run_date("day").isNotNull(), history.tag_asset("file")).collect()
+    assert [tuple(r) for r in found] == [(True, "a"), (False, None)]

@@ -28,11 +28,11 @@ def run(query):
 
 
 def test_ingest_stream_resolves_across_batches_exactly_once(spark, tmp_path):
-    landing, out, state, ckpt = (str(tmp_path / p) for p in ("landing", "raw", "pending", "ckpt"))
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "decisions", "ckpt"))
 
     def start():
         stream = spark.readStream.schema(FETCH_RESPONSES).option("maxFilesPerTrigger", 1).parquet(landing)
-        return ingest_stream.start_ingest_stream(spark, stream, out, state, ckpt)
+        return ingest_stream.start_ingest_stream(stream, out, ckpt)
 
     land(spark, [response(1, "a", "primary", 429, "busy", 0), response(2, "b", "primary", 200, primary(5.0), 1)],
          FETCH_RESPONSES, landing)
@@ -44,6 +44,14 @@ def test_ingest_stream_resolves_across_batches_exactly_once(spark, tmp_path):
     run(start())
     got = sorted((r.asset, r.usd, r.source) for r in ingest_stream.read_ingested(spark, out).collect())
     assert got == [("a", 7.5, "fallback"), ("b", 5.0, "primary")]
+    # a second fallback answer with a larger id, then a primary answer weeks late
+    land(spark, [response(9, "a", "fallback", 200, json.dumps({"symbols": [{"last": "8.0"}]}), 3)], FETCH_RESPONSES, landing)
+    run(start())
+    assert {(r.asset, r.usd) for r in ingest_stream.read_ingested(spark, out).collect()} == {("a", 7.5), ("b", 5.0)}
+    land(spark, [response(10, "a", "primary", 200, primary(7.0), 40_000)], FETCH_RESPONSES, landing)
+    run(start())
+    got = sorted((r.asset, r.usd, r.source) for r in ingest_stream.read_ingested(spark, out).collect())
+    assert got == [("a", 7.0, "primary"), ("b", 5.0, "primary")]
 
 
 def test_quarantine_stream_drops_redeliveries(spark, tmp_path):
@@ -82,8 +90,8 @@ def test_latest_price_and_daily_counts_keep_late_rows(spark, tmp_path):
                       (day + dt.timedelta(days=1)).date(): (1, 1, 0)}
 
 
-class CrashAfterAppend(ingest_stream.PendingRequestIngest):
-    """Writes a batch's rows, then dies before storing its pending state."""
+class CrashAfterWrite(ingest_stream.DecisionWriter):
+    """Writes a batch's decisions, then dies before Spark notes that it is done."""
 
     def __call__(self, batch, batch_id):
         super().__call__(batch, batch_id)
@@ -92,23 +100,21 @@ class CrashAfterAppend(ingest_stream.PendingRequestIngest):
 
 
 def test_ingest_stream_replays_a_crashed_batch_once(spark, tmp_path):
-    landing, out, state, ckpt = (str(tmp_path / p) for p in ("landing", "raw", "pending", "ckpt"))
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "decisions", "ckpt"))
 
     def start(writer):
         stream = spark.readStream.schema(FETCH_RESPONSES).option("maxFilesPerTrigger", 1).parquet(landing)
-        priced = ingest_stream.priced_responses(stream, extra=("fetched_at",)).dropDuplicates(["response_id"])
-        return (priced.writeStream.foreachBatch(writer).option("checkpointLocation", ckpt)
-                .trigger(availableNow=True).start())
+        return ingest_stream.start_ingest_stream(stream, out, ckpt, write=writer)
 
     land(spark, [response(1, "a", "primary", 429, "busy", 0)], FETCH_RESPONSES, landing)
     land(spark, [response(2, "a", "fallback", 200, json.dumps({"symbols": [{"last": 3}]}), 1),
                  response(3, "b", "primary", 200, primary(4.0), 2)], FETCH_RESPONSES, landing)
     failed = False
     try:
-        run(start(CrashAfterAppend(out, state)))
+        run(start(CrashAfterWrite(out)))
     except Exception:
         failed = True
     assert failed
-    run(start(ingest_stream.PendingRequestIngest(out, state)))
+    run(start(None))
     got = sorted((r.asset, r.usd) for r in ingest_stream.read_ingested(spark, out).collect())
     assert got == [("a", 3.0), ("b", 4.0)]
