@@ -149,11 +149,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sample = training_sample(labels, "toxic", sample_rows)
-    if len(set(sample.labels.tolist())) < 2:
-        constant = float(sample.labels.mean()) if len(sample.labels) else 0.0
-        return texts.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.lit(constant).alias("score"),
-                            F.lit(int(constant >= 0.5)).alias("predicted"))
-    lexicon, share = learn_lexicon(texts, sample, lexicon_terms), float(sample.labels.mean())
+    share = float(sample.labels.mean()) if len(sample.labels) else 0.0
+    unfitted = texts.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.lit(share).alias("score"),
+                            F.lit(int(share >= 0.5)).alias("predicted"))
+    if share in (0.0, 1.0):
+        return unfitted
+    lexicon = learn_lexicon(texts, sample, lexicon_terms)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -167,6 +168,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
 
     columns = ", ".join(f"{name} double" for name in FEATURES)
     described = stage(texts.mapInArrow(describe, f"doc_id bigint, label double, part bigint, {columns}"), "features")
+    if described.where("part > 0").select("label").distinct().count() < 2:
+        return unfitted
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
     known = vectors.where("label >= 0")
     trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.2, seed=7).fit(known.where("part > 0"))
