@@ -111,7 +111,11 @@ def redownload_diff(lines: DataFrame) -> DataFrame:
                  .dropDuplicates()
                  .join(wanted, "asset")
                  .withColumn("in_original", F.lit(True)))
-    both = originals.join(copies, ["asset", "copy", "snapped_at"], "full_outer")
+    # texts as JSON, so that lines without a snapshot time meet each other too
+    at = F.to_json(F.struct("snapped_at"))
+    both = (originals.withColumn("_at", at).join(copies.withColumn("_at", at).withColumnRenamed("snapped_at", "_copied"),
+                                                 ["asset", "copy", "_at"], "full_outer")
+            .withColumn("snapped_at", F.coalesce("snapped_at", "_copied")))
     change = (F.when(F.col("in_redownload").isNull(), "only_original")
               .when(F.col("in_original").isNull(), "only_redownload")
               .when(~F.col("original_price").eqNullSafe(F.col("redownload_price")), "price_changed"))

@@ -13,7 +13,7 @@ both_sides AS (
          coalesce(o.snapped_at, c.snapped_at) AS snapped_at, o.original_price, c.redownload_price,
          o.asset IS NOT NULL AS in_original, c.asset IS NOT NULL AS in_redownload
   FROM originals o FULL OUTER JOIN copies c
-    ON o.asset = c.asset AND o.copy = c.copy AND o.snapped_at = c.snapped_at)
+    ON o.asset = c.asset AND o.copy = c.copy AND o.snapped_at IS NOT DISTINCT FROM c.snapped_at)
 SELECT asset, copy, snapped_at, original_price, redownload_price,
        CASE WHEN NOT in_redownload THEN 'only_original'
             WHEN NOT in_original THEN 'only_redownload'

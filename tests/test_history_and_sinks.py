@@ -176,3 +176,12 @@ def test_version_history_and_rollback(spark, tmp_path):
     assert sorted(r.usd for r in fact_table.read_fact(spark, "fact_history_test").collect()) == [1.0, 2.0, 3.0]
     again = fact_table.list_versions(spark, "fact_history_test", root).collect()
     assert {r.version: r.current for r in again} == {versions[0].version: True, versions[1].version: False}
+
+
+def test_redownload_diff_matches_lines_without_a_snapshot_time(spark):
+    # made-up lines: one file and its second download, of which one price changed
+    lines = [(name, n, at, price, None, None) for name, last in (("a-usd-max.csv", 3.0), ("a-usd-max (1).csv", 4.0))
+             for n, at, price in ((2, None, 1.0), (3, "2025-01-01 00:00:00 UTC", 2.0), (4, "2025-01-02 00:00:00 UTC", last))]
+    schema = "file_name string, line_no bigint, snapped_at string, price double, market_cap double, total_volume double"
+    found = [tuple(r) for r in history.redownload_diff(spark.createDataFrame(lines, schema)).collect()]
+    assert found == [("a", 1, "2025-01-02 00:00:00 UTC", 3.0, 4.0, "price_changed")]

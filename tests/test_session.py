@@ -6,7 +6,7 @@ from pricelake.session import scale_settings, stage, work_dir
 def test_scale_settings_bounds():
     tb = 1024 ** 4
     big = scale_settings(100 * tb, total_cores=8000)
-    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"  # 256 MB each, however large the input
     small = scale_settings(10 * 1024 ** 2, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert small["spark.sql.adaptive.enabled"] == "true"
