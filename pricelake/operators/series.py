@@ -91,8 +91,8 @@ def series_window(window_rows: int = WINDOW_ROWS):
             .rowsBetween(-(window_rows - 1), Window.currentRow))
 
 
-def with_rolling_stats(kept: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
-    """Add mean_4week, max_4week and min_4week over the trailing row frame.
+def with_rolling_stats(kept: DataFrame, window_rows: int = WINDOW_ROWS, *more: Column) -> DataFrame:
+    """Add mean_4week, max_4week and min_4week over the trailing row frame, and any columns of ``more``.
 
     Null, NaN and infinite prices keep their slot in the frame but never enter
     a statistic; a frame without a finite price gives null.  The three
@@ -105,7 +105,7 @@ def with_rolling_stats(kept: DataFrame, window_rows: int = WINDOW_ROWS) -> DataF
         F.avg(fin).over(w).alias("mean_4week"),
         F.max(fin).over(w).alias("max_4week"),
         F.min(fin).over(w).alias("min_4week"),
-        "asset", "date")
+        "asset", "date", *more)
 
 
 def fact_rows(raw: DataFrame, cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS,

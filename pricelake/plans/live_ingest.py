@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import parse_run_date
+from pricelake.operators.backfill import BACKFILL_START, backfill_requests
 from pricelake.operators.responses import FALLBACK, PRIMARY, REQUEST_KEY, with_prices
 from pricelake.plans.ingest import IngestResult, ingest_responses
 from pricelake.schemas import FETCH_RESPONSES
@@ -69,3 +70,17 @@ def fetch_and_ingest(requests: DataFrame, symbols: DataFrame, primary_caller, fa
     responses = (primary_rows.unionByName(fallback_rows)
                  .unionByName(_as_responses(invalid, PRIMARY)))
     return ingest_responses(responses, raw_path, rejects_path, fallback_since=fallback_since)
+
+
+def catch_up(assets: DataFrame, raw: DataFrame, symbols: DataFrame, primary_caller, fallback_caller,
+             landing_root: str, raw_path: str, rejects_path: str, ingest_seq: int,
+             start=BACKFILL_START, end=None) -> IngestResult:
+    """Fetch every listed asset's days from start to end that ``raw`` lacks, and append their prices.
+
+    ``ingest_seq`` is the run time stored with each row. A repeated run asks
+    again only for what is still missing. ``end`` defaults to today.
+    """
+    missing = backfill_requests(assets, raw, start, end)
+    requests = missing.select("asset", F.col("run_date").cast("string").alias("logical_date"),
+                              F.lit(ingest_seq).cast("long").alias("ingest_seq"))
+    return fetch_and_ingest(requests, symbols, primary_caller, fallback_caller, landing_root, raw_path, rejects_path)

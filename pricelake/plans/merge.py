@@ -4,11 +4,10 @@ Rows merged here must have been loaded after every row the stored table was
 built from, that is with a larger ``ingest_seq``.  Under the keep-first rule
 an existing key's kept row then never changes, so later rows can only add
 keys; under the keep-last rule a later row replaces its key's stored row.
-Either way a changed key changes its own row and the frames of later rows of
-its asset, never earlier ones.  The merge therefore recomputes each touched
-asset from its earliest changed date on, using the prices already stored in
-the fact table for the frames' earlier rows -- the raw history is not
-re-read -- and rewrites only the month partitions that hold changed rows.
+Either way a changed key changes its own row and the later rows of its asset
+whose frames hold it, no others.  The merge finds exactly those rows, using
+the prices already stored in the fact table for their frames -- the raw
+history is not re-read -- and writes only the months that hold one.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pricelake.operators.series import (
     KEY,
     WINDOW_ROWS,
     kept_rows,
+    series_window,
     with_rolling_stats,
 )
 from pricelake.schemas import FACT_COLUMNS
@@ -34,13 +34,13 @@ def changed_fact_rows(stored: DataFrame, later_raw: DataFrame, cutoff=FACT_CUTOF
     incoming = kept_rows(later_raw, cutoff, keep=keep)
     if keep == "first":
         incoming = incoming.join(stored.select(*KEY), KEY, "left_anti")
-    first_new = incoming.groupBy("asset").agg(F.min("date").alias("from_date"))
-    touched = stored.join(first_new.select("asset"), "asset", "left_semi")
+    touched = stored.join(incoming.select("asset").distinct(), "asset", "left_semi")
     if keep == "last":
         touched = touched.join(incoming.select(*KEY), KEY, "left_anti")
-    series = touched.select("usd", "asset", "date").unionByName(incoming.select("usd", "asset", "date"))
-    recomputed = with_rolling_stats(series, window_rows).join(first_new, "asset")
-    return recomputed.where(F.col("date") >= F.col("from_date")).select(*FACT_COLUMNS)
+    series = (touched.select("usd", *KEY, F.lit(False).alias("fresh"))
+              .unionByName(incoming.select("usd", *KEY, F.lit(True).alias("fresh"))))
+    changed = F.max("fresh").over(series_window(window_rows)).alias("changed")
+    return with_rolling_stats(series, window_rows, changed).where("changed").select(*FACT_COLUMNS)
 
 
 class NotLaterError(ValueError):
@@ -50,7 +50,9 @@ class NotLaterError(ValueError):
 def merge_later_rows(spark: SparkSession, name: str, later_raw: DataFrame,
                      cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS,
                      keep: str = "first", loaded_after: int | None = None) -> DataFrame:
-    """Merge later rows into the published fact table in place; returns the table.
+    """Merge later rows into the published fact table; returns the table.
+
+    Readers see all changes at once; a merge that fails changes nothing.
 
     ``keep`` must be the rule the stored table was built with.  With
     ``loaded_after`` (the largest ``ingest_seq`` of the stored build) the
@@ -65,9 +67,8 @@ def merge_later_rows(spark: SparkSession, name: str, later_raw: DataFrame,
             raise NotLaterError(f"rows loaded at or before {loaded_after} need a full rebuild")
     stored = fact_table.read_fact(spark, name)
     changed = stage(changed_fact_rows(stored, later_raw, cutoff, window_rows, keep), "changed_facts")
-    month = F.date_format("date", "yyyy-MM")
-    months = changed.select(month.alias("m")).distinct()
-    in_months = stored.join(months, month == F.col("m"), "left_semi")
-    kept_old = in_months.join(changed.select(*KEY), KEY, "left_anti")
-    fact_table.overwrite_months(spark, name, kept_old.unionByName(changed))
+    months = [r.month for r in fact_table.with_month(changed).select("month").distinct().collect()]  # as many as the calendar has
+    if months:
+        kept_old = fact_table.read_months(spark, name, months).join(changed.select(*KEY), KEY, "left_anti")
+        fact_table.replace_months(spark, name, kept_old.unionByName(changed), months)
     return fact_table.read_fact(spark, name)

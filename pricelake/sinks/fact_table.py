@@ -4,28 +4,31 @@ Each build writes a complete new version folder, partitioned by month, and
 only then repoints the catalog view that readers use.  Replacing a view is a
 single catalog operation, so readers see the old table or the new one,
 never a partial one, and a build that fails leaves the previous version in
-place.  Month partitions let an incremental merge rewrite only the months
-it changes, leaving every other file untouched.
+place.  An incremental merge writes only the months it changes, to a folder
+of their own, and repoints the view to old and new months together; it
+touches no stored file, so the version merged into stays as it was built.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.schemas import FACT_COLUMNS, FACT_PRICES
-from pricelake.session import stage
 
 PARTITION = "month"
-# Every version holds one all-null row under this partition value, written in
-# the same job as the data, so the version's schema is readable even when the
-# build produced no rows.  Readers filter the partition out, so it is pruned
-# before any of its files is opened.
+# Every folder holds one all-null row under this partition value, written once
+# all data is committed: a folder without it is incomplete.  It also makes the
+# schema readable when a build produced no rows.  Readers filter the partition
+# out, so it is pruned before any of its files is opened.
 EMPTY_MONTH = "0000-00"
-LOCATION_PROPERTY = "pricelake.location"
+# What the view reads: folders, each with the months that a later one replaced.
+PARTS_PROPERTY = "pricelake.parts"
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -33,8 +36,8 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, F.date_format("date", "yyyy-MM"))
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write rows as a new month-partitioned version folder; returns its path.
+def write_months(df: DataFrame, root: str, kind: str = "v") -> str:
+    """Write rows as a new month-partitioned folder; returns its path.
 
     Rows are rebalanced by month before the write: with adaptive execution
     Spark splits a large month over several tasks and merges small ones, so
@@ -42,37 +45,42 @@ def write_version(df: DataFrame, root: str) -> str:
     Within a file rows are sorted by asset and date, so a dashboard reading
     one asset skips the other row groups.
     """
-    path = f"{root.rstrip('/')}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    spark = df.sparkSession
-    marker = spark.range(1).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_PRICES.fields],
-        F.lit(EMPTY_MONTH).alias(PARTITION))
-    out = (with_month(df.select(*FACT_COLUMNS)).unionByName(marker)
-           .hint("rebalance", PARTITION).sortWithinPartitions("asset", "date"))
-    out.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+    path = f"{root.rstrip('/')}/{kind}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    rows = with_month(df.select(*FACT_COLUMNS)).hint("rebalance", PARTITION).sortWithinPartitions("asset", "date")
+    rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+    marker = df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_PRICES.fields])
+    marker.write.parquet(f"{path}/{PARTITION}={EMPTY_MONTH}")
     return path
 
 
-def point_view(spark: SparkSession, name: str, path: str, columns=FACT_COLUMNS) -> None:
-    """Atomically make ``name`` read the version at ``path``."""
-    cols = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} "
-        f"TBLPROPERTIES ('{LOCATION_PROPERTY}' = '{path}') "
-        f"AS SELECT {cols} FROM parquet.`{path}` WHERE `{PARTITION}` <> '{EMPTY_MONTH}'")
+def point_view(spark: SparkSession, name: str, parts: dict[str, list[str]]) -> None:
+    """Atomically make ``name`` read these folders, each without its replaced months."""
+    def months(replaced: list[str]) -> str:
+        return ", ".join(f"'{m}'" for m in [EMPTY_MONTH, *replaced])
+
+    cols = ", ".join(f"`{c}`" for c in FACT_COLUMNS)
+    reads = [f"SELECT {cols} FROM parquet.`{path}` WHERE `{PARTITION}` NOT IN ({months(replaced)})"
+             for path, replaced in parts.items()]
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{PARTS_PROPERTY}' = '{json.dumps(parts)}') "
+              f"AS {' UNION ALL '.join(reads)}")
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, root: str) -> str:
     """Write a complete new version, then publish it under ``name``."""
-    path = write_version(df, root)
-    point_view(spark, name, path)
+    path = write_months(df, root)
+    point_view(spark, name, {path: []})
     return path
 
 
+def current_parts(spark: SparkSession, name: str) -> dict[str, list[str]]:
+    """Folders that ``name`` reads, oldest first, each with its replaced months."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {name} ('{PARTS_PROPERTY}')").collect()
+    return json.loads(rows[0]["value"])
+
+
 def current_location(spark: SparkSession, name: str) -> str:
-    """Folder of the version ``name`` currently reads."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {name} ('{LOCATION_PROPERTY}')").collect()
-    return rows[0]["value"]
+    """Folder of the version ``name`` reads, apart from months merged later."""
+    return next(iter(current_parts(spark, name)))
 
 
 def read_fact(spark: SparkSession, name: str) -> DataFrame:
@@ -80,6 +88,24 @@ def read_fact(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*FACT_COLUMNS)
 
 
+def read_months(spark: SparkSession, name: str, months: list[str]) -> DataFrame:
+    """The published fact rows of some months; files of other months are not read."""
+    month = F.col(PARTITION)
+    reads = [spark.read.parquet(path).where(month.isin(months) & ~month.isin([EMPTY_MONTH, *replaced])).select(*FACT_COLUMNS)
+             for path, replaced in current_parts(spark, name).items()]
+    return reduce(DataFrame.unionByName, reads)
+
+
+def replace_months(spark: SparkSession, name: str, rows: DataFrame, months: list[str]) -> None:
+    """Publish ``rows``, which hold every fact row of ``months``, in place of those months.
+
+    The months go to a new folder. Until it is complete ``name`` reads the old ones.
+    """
+    parts = current_parts(spark, name)
+    path = write_months(rows, current_location(spark, name).rsplit("/", 1)[0], kind="m")
+    point_view(spark, name, {old: sorted({*replaced, *months}) for old, replaced in parts.items()} | {path: []})
+
+
 def read_version(spark: SparkSession, path: str) -> DataFrame:
     """Fact rows of one version folder."""
     return (spark.read.parquet(path).where(F.col(PARTITION) != EMPTY_MONTH)
@@ -88,35 +114,22 @@ def read_version(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, root: str) -> str:
     """Folder of the newest complete version under ``root``, as its files tell."""
-    files = (spark.read.option("recursiveFileLookup", "true").parquet(root)
-             .select(F.regexp_extract("_metadata.file_path", VERSION_PATTERN, 1).alias("version")))
-    return f"{root.rstrip('/')}/{files.agg(F.max('version')).first()[0]}"
-
-
-def overwrite_months(spark: SparkSession, name: str, rows: DataFrame) -> None:
-    """Replace, in the current version, exactly the months present in ``rows``.
-
-    ``rows`` must hold every fact row of those months.  Other month folders
-    are not touched.  The rows are staged first so the write never reads the
-    folders it is replacing.
-    """
-    path = current_location(spark, name)
-    staged = stage(with_month(rows.select(*FACT_COLUMNS)), "fact_months")
-    (staged.hint("rebalance", PARTITION).sortWithinPartitions("asset", "date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
-    spark.sql(f"REFRESH TABLE {name}")
+    files = (spark.read.option("recursiveFileLookup", "true").parquet(root).select(F.col("_metadata.file_path").alias("path"))
+             .where(F.col("path").contains(f"/{PARTITION}={EMPTY_MONTH}/")))
+    newest = files.agg(F.max(F.regexp_extract("path", VERSION_PATTERN, 1))).first()[0]
+    return f"{root.rstrip('/')}/{newest}"
 
 
 VERSION_PATTERN = r"/(v-(\d+)-[0-9a-f]+)/"
 
 
 def list_versions(spark: SparkSession, name: str, root: str) -> DataFrame:
-    """Every version folder under ``root``: files, bytes, rows, months, build time.
+    """Every complete version under ``root``: files, bytes, rows, months, build time.
 
     The listing and the row counts come from Spark itself: files are found by
     a recursive Parquet scan that reads no data columns, so counts come from
-    file footers.  ``current`` marks the version ``name`` reads.
+    file footers.  ``current`` marks the version ``name`` reads, with or without
+    months merged later.
     Columns: version, built_at, files, bytes, rows, months, current.
     """
     files = (spark.read.option("recursiveFileLookup", "true").parquet(root)
@@ -127,12 +140,13 @@ def list_versions(spark: SparkSession, name: str, root: str) -> DataFrame:
     tagged = per_file.select(
         F.regexp_extract("path", VERSION_PATTERN, 1).alias("version"),
         F.regexp_extract("path", VERSION_PATTERN, 2).cast("long").alias("ms"),
-        month.alias("month"), "size", "n")
+        month.alias("month"), "size", "n").where("version <> ''")
     versions = tagged.groupBy("version", "ms").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("size").alias("bytes"),
         F.sum(F.when(F.col("month") != EMPTY_MONTH, F.col("n")).otherwise(0)).alias("rows"),
-        F.count_distinct(F.when(F.col("month") != EMPTY_MONTH, F.col("month"))).alias("months"))
+        F.count_distinct(F.when(F.col("month") != EMPTY_MONTH, F.col("month"))).alias("months"),
+        F.bool_or(F.col("month") == EMPTY_MONTH).alias("complete")).where("complete")
     current = current_location(spark, name).rstrip("/").rsplit("/", 1)[-1] if spark.catalog.tableExists(name) else ""
     return versions.select(
         "version", F.timestamp_millis("ms").alias("built_at"), "files", "bytes", "rows", "months",
@@ -140,5 +154,10 @@ def list_versions(spark: SparkSession, name: str, root: str) -> DataFrame:
 
 
 def rollback(spark: SparkSession, name: str, root: str, version: str) -> None:
-    """Make ``name`` read an earlier version again; one catalog operation."""
-    point_view(spark, name, f"{root.rstrip('/')}/{version}")
+    """Make ``name`` read an earlier version again; one catalog operation.
+
+    Fails, changing nothing, if the version is missing or incomplete.
+    """
+    path = f"{root.rstrip('/')}/{version}"
+    spark.read.parquet(f"{path}/{PARTITION}={EMPTY_MONTH}")
+    point_view(spark, name, {path: []})

@@ -54,7 +54,7 @@ class FactRefresh:
         # Storage knows the current version; a view may not outlive its session.
         current = fact_table.latest_version(spark, self.root) if batch_id > 0 else None
         if current and not wanted:
-            fact_table.point_view(spark, self.name, current)
+            fact_table.point_view(spark, self.name, {current: []})
             return
         received = (spark.read.parquet(self.received_dir)
                     .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(wanted))

@@ -30,6 +30,37 @@ def test_merge_equals_rebuild(spark, tmp_path, split):
     assert diff(merged.collect(), series.fact_rows(raw).collect()) is None
 
 
+def test_merge_writes_only_changed_months_and_publishes_at_once(spark, tmp_path, monkeypatch):
+    def rows(*days):
+        return spark.createDataFrame([(float(d.day), "a", d, "primary", n) for n, d in days], RAW_PRICES)
+
+    start = dt.datetime(2025, 10, 1)
+    old = rows(*[(1, start + dt.timedelta(days=n)) for n in range(100) if n != 40])
+    late = rows((2, start + dt.timedelta(days=40)))
+    fact_build.build_fact_table(spark, old, "merge_months_test", str(tmp_path))
+    before = fact_table.read_fact(spark, "merge_months_test").collect()
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(fact_table, "point_view", fail)
+        with pytest.raises(OSError):
+            merge.merge_later_rows(spark, "merge_months_test", late)
+    assert diff(fact_table.read_fact(spark, "merge_months_test").collect(), before) is None
+
+    merged = merge.merge_later_rows(spark, "merge_months_test", late)
+    assert diff(merged.collect(), series.fact_rows(old.union(late)).collect()) is None
+    assert all(p.stat().st_mtime_ns == at for p, at in files.items())
+    *_, added = fact_table.current_parts(spark, "merge_months_test")
+    assert {p.name for p in (tmp_path / added.rsplit("/", 1)[-1]).glob("month=*")} == {
+        "month=0000-00", "month=2025-11", "month=2025-12"}
+    again = merge.merge_later_rows(spark, "merge_months_test", rows((3, dt.datetime(2025, 9, 30))))
+    early = rows((3, dt.datetime(2025, 9, 30)))
+    assert diff(again.collect(), series.fact_rows(old.union(late).union(early)).collect()) is None
+
+
 def test_keep_last_merge_equals_rebuild(spark, tmp_path):
     raw = jobs._raw(spark, data_dir("odd"))
     seq = F.col("ingest_seq")
