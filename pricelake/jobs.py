@@ -268,14 +268,14 @@ def fact_version_history(spark: SparkSession, folder: str, split: int = MERGE_SP
 
 
 def fact_incremental_merge(spark: SparkSession, folder: str, split: int = MERGE_SPLIT) -> DataFrame:
-    """Build from the first load, then merge the later rows in place."""
+    """Build from the first load, then merge the later rows into it."""
     raw = _raw(spark, folder)
     seq = F.col("ingest_seq")
     first_load = raw.where(seq.isNull() | (seq <= split))
     later = raw.where(seq > split)
     name = _view_name("fact_merge")
     fact_build.build_fact_table(spark, first_load, name, work_dir(spark, "fact_merge"))
-    return merge.merge_later_rows(spark, name, later, loaded_after=split)
+    return merge.merge_rows(spark, name, later)
 
 
 def asof_fact_replay(spark: SparkSession, folder: str, start: str = REPLAY_START,

@@ -91,7 +91,7 @@ def series_window(window_rows: int = WINDOW_ROWS):
             .rowsBetween(-(window_rows - 1), Window.currentRow))
 
 
-def with_rolling_stats(kept: DataFrame, window_rows: int = WINDOW_ROWS, *more: Column) -> DataFrame:
+def with_rolling_stats(kept: DataFrame, window_rows: int = WINDOW_ROWS, *more: Column | str) -> DataFrame:
     """Add mean_4week, max_4week and min_4week over the trailing row frame, and any columns of ``more``.
 
     Null, NaN and infinite prices keep their slot in the frame but never enter

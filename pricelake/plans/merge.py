@@ -1,12 +1,10 @@
-"""Incremental fact merge: fold later raw rows into the stored fact table.
+"""Incremental fact merge: fold more raw rows into the stored fact table.
 
-Rows merged here must have been loaded after every row the stored table was
-built from, that is with a larger ``ingest_seq``.  Under the keep-first rule
-an existing key's kept row then never changes, so later rows can only add
-keys; under the keep-last rule a later row replaces its key's stored row.
-Either way a changed key changes its own row and the later rows of its asset
-whose frames hold it, no others.  The merge finds exactly those rows, using
-the prices already stored in the fact table for their frames -- the raw
+The stored fact rows carry the load order of the raw row each was made from,
+so the merge can tell for any raw row, late or early, whether a rebuild would
+keep it instead. A key that is new or changes its row alters that row and the
+later rows of its asset whose frames hold it, no others. The merge finds
+exactly those, using the prices already stored for their frames -- the raw
 history is not re-read -- and writes only the months that hold one.
 """
 
@@ -15,60 +13,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators.series import (
-    FACT_CUTOFF,
-    KEY,
-    WINDOW_ROWS,
-    kept_rows,
-    series_window,
-    with_rolling_stats,
-)
-from pricelake.schemas import FACT_COLUMNS
+from pricelake.operators.series import FACT_CUTOFF, KEY, LOAD_ORDER, WINDOW_ROWS, kept_rows, series_window, with_rolling_stats
+from pricelake.schemas import RAW_COLUMNS
 from pricelake.session import stage
 from pricelake.sinks import fact_table
 
+# Folders that a fact table may be spread over before a merge writes it as a whole again.
+MAX_PARTS = 50
 
-def changed_fact_rows(stored: DataFrame, later_raw: DataFrame, cutoff=FACT_CUTOFF,
+
+def changed_fact_rows(stored: DataFrame, raw: DataFrame, cutoff=FACT_CUTOFF,
                       window_rows: int = WINDOW_ROWS, keep: str = "first") -> DataFrame:
-    """Fact rows that later raw rows add or change, with their new values."""
-    incoming = kept_rows(later_raw, cutoff, keep=keep)
-    if keep == "first":
-        incoming = incoming.join(stored.select(*KEY), KEY, "left_anti")
+    """Fact rows that more raw rows add or change, with their new values and load order."""
+    incoming = kept_rows(raw, cutoff, keep=keep)
     touched = stored.join(incoming.select("asset").distinct(), "asset", "left_semi")
-    if keep == "last":
-        touched = touched.join(incoming.select(*KEY), KEY, "left_anti")
-    series = (touched.select("usd", *KEY, F.lit(False).alias("fresh"))
-              .unionByName(incoming.select("usd", *KEY, F.lit(True).alias("fresh"))))
-    changed = F.max("fresh").over(series_window(window_rows)).alias("changed")
-    return with_rolling_stats(series, window_rows, changed).where("changed").select(*FACT_COLUMNS)
+    # of rows equal in their whole load order the stored one stays
+    old, new = (0, 1) if keep == "first" else (1, 0)
+    both = (touched.select(*RAW_COLUMNS, F.lit(old).alias("origin"))
+            .unionByName(incoming.select(*RAW_COLUMNS, F.lit(new).alias("origin"))))
+    best = (F.min if keep == "first" else F.max)(F.struct(*LOAD_ORDER, "origin"))
+    series = both.groupBy(*KEY).agg(best.alias("row")).select(*KEY, "row.*")
+    changed = F.max(F.col("origin") == new).over(series_window(window_rows)).alias("changed")
+    return with_rolling_stats(series, window_rows, *fact_table.LOAD_COLUMNS, changed).where("changed").drop("changed")
 
 
-class NotLaterError(ValueError):
-    """Rows offered to the merge were not loaded after the stored build."""
+def merge_into(spark: SparkSession, name: str, root: str, parts: dict[str, list[str]], raw: DataFrame,
+               cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS, keep: str = "first") -> None:
+    """Merge raw rows into the fact table stored in ``parts`` and publish the result as ``name``.
 
+    Readers see all changes at once; a merge that fails changes nothing.
+    """
+    stored = fact_table.read_parts(spark, parts)
+    changed = stage(changed_fact_rows(stored, raw, cutoff, window_rows, keep), "changed_facts")
+    # as many as the calendar has
+    months = [r.month for r in fact_table.with_month(changed).select("month").distinct().collect()]
+    if months:
+        unchanged = fact_table.read_parts(spark, parts, months).join(changed.select(*KEY), KEY, "left_anti")
+        parts = fact_table.replace_months(unchanged.unionByName(changed), root, parts, months)
+    if len(parts) > MAX_PARTS:
+        fact_table.publish(spark, fact_table.read_parts(spark, parts), name, root)
+    else:
+        fact_table.point_view(spark, name, parts)
 
-def merge_later_rows(spark: SparkSession, name: str, later_raw: DataFrame,
-                     cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS,
-                     keep: str = "first", loaded_after: int | None = None) -> DataFrame:
-    """Merge later rows into the published fact table; returns the table.
 
-    Readers see all changes at once; a merge that fails changes nothing.
+def merge_rows(spark: SparkSession, name: str, raw: DataFrame, cutoff=FACT_CUTOFF,
+               window_rows: int = WINDOW_ROWS, keep: str = "first") -> DataFrame:
+    """Merge raw rows into the published fact table; returns the table.
 
-    ``keep`` must be the rule the stored table was built with.  With
-    ``loaded_after`` (the largest ``ingest_seq`` of the stored build) the
-    merge first checks that every offered row was loaded after it and
-    refuses otherwise, since an earlier row could change a stored key's kept
-    row, which only a rebuild handles.
+    The result equals a rebuild from all raw rows so far. ``cutoff``,
+    ``window_rows`` and ``keep`` must be those the stored table was built with.
     """
-    if loaded_after is not None:
-        seq = F.col("ingest_seq")
-        early = later_raw.where(seq.isNull() | (seq <= loaded_after)).limit(1).count()
-        if early:
-            raise NotLaterError(f"rows loaded at or before {loaded_after} need a full rebuild")
-    stored = fact_table.read_fact(spark, name)
-    changed = stage(changed_fact_rows(stored, later_raw, cutoff, window_rows, keep), "changed_facts")
-    months = [r.month for r in fact_table.with_month(changed).select("month").distinct().collect()]  # as many as the calendar has
-    if months:
-        kept_old = fact_table.read_months(spark, name, months).join(changed.select(*KEY), KEY, "left_anti")
-        fact_table.replace_months(spark, name, kept_old.unionByName(changed), months)
+    parts = fact_table.current_parts(spark, name)
+    root = fact_table.current_location(spark, name).rsplit("/", 1)[0]
+    merge_into(spark, name, root, parts, raw, cutoff, window_rows, keep)
     return fact_table.read_fact(spark, name)

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.schemas import FACT_COLUMNS, FACT_PRICES
+from pricelake.schemas import FACT_COLUMNS, FACT_PRICES, RAW_PRICES
 
 PARTITION = "month"
 # Every folder holds one all-null row under this partition value, written once
@@ -29,6 +29,9 @@ PARTITION = "month"
 EMPTY_MONTH = "0000-00"
 # What the view reads: folders, each with the months that a later one replaced.
 PARTS_PROPERTY = "pricelake.parts"
+# Stored beside the fact rows, for merges only: the load order of the raw row behind each.
+LOAD_COLUMNS = ["source", "ingest_seq"]
+STORED = FACT_PRICES.fields + [RAW_PRICES[c] for c in LOAD_COLUMNS]
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -39,6 +42,7 @@ def with_month(df: DataFrame) -> DataFrame:
 def write_months(df: DataFrame, root: str, kind: str = "v") -> str:
     """Write rows as a new month-partitioned folder; returns its path.
 
+    Rows without load columns get null ones, and so count as loaded first.
     Rows are rebalanced by month before the write: with adaptive execution
     Spark splits a large month over several tasks and merges small ones, so
     each month becomes a few well-sized files rather than one file per task.
@@ -46,9 +50,10 @@ def write_months(df: DataFrame, root: str, kind: str = "v") -> str:
     one asset skips the other row groups.
     """
     path = f"{root.rstrip('/')}/{kind}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    rows = with_month(df.select(*FACT_COLUMNS)).hint("rebalance", PARTITION).sortWithinPartitions("asset", "date")
+    columns = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in STORED]
+    rows = with_month(df.select(*columns)).hint("rebalance", PARTITION).sortWithinPartitions("asset", "date")
     rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
-    marker = df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_PRICES.fields])
+    marker = df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in STORED])
     marker.write.parquet(f"{path}/{PARTITION}={EMPTY_MONTH}")
     return path
 
@@ -88,36 +93,41 @@ def read_fact(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*FACT_COLUMNS)
 
 
-def read_months(spark: SparkSession, name: str, months: list[str]) -> DataFrame:
-    """The published fact rows of some months; files of other months are not read."""
+def read_parts(spark: SparkSession, parts: dict[str, list[str]], months: list[str] | None = None) -> DataFrame:
+    """Stored fact rows with their load columns; given ``months``, no other month's files are read."""
     month = F.col(PARTITION)
-    reads = [spark.read.parquet(path).where(month.isin(months) & ~month.isin([EMPTY_MONTH, *replaced])).select(*FACT_COLUMNS)
-             for path, replaced in current_parts(spark, name).items()]
+    wanted = F.lit(True) if months is None else month.isin(months)
+    reads = [spark.read.parquet(path).where(wanted & ~month.isin([EMPTY_MONTH, *replaced])).select(*[f.name for f in STORED])
+             for path, replaced in parts.items()]
     return reduce(DataFrame.unionByName, reads)
 
 
-def replace_months(spark: SparkSession, name: str, rows: DataFrame, months: list[str]) -> None:
-    """Publish ``rows``, which hold every fact row of ``months``, in place of those months.
+def with_part(parts: dict[str, list[str]], path: str, months: list[str]) -> dict[str, list[str]]:
+    """The parts after a folder that replaces ``months`` joins them."""
+    return {old: sorted({*replaced, *months}) for old, replaced in parts.items()} | {path: []}
 
-    The months go to a new folder. Until it is complete ``name`` reads the old ones.
-    """
-    parts = current_parts(spark, name)
-    path = write_months(rows, current_location(spark, name).rsplit("/", 1)[0], kind="m")
-    point_view(spark, name, {old: sorted({*replaced, *months}) for old, replaced in parts.items()} | {path: []})
 
+def replace_months(rows: DataFrame, root: str, parts: dict[str, list[str]], months: list[str]) -> dict[str, list[str]]:
+    """Write ``rows``, which hold every fact row of ``months``, to a new folder; returns the parts with it."""
+    return with_part(parts, write_months(rows, root, kind="m"), months)
 
-def read_version(spark: SparkSession, path: str) -> DataFrame:
-    """Fact rows of one version folder."""
-    return (spark.read.parquet(path).where(F.col(PARTITION) != EMPTY_MONTH)
-            .select(*FACT_COLUMNS))
 
+def stored_parts(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The newest complete version under ``root`` and the complete merges after it, as the file names tell.
 
-def latest_version(spark: SparkSession, root: str) -> str:
-    """Folder of the newest complete version under ``root``, as its files tell."""
-    files = (spark.read.option("recursiveFileLookup", "true").parquet(root).select(F.col("_metadata.file_path").alias("path"))
-             .where(F.col("path").contains(f"/{PARTITION}={EMPTY_MONTH}/")))
-    newest = files.agg(F.max(F.regexp_extract("path", VERSION_PATTERN, 1))).first()[0]
-    return f"{root.rstrip('/')}/{newest}"
+    Storage outlives a session's catalog, so a new process finds the table this way.
+    """
+    path = F.col("path")
+    pattern = rf"/([vm]-\d+-[0-9a-f]+)/{PARTITION}=([^/]+)/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    held = (files.select(F.regexp_extract(path, pattern, 1).alias("folder"), F.regexp_extract(path, pattern, 2).alias("month"))
+            .groupBy("folder").agg(F.collect_set("month").alias("months"))
+            .where((F.col("folder") != "") & F.array_contains("months", EMPTY_MONTH)).collect())  # one row a build or merge
+    parts: dict[str, list[str]] = {}
+    for folder, months in sorted(held, key=lambda r: int(r.folder.split("-")[1])):
+        at = f"{root.rstrip('/')}/{folder}"
+        parts = {at: []} if folder.startswith("v") else with_part(parts, at, [m for m in months if m != EMPTY_MONTH])
+    return parts
 
 
 VERSION_PATTERN = r"/(v-(\d+)-[0-9a-f]+)/"

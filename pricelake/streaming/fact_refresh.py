@@ -1,78 +1,44 @@
 """Keep the published fact table current while raw rows stream in.
 
 No watermark is used: a late row on or after the cutoff must still change
-its own day and up to 27 later days of its asset.  Each micro-batch
-
-1. stores the raw rows it received under ``<received_dir>/batch_id=<b>``,
-   split into asset-hash buckets (overwritten on replay, so a replayed
-   batch stores them once);
-2. recomputes the fact rows of the assets the batch touched from every raw
-   row received so far for those assets, reading only the buckets that
-   hold them;
-3. keeps the previous fact rows of all other assets;
-4. publishes the result as a new version of the fact table.
-
-Readers of the fact view switch from one complete version to the next.
+its own day and up to 27 later days of its asset. The first micro-batch builds
+the table and each later one is merged into it, which rewrites only the months
+it changes. What is stored tells where the table stands, so a new process goes
+on from there, and a replayed batch finds its rows stored and changes nothing.
+Readers of the fact view switch from one complete state to the next.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.series import FACT_CUTOFF, WINDOW_ROWS, drop_null_keys, fact_rows, filter_since
-from pricelake.schemas import RAW_COLUMNS
+from pricelake.operators.series import FACT_CUTOFF, WINDOW_ROWS
+from pricelake.plans.fact_build import build_fact_table
+from pricelake.plans.merge import merge_into
 from pricelake.sinks import fact_table
 
 
 class FactRefresh:
     """The ``foreachBatch`` writer that refreshes the fact table."""
 
-    def __init__(self, name: str, root: str, received_dir: str, cutoff=FACT_CUTOFF,
-                 window_rows: int = WINDOW_ROWS, buckets: int = 64, keep: str = "first"):
-        self.buckets = buckets
-        self.keep = keep
+    def __init__(self, name: str, root: str, cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS, keep: str = "first"):
         self.name = name
         self.root = root
-        self.received_dir = received_dir.rstrip("/")
-        self.cutoff = cutoff
-        self.window_rows = window_rows
-
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("asset"), F.lit(self.buckets)).cast("int")
+        self.rules = {"cutoff": cutoff, "window_rows": window_rows, "keep": keep}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.select(*RAW_COLUMNS).withColumn("bucket", self.bucket())
-         .write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.received_dir}/batch_id={batch_id}"))
-        touched = (filter_since(drop_null_keys(batch), self.cutoff)
-                   .select("asset").distinct()).withColumn("bucket", self.bucket())
-        # At most ``buckets`` small integers; they become a partition filter.
-        wanted = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        # Storage knows the current version; a view may not outlive its session.
-        current = fact_table.latest_version(spark, self.root) if batch_id > 0 else None
-        if current and not wanted:
-            fact_table.point_view(spark, self.name, {current: []})
-            return
-        received = (spark.read.parquet(self.received_dir)
-                    .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(wanted))
-                    .select(*RAW_COLUMNS))
-        fresh = fact_rows(received.join(touched.select("asset"), "asset", "left_semi"),
-                          cutoff=self.cutoff, window_rows=self.window_rows, keep=self.keep)
-        if current:
-            kept = fact_table.read_version(spark, current).join(touched.select("asset"), "asset", "left_anti")
-            fresh = fresh.unionByName(kept)
-        fact_table.publish(spark, fresh, self.name, self.root)
+        if batch_id == 0:
+            build_fact_table(spark, batch, self.name, self.root, **self.rules)
+        else:
+            merge_into(spark, self.name, self.root, fact_table.stored_parts(spark, self.root), batch, **self.rules)
 
 
-def start_fact_refresh(spark: SparkSession, raw_stream: DataFrame, name: str, root: str,
-                       received_dir: str, checkpoint: str, cutoff=FACT_CUTOFF,
-                       window_rows: int = WINDOW_ROWS, available_now: bool = True) -> StreamingQuery:
-    """Refresh fact table ``name`` after every micro-batch of raw rows."""
-    writer = (raw_stream.writeStream
-              .foreachBatch(FactRefresh(name, root, received_dir, cutoff, window_rows))
+def start_fact_refresh(spark: SparkSession, raw_stream: DataFrame, name: str, root: str, checkpoint: str,
+                       cutoff=FACT_CUTOFF, window_rows: int = WINDOW_ROWS, available_now: bool = True) -> StreamingQuery:
+    """Refresh fact table ``name``, stored under ``root``, after every micro-batch of raw rows."""
+    writer = (raw_stream.writeStream.foreachBatch(FactRefresh(name, root, cutoff, window_rows))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

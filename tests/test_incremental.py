@@ -25,7 +25,7 @@ def test_merge_equals_rebuild(spark, tmp_path, split):
     name = f"merge_test_{split}"
     fact_build.build_fact_table(spark, raw.where(seq.isNull() | (seq <= split)), name, str(tmp_path))
     before = fact_table.current_location(spark, name)
-    merged = merge.merge_later_rows(spark, name, raw.where(seq > split))
+    merged = merge.merge_rows(spark, name, raw.where(seq > split))
     assert fact_table.current_location(spark, name) == before
     assert diff(merged.collect(), series.fact_rows(raw).collect()) is None
 
@@ -47,16 +47,16 @@ def test_merge_writes_only_changed_months_and_publishes_at_once(spark, tmp_path,
     with monkeypatch.context() as broken:
         broken.setattr(fact_table, "point_view", fail)
         with pytest.raises(OSError):
-            merge.merge_later_rows(spark, "merge_months_test", late)
+            merge.merge_rows(spark, "merge_months_test", late)
     assert diff(fact_table.read_fact(spark, "merge_months_test").collect(), before) is None
 
-    merged = merge.merge_later_rows(spark, "merge_months_test", late)
+    merged = merge.merge_rows(spark, "merge_months_test", late)
     assert diff(merged.collect(), series.fact_rows(old.union(late)).collect()) is None
     assert all(p.stat().st_mtime_ns == at for p, at in files.items())
     *_, added = fact_table.current_parts(spark, "merge_months_test")
     assert {p.name for p in (tmp_path / added.rsplit("/", 1)[-1]).glob("month=*")} == {
         "month=0000-00", "month=2025-11", "month=2025-12"}
-    again = merge.merge_later_rows(spark, "merge_months_test", rows((3, dt.datetime(2025, 9, 30))))
+    again = merge.merge_rows(spark, "merge_months_test", rows((3, dt.datetime(2025, 9, 30))))
     early = rows((3, dt.datetime(2025, 9, 30)))
     assert diff(again.collect(), series.fact_rows(old.union(late).union(early)).collect()) is None
 
@@ -67,7 +67,7 @@ def test_keep_last_merge_equals_rebuild(spark, tmp_path):
     split = SPLITS[1]
     fact_build.build_fact_table(spark, raw.where(seq.isNull() | (seq <= split)), "merge_last_test",
                                 str(tmp_path), keep="last")
-    merged = merge.merge_later_rows(spark, "merge_last_test", raw.where(seq > split), keep="last")
+    merged = merge.merge_rows(spark, "merge_last_test", raw.where(seq > split), keep="last")
     assert diff(merged.collect(), series.fact_rows(raw, keep="last").collect()) is None
 
 
@@ -93,7 +93,7 @@ def test_refresh_handles_late_rows(spark, tmp_path):
     first = spark.createDataFrame([(10.0, "a", day(1), "primary", 1), (40.0, "a", day(3), "primary", 3),
                                    (5.0, "b", day(1), "primary", 1)], RAW_PRICES)
     late = spark.createDataFrame([(10.0, "a", day(2), "primary", 9)], RAW_PRICES)
-    writer = FactRefresh("refresh_test", str(tmp_path / "fact"), str(tmp_path / "received"))
+    writer = FactRefresh("refresh_test", str(tmp_path / "fact"))
     writer(first, 0)
     means = {r.date: r.mean_4week for r in fact_table.read_fact(spark, "refresh_test").collect() if r.asset == "a"}
     assert means == {day(1): 10.0, day(3): 25.0}
@@ -125,10 +125,24 @@ def test_replay_chunks_do_not_change_results(spark, monkeypatch):
     assert len(whole) > 0 and diff(whole, chunked) is None
 
 
-def test_merge_refuses_rows_that_are_not_later(spark, tmp_path):
-    raw = jobs._raw(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("keep", ["first", "last"])
+def test_merge_takes_rows_in_any_load_order(spark, tmp_path, monkeypatch, keep):
+    raw = jobs._raw(spark, data_dir("odd"))
+    seq, name = F.col("ingest_seq"), f"merge_order_test_{keep}"
+    monkeypatch.setattr(merge, "MAX_PARTS", 2)
+    fact_build.build_fact_table(spark, raw.where(seq > SPLITS[1]), name, str(tmp_path), keep=keep)
+    for later in (raw.where(seq <= SPLITS[0]), raw.where(seq.isNull() | (seq > SPLITS[0])), raw):
+        merged = merge.merge_rows(spark, name, later, keep=keep)
+        assert len(fact_table.current_parts(spark, name)) <= 2
+    assert diff(merged.collect(), series.fact_rows(raw, keep=keep).collect()) is None
+
+
+def test_stored_parts_name_what_the_view_reads(spark, tmp_path):
+    raw = jobs._raw(spark, data_dir("odd"))
     seq = F.col("ingest_seq")
-    split = SPLITS[1]
-    fact_build.build_fact_table(spark, raw.where(seq.isNull() | (seq <= split)), "merge_guard_test", str(tmp_path))
-    with pytest.raises(merge.NotLaterError):
-        merge.merge_later_rows(spark, "merge_guard_test", raw, loaded_after=split)
+    fact_build.build_fact_table(spark, raw.where(seq <= SPLITS[0]), "parts_test", str(tmp_path))
+    for later in (raw.where(seq > SPLITS[1]), raw):
+        merge.merge_rows(spark, "parts_test", later)
+    (tmp_path / "v-9999999999999-aa" / "month=2026-01").mkdir(parents=True)
+    (tmp_path / "v-9999999999999-aa" / "month=2026-01" / "part.parquet").write_bytes(b"made up: a build that was cut off")
+    assert fact_table.stored_parts(spark, str(tmp_path)) == fact_table.current_parts(spark, "parts_test")
