@@ -32,7 +32,8 @@ def changed_fact_rows(stored: DataFrame, raw: DataFrame, cutoff=FACT_CUTOFF,
     both = (touched.select(*RAW_COLUMNS, F.lit(old).alias("origin"))
             .unionByName(incoming.select(*RAW_COLUMNS, F.lit(new).alias("origin"))))
     best = (F.min if keep == "first" else F.max)(F.struct(*LOAD_ORDER, "origin"))
-    series = both.groupBy(*KEY).agg(best.alias("row")).select(*KEY, "row.*")
+    # at most two rows a key are left, so one shuffle by asset serves both the choice and the frames
+    series = both.repartition("asset").groupBy(*KEY).agg(best.alias("row")).select(*KEY, "row.*")
     changed = F.max(F.col("origin") == new).over(series_window(window_rows)).alias("changed")
     return with_rolling_stats(series, window_rows, *fact_table.LOAD_COLUMNS, changed).where("changed").drop("changed")
 

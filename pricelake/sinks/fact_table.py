@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake.schemas import FACT_COLUMNS, FACT_PRICES, RAW_PRICES
 
@@ -97,7 +98,8 @@ def read_parts(spark: SparkSession, parts: dict[str, list[str]], months: list[st
     """Stored fact rows with their load columns; given ``months``, no other month's files are read."""
     month = F.col(PARTITION)
     wanted = F.lit(True) if months is None else month.isin(months)
-    reads = [spark.read.parquet(path).where(wanted & ~month.isin([EMPTY_MONTH, *replaced])).select(*[f.name for f in STORED])
+    schema = T.StructType([*STORED, T.StructField(PARTITION, T.StringType())])
+    reads = [spark.read.schema(schema).parquet(path).where(wanted & ~month.isin([EMPTY_MONTH, *replaced])).select(*[f.name for f in STORED])
              for path, replaced in parts.items()]
     return reduce(DataFrame.unionByName, reads)
 
