@@ -27,9 +27,10 @@ from pricelake.llm.dealing import running_total
 from pricelake.llm.shingles import SPACED, Tokens
 
 CACHED_WORDS = 700_000
+#: The local search tries to empty so many of the emptiest sequences; all others stay as best fit packed them.
+SEARCHED_BINS = 2_000
 #: What the tokenizer always separates from the letters before it; an apostrophe can belong to them.
 PUNCTUATION = string.punctuation.replace("'", "")
-SEARCHED_BINS = 2_000
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> Counter:
