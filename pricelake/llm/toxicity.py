@@ -68,8 +68,8 @@ def learn_lexicon(documents: DataFrame, sample: Sample, limit: int) -> np.ndarra
 def text_features(texts: pa.Array, lexicon: np.ndarray, share: float, own: np.ndarray | None = None) -> np.ndarray:
     """The dense features of each text; ``own`` holds 1 or 0 for a text whose label the lexicon has counted, else -1.
 
-    The label of a counted text is taken out of its own terms' counts, so
-    features mean the same for texts that were learned from and for new ones.
+    The label of a counted text is taken out of its own terms' counts, so a
+    model fitted on such features sees texts as it will see new ones.
     """
     tokens, words, starts = _terms(texts)
     n = len(tokens.counts)
@@ -142,10 +142,11 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic`` (0 or 1). The model is fitted on at most ``sample_rows`` labelled
-    documents; one in five is held out and never used. Returns ``doc_id,
-    held_out, score, predicted`` for every row; null and empty texts are scored
-    too. Without labelled documents of both kinds every score is their share,
-    or 0 if there are none.
+    documents; one in five is held out and never used. A score depends on the
+    text alone, not on the document's own label. Returns ``doc_id, held_out,
+    score, predicted`` for every row; null and empty texts are scored too.
+    Without labelled documents of both kinds every score is their share, or 0
+    if there are none.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sample = training_sample(labels, "toxic", sample_rows)
@@ -156,22 +157,27 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
         return unfitted
     lexicon = learn_lexicon(texts, sample, lexicon_terms)
 
+    def described_rows(ids: pa.Array, texts: pa.Array, own: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+        features = text_features(texts, lexicon, share, own)
+        return pa.RecordBatch.from_arrays([ids, pa.array(own, pa.float64()), longs(part), *map(pa.array, features.T)],
+                                          ["doc_id", "label", "part", *FEATURES])
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row to score for every text, label -1, and a second row to learn from for each text of the sample."""
         for batch in text_slices(batches, "text"):
+            unknown = np.full(batch.num_rows, -1)
+            yield described_rows(batch["doc_id"], batch["text"], unknown, unknown)
             rows, place = sample.find(batch["doc_id"].to_numpy(zero_copy_only=False))
-            own, part = np.full(batch.num_rows, -1), np.full(batch.num_rows, -1)
-            own[rows], part[rows] = sample.labels[place], sample.folds[place] % 4
-            features = text_features(batch["text"], lexicon, share, own)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(own, pa.float64()), longs(part), *map(pa.array, features.T)],
-                ["doc_id", "label", "part", *FEATURES])
+            if len(rows):
+                known = batch.take(pa.array(rows))
+                yield described_rows(known["doc_id"], known["text"], sample.labels[place], sample.folds[place] % 4)
 
     columns = ", ".join(f"{name} double" for name in FEATURES)
     described = stage(texts.mapInArrow(describe, f"doc_id bigint, label double, part bigint, {columns}"), "features")
     if described.where("part > 0").select("label").distinct().count() < 2:
         return unfitted
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
-    known = vectors.where("label >= 0")
+    known, unlabelled = vectors.where("label >= 0"), vectors.where("label < 0")
     trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.2, seed=7).fit(known.where("part > 0"))
 
     def chance(rows: DataFrame) -> DataFrame:
@@ -180,9 +186,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
     calibration = chance(known.where("part = 0")).select("chance", "label")
     if calibration.select("label").distinct().count() == 2:
         steps = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(calibration)
-        scored = steps.transform(chance(vectors).drop("prediction"))
+        scored = steps.transform(chance(unlabelled).drop("prediction"))
     else:
-        scored = chance(vectors).withColumn("score", F.col("chance"))
+        scored = chance(unlabelled).withColumn("score", F.col("chance"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -38,6 +38,17 @@ def test_scores_of_odd_tables(spark):
     assert remove_toxic(documents, empty).columns == documents.columns
 
 
+def test_equal_texts_score_alike_whatever_their_label(spark):
+    rng = random.Random(4)
+    rare = ["".join(rng.choices("abcdefghijklm", k=9)) for _ in range(80)]  # made up; each is in two toxic texts and a clean one
+    texts = [" ".join([*rng.choices(["the", "cat", "sat", "there"], k=12), word]) for word in [*rare, *rare, *rare, *["mat"] * 360]]
+    documents = spark.createDataFrame([(k + 1000 * copy, t) for k, t in enumerate(texts) for copy in range(2)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, int(k < 160), 0) for k in range(len(texts))], LABELS)
+    scores = {r.doc_id: r.score for r in score_toxicity(documents, labels).collect()}
+    assert len(scores) == 2 * len(texts) and len(set(scores.values())) > 1
+    assert all(scores[k] == scores[k + 1000] for k in range(len(texts)))
+
+
 def test_finds_each_notice_in_long_and_short_texts(spark):
     rng = random.Random(9)
     words = ["lorem", "ipsum", "dolor", "licensed", "under", "the", "general", "work"]
