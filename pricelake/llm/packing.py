@@ -27,8 +27,6 @@ from pricelake.llm.dealing import running_total
 from pricelake.llm.shingles import SPACED, Tokens
 
 CACHED_WORDS = 700_000
-#: The local search tries to empty so many of the emptiest sequences; all others stay as best fit packed them.
-SEARCHED_BINS = 2_000
 #: What the tokenizer always separates from the letters before it; an apostrophe can belong to them.
 PUNCTUATION = string.punctuation.replace("'", "")
 
@@ -57,61 +55,77 @@ def best_fit(counts: dict[int, int], capacity: int) -> Counter:
     return packed
 
 
-def improve(bins: list[list[int]], capacity: int) -> list[list[int]]:
-    """Local search: exchanges between bins that raise the sum of squared fills.
+def fewest(counts: dict[int, int], capacity: int) -> int:
+    """No packing has fewer sequences: all ids must fit, and no two pieces of over half a sequence fit together."""
+    return max(-(-sum(k * n for k, n in counts.items()) // capacity), sum(n for k, n in counts.items() if 2 * k > capacity))
 
-    The emptiest bin gives pieces away: it moves one into a gap, or swaps one
-    or two of its pieces for a single shorter one of another bin. Each step
-    makes a fuller bin fuller, so the emptiest empties; the search ends when
-    the bin that is then emptiest can't give anything.
+
+def exchange(giver: tuple[int, ...], takers: np.ndarray, capacity: int) -> tuple[int, tuple[int, ...], int] | None:
+    """What ``giver`` can best hand over: the taker's row, the one or two pieces given and the piece taken back, or 0.
+
+    A row of ``takers`` starts with a sequence's fill and a length it can give
+    back. An exchange counts if it leaves a sequence fuller than both were
+    before; the best one makes the fullest.
+    """
+    lengths, held = sorted(set(giver)), Counter(giver)
+    options = [(x,) for x in lengths] + [(x, y) for i, x in enumerate(lengths) for y in lengths[i:] if x != y or held[x] > 1]
+    more = np.array([sum(o) for o in options])[:, None] - takers[:, 1]
+    after = takers[:, 0] + more
+    after[(more <= 0) | (after > capacity) | (after <= sum(giver))] = 0
+    option, row = divmod(int(after.argmax()), len(takers))
+    return (row, options[option], int(takers[row, 1])) if after[option, row] else None
+
+
+def improve(packed: Counter, capacity: int) -> Counter:
+    """Local search: exchanges between underfull sequences that raise the sum of squared fills.
+
+    Works on combinations of lengths, each step on as many sequences of two
+    combinations as there are, so it covers all sequences of any corpus. The
+    emptiest give first; when one can't give anything, the next one does. The
+    search ends when none can, or when no packing could have fewer sequences.
     """
-    bins = sorted((sorted(b) for b in bins), key=sum)
-    while len(bins) > 1:
-        giver, moved = bins[0], True
-        others = sorted(bins[1:], key=sum, reverse=True)
-        gaps = [capacity - sum(b) for b in others]
-        while giver and moved:
-            moved = False
-            options = [(x,) for x in dict.fromkeys(reversed(giver))]
-            options += list({(x, y) for i, x in enumerate(giver) for y in giver[i + 1:]}) if len(giver) <= 64 else []
-            for k, taker in enumerate(others):
-                if gaps[k] <= 0:
-                    continue
-                best = None
-                for given in options:
-                    total = sum(given)
-                    if total <= gaps[k]:
-                        best = max(best or (0,), (total, given, None), key=lambda b: b[0])
-                    for back in set(taker):
-                        if 0 < total - back <= gaps[k] and (best is None or total - back > best[0]):
-                            best = (total - back, given, back)
-                if best:
-                    _, given, back = best
-                    for x in given:
-                        giver.remove(x)
-                    taker.extend(given)
-                    if back is not None:
-                        taker.remove(back)
-                        giver.append(back)
-                    gaps[k] -= best[0]
-                    moved = True
+    packed, counts = Counter(packed), Counter()
+    for held, times in packed.items():
+        counts.update({k: n * times for k, n in Counter(held).items()})
+    least, total, moved = fewest(counts, capacity), packed.total(), True
+    while moved and total > least:
+        moved, packed = False, +packed
+        bins = sorted((b for b in packed if sum(b) < capacity), key=lambda b: (sum(b), b))
+        rows = np.array([(sum(b), back, n) for n, b in enumerate(bins) for back in sorted({0, *b})]).reshape(-1, 3)
+        left = np.array([packed[b] for b in bins])
+        place = {b: n for n, b in enumerate(bins)}
+        for giver in list(bins):
+            while packed[giver] and total > least:
+                left[place[giver]] -= 1  # a sequence can't take from itself, but from another of its kind
+                takers = rows[left[rows[:, 2]] > 0]
+                left[place[giver]] += 1
+                found = exchange(giver, takers, capacity) if len(takers) else None
+                if not found:
                     break
-        if giver:
-            break
-        bins = sorted(others, key=sum)
-    return bins
+                row, given, back = found
+                taker = bins[takers[row, 2]]
+                times = packed[giver] // 2 if taker == giver else min(packed[giver], packed[taker])
+                swapped = Counter(given), Counter([back] if back else [])
+                for held, out, into in ((giver, *swapped), (taker, *reversed(swapped))):
+                    rest = tuple(sorted((Counter(held) - out + into).elements(), reverse=True))
+                    packed[held] -= times
+                    packed[rest] += times
+                    if rest and sum(rest) < capacity and rest not in place:
+                        place[rest] = len(bins)
+                        bins.append(rest)
+                        left = np.append(left, 0)
+                        rows = np.concatenate([rows, [(sum(rest), b, place[rest]) for b in sorted({0, *rest})]])
+                    for b in (held, rest):
+                        if b in place:
+                            left[place[b]] = packed[b]
+                total -= packed.pop((), 0)
+                moved = True
+    return +packed
 
 
 def plan(counts: dict[int, int], capacity: int) -> Counter:
     """How many sequences hold each combination of lengths."""
-    packed = best_fit(counts, capacity)
-    loose: list[tuple[int, ...]] = []
-    for held in sorted(packed, key=sum):
-        if sum(held) < capacity and len(loose) < SEARCHED_BINS:
-            loose += [held] * min(packed[held], SEARCHED_BINS - len(loose))
-    packed.subtract(loose)
-    packed.update(tuple(sorted(b, reverse=True)) for b in improve([list(b) for b in loose], capacity))
-    return +packed
+    return improve(best_fit(counts, capacity), capacity)
 
 
 def slots(packed: Counter) -> dict[str, np.ndarray]:

@@ -52,8 +52,8 @@ def test_packing_is_a_gapless_round_trip(spark):
 
 
 def test_local_search_empties_bins():
-    assert len(improve([[6, 3], [5, 5], [4, 4], [3]], 11)) == 3
-    assert sorted(map(sorted, improve([[7, 2], [6, 2], [3]], 10))) == [[2, 2, 6], [3, 7]]
+    assert improve(Counter([(6, 3), (5, 5), (4, 4), (3,)]), 11).total() == 3
+    assert sorted(map(sorted, improve(Counter([(7, 2), (6, 2), (3,)]), 10).elements())) == [[2, 2, 6], [3, 7]]
     counts = {1100: 3, 700: 5, 500: 4, 450: 2, 300: 3}
     packed = plan(counts, 2048)
     held = Counter()
@@ -64,6 +64,14 @@ def test_local_search_empties_bins():
     assert held == counts and sum(packed.values()) <= sum(best_fit(counts, 2048).values())
 
 
+def test_local_search_covers_any_number_of_sequences():
+    for n in (1, 3, 50, 5_000, 1_000_000):  # 819 + 614 + 614 ids fill a sequence
+        packed = plan({819: 2 * n, 614: 4 * n}, 2048)
+        assert packed.total() == 2 * n
+        assert sum(held.count(819) * times for held, times in packed.items()) == 2 * n
+        assert sum(held.count(614) * times for held, times in packed.items()) == 4 * n
+
+
 def test_every_prefix_is_within_one_block_of_its_share():
     for weights in ({"a": 5, "b": 3, "c": 1.7, None: 0.3}, {"a": 1}, {str(i): i + 1 for i in range(30)}):
         slots = slot_shares(weights, 1000)
