@@ -32,13 +32,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that mixes their sources evenly throughout."""
-    return in_mixed_order(docs)
+    """All documents, with their slots in an order that mixes their sources evenly throughout."""
+    return in_mixed_order(docs, slot="mix_slot")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents' pieces in training sequences."""
-    return pack_documents(docs)
+    """Places of all documents' pieces in training sequences, which follow the mixed order."""
+    return pack_documents(docs, slot="mix_slot")
 
 
 STAGES = [

@@ -10,17 +10,19 @@ from pricelake.session import stage
 ROWS_PER_SHARE = 100_000
 
 
-def running_total(rows: DataFrame, group: str, order: list[str], value: Column, name: str) -> DataFrame:
+def running_total(rows: DataFrame, group: str, order: list[str], value: Column, name: str,
+                  stretch: str | None = None) -> DataFrame:
     """Add ``name``: the total of ``value`` over the rows before this one in its group.
 
     A group's rows are dealt into shares by a hash of the ``order`` columns,
-    and follow one another by share, then by ``order``. Only totals of shares
+    and follow one another by share, then by ``order``. Given ``stretch``, a
+    column of small whole numbers, rows of a smaller stretch come first. Only totals of shares
     meet in one task, so no group is too large. The result depends on the rows
     alone; rows equal in every ``order`` column follow each other in any order.
     """
     rows = stage(rows.withColumn("_value", value), "dealt")
     shares = 1 + rows.count() // ROWS_PER_SHARE
-    rows = rows.withColumn("_share", F.pmod(F.xxhash64(*order), F.lit(shares)))
+    rows = rows.withColumn("_share", F.pmod(F.xxhash64(*order), F.lit(shares)) + (F.col(stretch) * shares if stretch else 0))
     totals = rows.groupBy(F.col(group).alias("_group"), "_share").agg(F.sum("_value").alias("_total"))
     before = Window.partitionBy("_group").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("_group", F.col("_share").alias("_of"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))

@@ -19,7 +19,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.batches import text_slices
@@ -27,6 +27,8 @@ from pricelake.llm.dealing import running_total
 from pricelake.llm.shingles import SPACED, Tokens
 
 CACHED_WORDS = 700_000
+#: An order to train in is kept to one part in so many.
+STRETCHES = 32
 #: What the tokenizer always separates from the letters before it; an apostrophe can belong to them.
 PUNCTUATION = string.punctuation.replace("'", "")
 
@@ -128,14 +130,35 @@ def plan(counts: dict[int, int], capacity: int) -> Counter:
     return improve(best_fit(counts, capacity), capacity)
 
 
-def slots(packed: Counter) -> dict[str, np.ndarray]:
-    """The places of the plan, as runs of pieces of one length in order of their rank.
+def in_stretches(arriving: list[dict[int, int]], capacity: int) -> list[Counter]:
+    """Plan stretch after stretch; ``arriving`` counts the pieces of each length in each.
+
+    The emptiest sequences of a stretch, those beyond the fewest it could take
+    and one more, are undone, and their pieces go on to the next stretch.
+    """
+    made, waiting = [], Counter()
+    for k, counts in enumerate(arriving, 1):
+        waiting.update(counts)
+        packed = plan(waiting, capacity)
+        spare = packed.total() - fewest(waiting, capacity) + 1 if k < len(arriving) else 0
+        waiting = Counter()
+        for held in sorted(packed, key=lambda b: (sum(b), b)):
+            times = min(spare, packed[held])
+            spare -= times
+            packed[held] -= times
+            waiting.update({n: uses * times for n, uses in Counter(held).items()})
+        made.append(+packed)
+    return made
+
+
+def slots(stretches: list[Counter]) -> dict[str, np.ndarray]:
+    """The places of the plan's stretches, as runs of pieces of one length in order of their rank.
 
     A run starts at rank ``rank`` of ``length``; each of its sequences, numbered
     from ``sequence``, holds ``uses`` of them side by side from ``offset`` on.
     """
     rows, ranks, sequence = [], Counter(), 0
-    for held, times in sorted(packed.items(), reverse=True):
+    for held, times in (run for packed in stretches for run in sorted(packed.items(), reverse=True)):
         offset = 0
         for length, uses in sorted(Counter(held).items(), reverse=True):
             rows.append((length, ranks[length], sequence, uses, offset))
@@ -250,11 +273,11 @@ def word_encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, stretch: Column) -> DataFrame:
     """Tokenise whole texts and cut those of more than ``capacity`` ids into pieces.
 
-    Returns ``doc_id, piece, start, length, ids``, where ids holds the piece's
-    ids as little-endian 32-bit integers. ``tokenizer`` is the path of a
+    Returns ``doc_id, stretch, piece, start, length, ids``, where ids holds the
+    piece's ids as little-endian 32-bit integers. ``tokenizer`` is the path of a
     tokenizer file that drops white space, so words can be encoded one by one
     and each frequent word only once.
     """
@@ -264,21 +287,24 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
         end = np.array([end_id], "<u4").tobytes()
         for batch in text_slices(batches, "text"):
             rows: list[tuple] = []
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+            for doc_id, at_stretch, found in zip(batch["doc_id"].to_pylist(), batch["stretch"].to_pylist(),
+                                                 encoder.encode(batch["text"]), strict=True):
                 ids = found.tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                    rows.append((doc_id, at_stretch, piece, at // 4, len(part) // 4, part))
             columns = list(zip(*rows, strict=True))
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             ["doc_id", "piece", "start", "length", "ids"])
+                                             ["doc_id", "stretch", "piece", "start", "length", "ids"])
 
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                             stretch.cast("bigint").alias("stretch"))
+    return texts.mapInArrow(encode, "doc_id bigint, stretch bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: int = 0, capacity: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: int = 0, capacity: int = 2048,
+                   slot: str | None = None) -> DataFrame:
     """Pack every document's ids, followed by ``end_id``, into sequences of ``capacity`` ids.
 
     ``documents`` has ``doc_id`` (bigint) and ``text``; other columns are
@@ -286,13 +312,24 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names. Returns
     ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``, one row
     per piece. Repeated rows are packed as often as they come.
+
+    ``slot`` names a column of numbers that gives the order to
+    train in. The documents are cut by slot into STRETCHES about equal parts that
+    are packed one after another, so sequence numbers follow the order; only pieces that would leave
+    sequences underfull wait for the next part.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = (token_pieces(documents, tokenizer, end_id, capacity)
-              .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    ranked = running_total(pieces, "length", ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
-    counts = {r["length"]: r["count"] for r in ranked.groupBy("length").count().collect()}  # at most capacity rows
-    places = slots(plan(counts, capacity))
+    stretch = F.lit(0)
+    if slot:
+        cuts = documents.approxQuantile(slot, [k / STRETCHES for k in range(1, STRETCHES)], 0.002)
+        stretch = sum((F.coalesce(F.col(slot) > cut, F.lit(False)).cast("int") for cut in cuts), stretch)
+    pieces = (token_pieces(documents, tokenizer, end_id, capacity, stretch)
+              .select("doc_id", "stretch", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    ranked = running_total(pieces, "length", ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank", "stretch")
+    arriving: list[dict[int, int]] = [{} for _ in range(STRETCHES if slot else 1)]
+    for r in ranked.groupBy("stretch", "length").count().collect():  # at most capacity rows a stretch
+        arriving[r["stretch"]][r["length"]] = r["count"]
+    places = slots(in_stretches(arriving, capacity))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = places["length"].astype(np.float64) * 2.0**40 + places["rank"]

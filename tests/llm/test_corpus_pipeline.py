@@ -9,9 +9,9 @@ def test_stages_keep_columns_and_clean_documents(spark):
     folder = data_dir("sf0.01")
     documents = spark.read.parquet(folder + "/documents.parquet")
     docs, counts = documents, [documents.count()]
-    for _, apply in corpus_pipeline.STAGES[:-1]:
+    for name, apply in corpus_pipeline.STAGES[:-1]:
         docs = spark.createDataFrame(apply(spark, docs, folder).toArrow())
-        assert docs.columns == documents.columns
+        assert docs.columns == documents.columns + ["mix_slot"] * (name == "source mixing")
         counts.append(docs.count())
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.8 * counts[0]
     packed = corpus_pipeline.run(spark, folder)

@@ -72,6 +72,21 @@ def test_local_search_covers_any_number_of_sequences():
         assert sum(held.count(614) * times for held, times in packed.items()) == 4 * n
 
 
+def test_sequences_follow_the_mixed_order(spark):
+    rng = random.Random(8)
+    rows = [(k, "cat " * rng.randrange(20, 1000), "large" if k % 4 else "small") for k in range(4000)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(4)
+    plain = pack_documents(documents, TOKENIZER).select("sequence_id").distinct().count()
+    for weights in ({"large": 1, "small": 1}, {"large": 20, "small": 1}):
+        mixed = in_mixed_order(documents, slot="at", weights=weights, block_chars=5000).cache()
+        slot = {r.doc_id: r["at"] for r in mixed.select("doc_id", "at").collect()}
+        placed = sorted(pack_documents(mixed, TOKENIZER, slot="at").collect(), key=lambda r: r.sequence_id)
+        assert len({r.sequence_id for r in placed}) <= 1.01 * plain
+        order = np.argsort(np.argsort([slot[r.doc_id] for r in placed], kind="stable")) / len(placed)
+        apart = np.abs(order - np.arange(len(placed)) / len(placed))
+        assert apart.mean() < 0.1
+
+
 def test_every_prefix_is_within_one_block_of_its_share():
     for weights in ({"a": 5, "b": 3, "c": 1.7, None: 0.3}, {"a": 1}, {str(i): i + 1 for i in range(30)}):
         slots = slot_shares(weights, 1000)
