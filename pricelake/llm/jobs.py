@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.llm import (licenses, line_dedup, mixing, ngram_join, packing, quality, toxicity, vector_dedup,
-                           vector_search, warc)
+from pricelake.llm import (divergence, licenses, line_dedup, mixing, ngram_join, packing, quality, token_counts, toxicity,
+                           vector_dedup, vector_search, warc)
 from pricelake.session import work_dir
 
 
@@ -64,3 +64,13 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document."""
     return quality.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
+    return token_counts.count_tokens(read(spark, folder, "documents"), limit=1024)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's wording differs from its language and from the language's other sources."""
+    return divergence.audit_sources(read(spark, folder, "documents"), least_documents=3, top_terms=200)

@@ -237,7 +237,7 @@ class WordEncoder:
         parts = []
         for word in words:
             core = word.rstrip(PUNCTUATION)
-            if core.isalpha():
+            if core.isalpha() and core.lower().isalpha():  # the mark that lower-casing may add joins the punctuation
                 parts += (core.lower() if core.isascii() else core, word[len(core):])
             else:
                 parts += (word, "")

@@ -35,11 +35,13 @@ def index_vectors() -> np.ndarray:
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words and runs of punctuation, letter case kept, and their number in each text.
 
-    A word that follows itself counts as a mark of repetition, with a bucket of its own.
+    A word that follows itself in one text counts as a mark of repetition, with a bucket of its own.
     """
     tokens = Tokens(texts, SPLIT, lower=False)
     words = tokens.hashes()
-    again = np.r_[False, words[1:] == words[:-1]]
+    text = np.repeat(np.arange(len(tokens.counts)), tokens.counts)
+    again = np.zeros(len(words), dtype=bool)
+    again[1:] = (words[1:] == words[:-1]) & (text[1:] == text[:-1])
     return np.where(again, 0, 1 + words % np.uint64(BUCKETS - 1)).astype(np.int64), tokens.counts
 
 

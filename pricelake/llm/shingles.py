@@ -35,7 +35,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse, modulo 2**64."""
-    if len(_POWERS.get("up", ())) < n:
+    if not _POWERS or len(_POWERS["up"]) < n:
         size = max(n, 1 << 16)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, dtype=np.uint64)

@@ -105,7 +105,9 @@ def text_features(texts: pa.Array, lexicon: np.ndarray, share: float, own: np.nd
     person = np.isin(words, Tokens(pa.array(SECOND_PERSON), ALPHANUMERIC).hashes())
     seen = np.r_[0, np.cumsum(person)]
     at = np.arange(len(words))
-    close = seen[np.minimum(at + NEAR_WORDS + 1, len(words))] > seen[np.maximum(at - NEAR_WORDS, 0)]
+    ends = np.cumsum(tokens.counts)
+    begins = ends - tokens.counts
+    close = seen[np.minimum(at + NEAR_WORDS + 1, ends[owner])] > seen[np.maximum(at - NEAR_WORDS, begins[owner])]
 
     data, first, last = tokens.data, tokens.first, tokens.last
     upper = (data >= 65) & (data <= 90)
