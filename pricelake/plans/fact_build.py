@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators.series import FACT_CUTOFF, WINDOW_ROWS, kept_rows, with_rolling_stats
+from pricelake.plans.merge import stored_columns
 from pricelake.sinks import fact_table
 
 
@@ -22,6 +23,6 @@ def build_fact_table(spark: SparkSession, raw: DataFrame, name: str, root: str,
     The previous version stays readable until the new one is complete; if
     any step fails, ``name`` still reads the previous version.
     """
-    rows = with_rolling_stats(kept_rows(raw, cutoff, keep), window_rows, *fact_table.LOAD_COLUMNS)
+    rows = with_rolling_stats(kept_rows(raw, cutoff, keep), window_rows, *stored_columns(window_rows))
     fact_table.publish(spark, rows, name, root)
     return fact_table.read_fact(spark, name)

@@ -1,87 +1,34 @@
 """The published fact table.
 
-Each build writes a complete new version folder, partitioned by month, and
-only then repoints the catalog view that readers use.  Replacing a view is a
-single catalog operation, so readers see the old table or the new one,
-never a partial one, and a build that fails leaves the previous version in
-place.  An incremental merge writes only the months it changes, to a folder
-of their own, and repoints the view to old and new months together; it
-touches no stored file, so the version merged into stays as it was built.
+Each build writes a complete new version, a merge only the months it changes;
+see :mod:`pricelake.sinks.monthly`. The version merged into stays as it was
+built, so an earlier one can be published again.
 """
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake.schemas import FACT_COLUMNS, FACT_PRICES, RAW_PRICES
+from pricelake.sinks.monthly import EMPTY_MONTH, PARTITION, MonthlyTable
 
-PARTITION = "month"
-# Every folder holds one all-null row under this partition value, written once
-# all data is committed: a folder without it is incomplete.  It also makes the
-# schema readable when a build produced no rows.  Readers filter the partition
-# out, so it is pruned before any of its files is opened.
-EMPTY_MONTH = "0000-00"
-# What the view reads: folders, each with the months that a later one replaced.
-PARTS_PROPERTY = "pricelake.parts"
-# Stored beside the fact rows, for merges only: the load order of the raw row behind each.
+# Stored beside the fact rows, for merges only: the load order of the raw row
+# behind each, and the number of rows in its frame, which tells where a series begins.
 LOAD_COLUMNS = ["source", "ingest_seq"]
-STORED = FACT_PRICES.fields + [RAW_PRICES[c] for c in LOAD_COLUMNS]
-
-
-def with_month(df: DataFrame) -> DataFrame:
-    """Add the ``yyyy-MM`` partition value of each row's date."""
-    return df.withColumn(PARTITION, F.date_format("date", "yyyy-MM"))
+FRAME_ROWS = "frame_rows"
+TABLE = MonthlyTable(tuple(FACT_COLUMNS), (
+    *FACT_PRICES.fields, *(RAW_PRICES[c] for c in LOAD_COLUMNS), T.StructField(FRAME_ROWS, T.LongType())))
 
-
-def write_months(df: DataFrame, root: str, kind: str = "v") -> str:
-    """Write rows as a new month-partitioned folder; returns its path.
-
-    Rows without load columns get null ones, and so count as loaded first.
-    Rows are rebalanced by month before the write: with adaptive execution
-    Spark splits a large month over several tasks and merges small ones, so
-    each month becomes a few well-sized files rather than one file per task.
-    Within a file rows are sorted by asset and date, so a dashboard reading
-    one asset skips the other row groups.
-    """
-    path = f"{root.rstrip('/')}/{kind}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    columns = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in STORED]
-    rows = with_month(df.select(*columns)).hint("rebalance", PARTITION).sortWithinPartitions("asset", "date")
-    rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
-    marker = df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in STORED])
-    marker.write.parquet(f"{path}/{PARTITION}={EMPTY_MONTH}")
-    return path
-
-
-def point_view(spark: SparkSession, name: str, parts: dict[str, list[str]]) -> None:
-    """Atomically make ``name`` read these folders, each without its replaced months."""
-    def months(replaced: list[str]) -> str:
-        return ", ".join(f"'{m}'" for m in [EMPTY_MONTH, *replaced])
-
-    cols = ", ".join(f"`{c}`" for c in FACT_COLUMNS)
-    reads = [f"SELECT {cols} FROM parquet.`{path}` WHERE `{PARTITION}` NOT IN ({months(replaced)})"
-             for path, replaced in parts.items()]
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{PARTS_PROPERTY}' = '{json.dumps(parts)}') "
-              f"AS {' UNION ALL '.join(reads)}")
-
-
-def publish(spark: SparkSession, df: DataFrame, name: str, root: str) -> str:
-    """Write a complete new version, then publish it under ``name``."""
-    path = write_months(df, root)
-    point_view(spark, name, {path: []})
-    return path
-
-
-def current_parts(spark: SparkSession, name: str) -> dict[str, list[str]]:
-    """Folders that ``name`` reads, oldest first, each with its replaced months."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {name} ('{PARTS_PROPERTY}')").collect()
-    return json.loads(rows[0]["value"])
+with_month = TABLE.with_month
+point_view = TABLE.point_view
+publish = TABLE.publish
+current_parts = TABLE.current_parts
+read_fact = TABLE.read
+read_parts = TABLE.read_parts
+replace_months = TABLE.replace_months
+stored_parts = TABLE.stored_parts
 
 
 def current_location(spark: SparkSession, name: str) -> str:
@@ -89,49 +36,6 @@ def current_location(spark: SparkSession, name: str) -> str:
     return next(iter(current_parts(spark, name)))
 
 
-def read_fact(spark: SparkSession, name: str) -> DataFrame:
-    """The published fact rows."""
-    return spark.table(name).select(*FACT_COLUMNS)
-
-
-def read_parts(spark: SparkSession, parts: dict[str, list[str]], months: list[str] | None = None) -> DataFrame:
-    """Stored fact rows with their load columns; given ``months``, no other month's files are read."""
-    month = F.col(PARTITION)
-    wanted = F.lit(True) if months is None else month.isin(months)
-    schema = T.StructType([*STORED, T.StructField(PARTITION, T.StringType())])
-    reads = [spark.read.schema(schema).parquet(path).where(wanted & ~month.isin([EMPTY_MONTH, *replaced])).select(*[f.name for f in STORED])
-             for path, replaced in parts.items()]
-    return reduce(DataFrame.unionByName, reads)
-
-
-def with_part(parts: dict[str, list[str]], path: str, months: list[str]) -> dict[str, list[str]]:
-    """The parts after a folder that replaces ``months`` joins them."""
-    return {old: sorted({*replaced, *months}) for old, replaced in parts.items()} | {path: []}
-
-
-def replace_months(rows: DataFrame, root: str, parts: dict[str, list[str]], months: list[str]) -> dict[str, list[str]]:
-    """Write ``rows``, which hold every fact row of ``months``, to a new folder; returns the parts with it."""
-    return with_part(parts, write_months(rows, root, kind="m"), months)
-
-
-def stored_parts(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """The newest complete version under ``root`` and the complete merges after it, as the file names tell.
-
-    Storage outlives a session's catalog, so a new process finds the table this way.
-    """
-    path = F.col("path")
-    pattern = rf"/([vm]-\d+-[0-9a-f]+)/{PARTITION}=([^/]+)/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    held = (files.select(F.regexp_extract(path, pattern, 1).alias("folder"), F.regexp_extract(path, pattern, 2).alias("month"))
-            .groupBy("folder").agg(F.collect_set("month").alias("months"))
-            .where((F.col("folder") != "") & F.array_contains("months", EMPTY_MONTH)).collect())  # one row a build or merge
-    parts: dict[str, list[str]] = {}
-    for folder, months in sorted(held, key=lambda r: int(r.folder.split("-")[1])):
-        at = f"{root.rstrip('/')}/{folder}"
-        parts = {at: []} if folder.startswith("v") else with_part(parts, at, [m for m in months if m != EMPTY_MONTH])
-    return parts
-
-
 VERSION_PATTERN = r"/(v-(\d+)-[0-9a-f]+)/"
 
 

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import math
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compare import diff
@@ -98,13 +100,50 @@ def test_refresh_handles_late_rows(spark, tmp_path):
     means = {r.date: r.mean_4week for r in fact_table.read_fact(spark, "refresh_test").collect() if r.asset == "a"}
     assert means == {day(1): 10.0, day(3): 25.0}
     spark.sql("DROP VIEW refresh_test")  # as a new process would find it with an in-memory catalog
-    writer(late, 1)
-    writer(late, 1)
+    for _ in range(2):
+        FactRefresh("refresh_test", str(tmp_path / "fact"))(late, 1)
     rows = fact_table.read_fact(spark, "refresh_test").collect()
     assert {r.date: r.mean_4week for r in rows if r.asset == "a"} == {day(1): 10.0, day(2): 10.0, day(3): 20.0}
     assert [r.usd for r in rows if r.asset == "b"] == [5.0]
 
 
+def test_refresh_keeps_every_row_when_the_clock_was_set_back(spark, tmp_path, monkeypatch):
+    def batch(asset, day, price=1.0):
+        return spark.createDataFrame([(price, asset, dt.datetime(2025, 10, day), "primary", day)], RAW_PRICES)
+
+    batches, now = [batch("a", 1), batch("b", 2), batch("c", 3), batch("b", 4, 3.0)], 1_800_000_000.0
+    for number, rows in enumerate(batches):
+        monkeypatch.setattr("pricelake.sinks.monthly.time.time", lambda: now - 60 * number)
+        spark.sql("DROP VIEW IF EXISTS clock_test")
+        FactRefresh("clock_test", str(tmp_path / "fact"))(rows, number)  # each batch in a new process
+    everything = reduce(DataFrame.union, batches)
+    assert diff(fact_table.read_fact(spark, "clock_test").collect(), series.fact_rows(everything).collect()) is None
+
+
+def test_merge_reads_only_months_in_reach(spark, tmp_path, monkeypatch):
+    start = dt.datetime(2025, 9, 1)
+    daily = [(float(n), "daily", start + dt.timedelta(days=n), "primary", n) for n in range(280)]
+    weekly = [(float(n), "weekly", start + dt.timedelta(days=7 * n), "primary", n) for n in range(39)]
+    young = [(float(n), "young", start + dt.timedelta(days=n), "primary", n) for n in range(270, 280)]
+    stored = spark.createDataFrame(daily + weekly + young, RAW_PRICES)
+    fact_build.build_fact_table(spark, stored, "reach_test", str(tmp_path))
+    read, reads = fact_table.read_parts, []
+
+    def note(session, parts, where=None):
+        rows = read(session, parts, where)
+        reads.append({r.month for r in fact_table.with_month(rows).select("month").distinct().collect()})
+        return rows
+
+    monkeypatch.setattr(fact_table, "read_parts", note)
+    for asset, months in (("daily", {"2026-05", "2026-06"}), ("young", {"2026-05", "2026-06"}), ("weekly", None), ("new", None)):
+        reads.clear()
+        late = spark.createDataFrame([(9.0, asset, dt.datetime(2026, 6, 8), "primary", 999)], RAW_PRICES)
+        merged = merge.merge_rows(spark, "reach_test", late)
+        stored = stored.union(late)
+        assert diff(merged.collect(), series.fact_rows(stored).collect()) is None
+        assert set().union(*reads) == months if months else len(set().union(*reads)) == 10
+
+
 def test_replay_keeps_nan_and_null_prices_apart(spark):
     def day(n):
         return dt.datetime(2025, 11, n)
