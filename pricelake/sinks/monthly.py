@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,10 +129,16 @@ class MonthlyTable:
         """The newest complete version under ``root`` and the complete merges after it, as the file names tell.
 
         Storage outlives a session's catalog, so a new process finds the table this way.
+        There are none if the folder doesn't exist.
         """
         path = F.col("path")
         pattern = rf"/([vm]-\d+-[0-9a-f]+)/{PARTITION}=([^/]+)/"
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        try:
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
         held = (files.select(F.regexp_extract(path, pattern, 1).alias("folder"), F.regexp_extract(path, pattern, 2).alias("month"))
                 .groupBy("folder").agg(F.collect_set("month").alias("months"))
                 .where((F.col("folder") != "") & F.array_contains("months", EMPTY_MONTH)).collect())  # one row a build or merge
