@@ -21,14 +21,13 @@ def _col(c) -> Column:
 
 
 def parse_payload(body) -> Column:
-    """Parse a quote response body; anything that is not exactly one JSON object gives null.
+    """An array of the JSON values in a quote response body; null if any of it is not JSON.
 
-    The body is read as the only element of an array, so text after the object
-    is an error instead of being ignored.
+    The body is read as the elements of an array, so text after the first
+    value is an error or an element of its own instead of being ignored.
     """
     wrapped = F.concat(F.lit("["), _col(body), F.lit("]"))
-    parsed = F.from_json(wrapped, T.ArrayType(QUOTE_PAYLOAD), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    return F.from_json(wrapped, T.ArrayType(QUOTE_PAYLOAD), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def is_number_or_text(body, path: str) -> Column:

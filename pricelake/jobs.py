@@ -477,11 +477,7 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split raw rows into quarantined and validated tables; returns the quarantine."""
-    out = work_dir(spark, "price_quarantine")
-    bad, clean = quality.split_quarantine(_raw(spark, folder))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{out}/validated")
-    return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
+    return quality.write_quarantine(_raw(spark, folder), work_dir(spark, "price_quarantine"))[0]
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,32 +92,28 @@ def redownload_diff(lines: DataFrame) -> DataFrame:
     """Lines where a re-downloaded history file differs from the original.
 
     A re-download ``<asset>-usd-max (N).csv`` is compared with
-    ``<asset>-usd-max.csv`` snapshot by snapshot (exact ``snapped_at`` text).
-    Repeated identical lines count once.  One row per differing snapshot:
-    asset, copy (N), snapped_at, original_price, redownload_price and change:
-    ``only_original``, ``only_redownload`` or ``price_changed`` (NaN and
-    null prices compare equal to themselves).
+    ``<asset>-usd-max.csv`` snapshot by snapshot (exact ``snapped_at`` text, or
+    none). A snapshot's prices are compared as sets, so repeated lines and
+    their order don't matter, and NaN and null equal themselves. One row per
+    price that only one file has, or per two of them, smallest first: asset,
+    copy (N), snapped_at, original_price, redownload_price and change, which is
+    ``only_original`` or ``only_redownload`` where a file lacks the whole
+    snapshot, else ``price_changed``.
     """
-    copy = F.regexp_extract("file_name", REDOWNLOAD_PATTERN, 2)
+    price = F.struct("price")
     copies = (lines.where(F.col("file_name").rlike(REDOWNLOAD_PATTERN))
               .select(F.regexp_extract("file_name", REDOWNLOAD_PATTERN, 1).alias("asset"),
-                      copy.cast("int").alias("copy"), "snapped_at", F.col("price").alias("redownload_price"))
-              .dropDuplicates()
-              .withColumn("in_redownload", F.lit(True)))
-    wanted = copies.select("asset", "copy").distinct()
-    originals = (lines.withColumn("asset", tag_asset("file_name"))
-                 .where(F.col("asset").isNotNull())
-                 .select("asset", "snapped_at", F.col("price").alias("original_price"))
-                 .dropDuplicates()
-                 .join(wanted, "asset")
-                 .withColumn("in_original", F.lit(True)))
-    # texts as JSON, so that lines without a snapshot time meet each other too
-    at = F.to_json(F.struct("snapped_at"))
-    both = (originals.withColumn("_at", at).join(copies.withColumn("_at", at).withColumnRenamed("snapped_at", "_copied"),
-                                                 ["asset", "copy", "_at"], "full_outer")
-            .withColumn("snapped_at", F.coalesce("snapped_at", "_copied")))
-    change = (F.when(F.col("in_redownload").isNull(), "only_original")
-              .when(F.col("in_original").isNull(), "only_redownload")
-              .when(~F.col("original_price").eqNullSafe(F.col("redownload_price")), "price_changed"))
-    return (both.withColumn("change", change).where(F.col("change").isNotNull())
-            .select("asset", "copy", "snapped_at", "original_price", "redownload_price", "change"))
+                      F.regexp_extract("file_name", REDOWNLOAD_PATTERN, 2).cast("int").alias("copy"),
+                      "snapped_at", F.lit(None).alias("original"), price.alias("redownload")))
+    originals = (lines.withColumn("asset", tag_asset("file_name")).where(F.col("asset").isNotNull())
+                 .join(copies.select("asset", "copy").distinct(), "asset")
+                 .select("asset", "copy", "snapped_at", price.alias("original"), F.lit(None).alias("redownload")))
+    snapshots = originals.union(copies).groupBy("asset", "copy", "snapped_at").agg(
+        F.collect_set("original").alias("original"), F.collect_set("redownload").alias("redownload"))
+    change = (F.when(F.size("redownload") == 0, "only_original").when(F.size("original") == 0, "only_redownload")
+              .otherwise("price_changed"))
+    only = [F.sort_array(F.array_except(a, b)).alias(a) for a, b in (("original", "redownload"), ("redownload", "original"))]
+    return (snapshots.select("asset", "copy", "snapped_at", change.alias("change"), *only)
+            .select("asset", "copy", "snapped_at", "change", F.explode(F.arrays_zip("original", "redownload")).alias("pair"))
+            .select("asset", "copy", "snapped_at", F.col("pair.original.price").alias("original_price"),
+                    F.col("pair.redownload.price").alias("redownload_price"), "change"))

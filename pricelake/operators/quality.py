@@ -30,6 +30,15 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, clean
 
 
+def write_quarantine(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write bad rows to ``<root>/quarantine`` and clean ones to ``<root>/validated``; returns both as stored."""
+    spark, stored = raw.sparkSession, []
+    for part, name in zip(split_quarantine(raw), ("quarantine", "validated"), strict=True):
+        part.write.mode("errorifexists").parquet(f"{root}/{name}")
+        stored.append(spark.read.schema(part.schema).parquet(f"{root}/{name}"))
+    return stored[0], stored[1]
+
+
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """Each (asset, date) held more than once, with how far its prices disagree."""
     fin = finite_or_null("usd")

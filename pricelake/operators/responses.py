@@ -40,22 +40,30 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def price_text(source: Column | str = "source", body: Column | str = "body",
-               as_in_body: bool = False) -> Column:
-    """The raw price text of a body: the primary or fallback path by source.
+def with_payload(responses: DataFrame) -> DataFrame:
+    """Add ``payload``: the parsed body; anything that is not exactly one JSON object gives null.
+
+    The parser runs once a row: its result comes out of a generator of one
+    row, while the planner would copy a plain expression into every other one
+    that reads it.
+    """
+    bound = responses.select("*", F.inline(F.array(F.struct(parse_payload("body").alias("payload")))))
+    return bound.withColumn("payload", F.when(F.size("payload") == 1, F.get("payload", 0)))
+
+
+def price_text(as_in_body: bool = False) -> Column:
+    """The raw price text of a parsed body: the primary or fallback path by source.
 
     JSON strings give their content and JSON numbers their numeric text.
     With ``as_in_body`` a bare number is returned exactly as the body writes
     it (``0.00048`` rather than ``4.8E-4``); both forms name the same double,
     so decisions skip that extra pass over the body.
     """
-    src = F.col(source) if isinstance(source, str) else source
-    payload = parse_payload(body)
-    primary, fallback = primary_price_text(payload), fallback_price_text(payload)
+    primary, fallback = primary_price_text("payload"), fallback_price_text("payload")
     if as_in_body:
-        primary = as_written(body, primary, PRIMARY_LITERAL)
-        fallback = as_written(body, fallback, FALLBACK_LITERAL)
-    return F.when(src == PRIMARY, primary).when(src == FALLBACK, fallback)
+        primary = as_written("body", primary, PRIMARY_LITERAL)
+        fallback = as_written("body", fallback, FALLBACK_LITERAL)
+    return F.when(F.col("source") == PRIMARY, primary).when(F.col("source") == FALLBACK, fallback)
 
 
 def with_prices(responses: DataFrame, as_in_body: bool = False) -> DataFrame:
@@ -64,25 +72,23 @@ def with_prices(responses: DataFrame, as_in_body: bool = False) -> DataFrame:
     A price is usable when the call answered 200 and the price is a finite
     number; zero counts.
     """
-    text = price_text(as_in_body=as_in_body)
-    usd = price_number(text)
-    usable = (F.col("status") == 200) & F.coalesce(is_finite(usd), F.lit(False))
-    return (responses.withColumn("price_text", text)
-            .withColumn("usd", usd)
+    usable = (F.col("status") == 200) & F.coalesce(is_finite("usd"), F.lit(False))
+    return (with_payload(responses).withColumn("price_text", price_text(as_in_body)).drop("payload")
+            .withColumn("usd", price_number("price_text"))
             .withColumn("usable", F.coalesce(usable, F.lit(False))))
 
 
 def json_nested_price(responses: DataFrame) -> DataFrame:
     """Primary bodies: response_id and the decimal price at market_data.current_price.usd."""
-    usd = decimal_number(primary_price_text(parse_payload("body")))
-    prim = responses.where(F.col("source") == PRIMARY).select("response_id", usd.alias("usd"))
+    usd = decimal_number(primary_price_text("payload"))
+    prim = with_payload(responses.where(F.col("source") == PRIMARY)).select("response_id", usd.alias("usd"))
     return distinct_responses(prim)
 
 
 def json_first_quote(responses: DataFrame) -> DataFrame:
     """Fallback bodies: response_id and the decimal price of the first quote."""
-    usd = decimal_number(fallback_price_text(parse_payload("body")))
-    fb = responses.where(F.col("source") == FALLBACK).select("response_id", usd.alias("usd"))
+    usd = decimal_number(fallback_price_text("payload"))
+    fb = with_payload(responses.where(F.col("source") == FALLBACK)).select("response_id", usd.alias("usd"))
     return distinct_responses(fb)
 
 

@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.dates import MICROS_PER_DAY
 from pricelake.functions.prices import finite_or_null
 from pricelake.schemas import FACT_COLUMNS, RAW_COLUMNS
 
@@ -148,16 +149,16 @@ def calendar_fact_rows(kept: DataFrame, days: int = 28) -> DataFrame:
     """Statistics over the kept rows dated within the trailing ``days`` days.
 
     The frame is a range frame on the date, so missing days shrink it.  The
-    ordering key is seconds since the epoch of the zone-less date, computed
+    ordering key is microseconds since the epoch of the zone-less date, computed
     without consulting the session time zone.
     """
     d = F.col("date")
-    secs = (F.unix_date(F.to_date(d)).cast("long") * 86400
-            + F.hour(d) * 3600 + F.minute(d) * 60 + F.floor(F.second(d)))
-    w = (Window.partitionBy("asset").orderBy("_secs")
-         .rangeBetween(-(days - 1) * 86400, Window.currentRow))
+    seconds = F.unix_date(F.to_date(d)).cast("long") * 86_400 + F.hour(d) * 3600 + F.minute(d) * 60
+    micros = seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), d) * 1_000_000).cast("long")
+    w = (Window.partitionBy("asset").orderBy("_micros")
+         .rangeBetween(-(days - 1) * MICROS_PER_DAY, Window.currentRow))
     fin = finite_or_null("usd")
-    return (kept.withColumn("_secs", secs)
+    return (kept.withColumn("_micros", micros)
             .select("usd",
                     F.avg(fin).over(w).alias("mean_4week"),
                     F.max(fin).over(w).alias("max_4week"),

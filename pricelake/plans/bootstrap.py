@@ -26,11 +26,13 @@ def bootstrap(spark: SparkSession, history_folder: str, assets: DataFrame, respo
               raw_name: str, fact_name: str, root: str) -> DataFrame:
     """Seed the raw table, append the landed quotes, then build and publish the fact table.
 
-    Writes the raw table ``raw_name``, the requests without a usable price under
-    ``<root>/rejects`` and the fact table ``fact_name``, which it returns. The
-    fact build starts once both loads are complete, from these rows alone.
+    Writes the raw table ``raw_name``, the requests without a usable price and
+    the fact table ``fact_name``, which it returns. The fact build starts once
+    both loads are complete, from these rows alone. Rejects lie under
+    ``<root>/rejects`` in a folder named as the raw table's own, so a repeated
+    run starts both anew.
     """
     root = root.rstrip("/")
     location = load_history_files(spark, history_folder, assets, raw_name, f"{root}/raw")
-    ingest_responses(responses, location, f"{root}/rejects")
+    ingest_responses(responses, location, f"{root}/rejects/{location.rsplit('/', 1)[-1]}")
     return build_fact_table(spark, raw_table.read_raw_table(spark, raw_name), fact_name, f"{root}/fact")

@@ -5,10 +5,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.operators import backfill, history, series
+from compare import diff
+from pricelake import jobs
+from pricelake.operators import backfill, history, quality, series
+from pricelake.plans import ingest
+from pricelake.plans.bootstrap import bootstrap
 from pricelake.schemas import RAW_PRICES
 from pricelake.sinks import fact_table, raw_table
 from pricelake.sources import history_csv, watchlist
+from spark_support import data_dir
 
 # Made-up history files for the test.
 BITCOIN_CSV = """snapped_at,price,market_cap,total_volume
@@ -185,3 +190,36 @@ def test_redownload_diff_matches_lines_without_a_snapshot_time(spark):
     schema = "file_name string, line_no bigint, snapped_at string, price double, market_cap double, total_volume double"
     found = [tuple(r) for r in history.redownload_diff(spark.createDataFrame(lines, schema)).collect()]
     assert found == [("a", 1, "2025-01-02 00:00:00 UTC", 3.0, 4.0, "price_changed")]
+
+
+def test_redownload_diff_compares_the_prices_of_a_snapshot_as_a_set(spark):
+    at = [f"2025-01-0{n} 00:00:00 UTC" for n in range(1, 5)]  # made-up lines
+    original = [(at[0], 1.0), (at[0], 2.0), (at[1], 1.0), (at[1], None), (at[2], 5.0), (at[2], 6.0), (at[3], float("nan"))]
+    again = [(at[0], 2.0), (at[0], 1.0), (at[1], 1.0), (at[2], 7.0), (at[2], 8.0), (at[3], float("nan"))]
+    lines = [(name, n, when, price) for name, rows in (("a-usd-max.csv", original), ("a-usd-max (2).csv", again))
+             for n, (when, price) in enumerate(rows, 2)]
+    found = history.redownload_diff(spark.createDataFrame(lines, "file_name string, line_no bigint, snapped_at string, price double"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", 2, at[1], None, None, "price_changed"),
+        ("a", 2, at[2], 5.0, 7.0, "price_changed"), ("a", 2, at[2], 6.0, 8.0, "price_changed")]
+
+
+def test_quarantine_and_validated_table_make_up_the_input(spark, tmp_path):
+    raw = jobs._raw(spark, data_dir("odd"))
+    bad, clean = quality.write_quarantine(raw, str(tmp_path))
+    assert bad.count() > 0 and bad.where("reason is null").count() == 0
+    assert diff(bad.drop("reason").union(clean).collect(), raw.collect()) is None
+    assert quality.split_quarantine(clean)[0].count() == 0
+
+
+def test_repeated_bootstrap_leaves_the_same_tables(spark, tmp_path_factory, history_folder):
+    root = str(tmp_path_factory.mktemp("bootstrap"))
+    assets = spark.createDataFrame([("bitcoin",)], "asset string")
+    responses = jobs._responses(spark, data_dir("odd"))
+    counts = set()
+    for _ in range(2):
+        fact = bootstrap(spark, history_folder, assets, responses, "raw_boot_test", "fact_boot_test", root)
+        location = spark.sql("DESCRIBE EXTENDED raw_boot_test").where("col_name = 'Location'").first().data_type
+        rejects = spark.read.parquet(f"{root}/rejects/{location.rsplit('/', 1)[-1]}")
+        counts.add((fact.count(), raw_table.read_raw_table(spark, "raw_boot_test").count(), rejects.count()))
+    assert counts == {(fact.count(), ingest.ingested_rows(responses).count() + 2, jobs.unresolved_requests(spark, data_dir("odd")).count())}

@@ -31,6 +31,11 @@ def test_no_python_and_no_pair_explosion(spark, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("name", ["source_failover", "failover_rate", "json_nested_price", "cast_price", "spot_price"])
+def test_bodies_are_parsed_once(spark, name):
+    assert plan_of(spark, name).count("from_json") == 1
+
+
 @pytest.mark.parametrize("name", ["dedup_daily", "source_failover", "duplicate_report", "coverage_by_asset",
                                   "approx_price_quantiles", "latest_snapshot"])
 def test_raw_rows_are_reduced_before_the_first_shuffle(spark, name):

@@ -169,3 +169,11 @@ def test_filters(spark):
     assert series.filter_asset(df, "quixa").count() == 4
     assert sorted(r.usd for r in series.filter_since(df).collect()) == [1.0, 1.0, 1.0, 1.0, 2.0]
     assert series.distinct_assets(df).count() == 3
+
+
+def test_calendar_frame_ends_at_the_row_itself(spark):
+    at = dt.datetime(2025, 10, 1, 12)
+    rows = [(1.0, "a", at, "p", 1), (5.0, "a", at + dt.timedelta(milliseconds=500), "p", 1),
+            (9.0, "a", at + dt.timedelta(days=27, microseconds=1), "p", 1)]
+    out = sorted(series.calendar_fact_rows(series.kept_rows(raw(spark, rows))).collect(), key=lambda r: r.date)
+    assert [(r.min_4week, r.max_4week) for r in out] == [(1.0, 1.0), (1.0, 5.0), (5.0, 9.0)]
