@@ -21,7 +21,7 @@ from pricelake.functions.dates import (
     parse_run_date as _parse_run_date,
 )
 from pricelake.functions.prices import round_price as _round_price
-from pricelake.operators import backfill, dashboard, history, models, quality, responses, series, sketches
+from pricelake.operators import backfill, dashboard, history, market, models, quality, responses, series, sketches
 from pricelake.plans import fact_build, ingest, merge, replay
 from pricelake.schemas import FACT_COLUMNS
 from pricelake.session import work_dir
@@ -519,3 +519,20 @@ def approx_rows_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     """Assets holding at least 1% of the raw rows, with their row counts."""
     return sketches.heavy_assets(_raw(spark, folder))
 
+
+# ---------------------------------------------------------------- market
+
+
+def price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening, highest, lowest and closing price of each asset per week and month."""
+    return market.price_candles(_raw(spark, folder))
+
+
+def market_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily index of all assets in the history files, weighted by market capitalisation."""
+    return market.market_index(_history(spark, folder))
+
+
+def watchlist_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How the daily growth of each two assets of a watchlist correlates."""
+    return market.watchlist_correlations(_watchlist(spark, folder), _fact(spark, folder))

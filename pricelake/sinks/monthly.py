@@ -29,6 +29,7 @@ PARTITION = "month"
 # schema readable when a build produced no rows.  Readers filter the partition
 # out, so it is pruned before any of its files is opened.
 EMPTY_MONTH = "0000-00"
+NO_MONTH = "none"
 # What the view reads: folders, each with the months that a later one replaced.
 PARTS_PROPERTY = "pricelake.parts"
 # Folders that a table may be spread over before it is written as a whole again.
@@ -56,8 +57,8 @@ class MonthlyTable:
     date: str = "date"
 
     def with_month(self, df: DataFrame) -> DataFrame:
-        """Add the ``yyyy-MM`` partition value of each row's date."""
-        return df.withColumn(PARTITION, F.date_format(self.date, "yyyy-MM"))
+        """Add the ``yyyy-MM`` partition value of each row's date; rows without a date have one of their own."""
+        return df.withColumn(PARTITION, F.coalesce(F.date_format(self.date, "yyyy-MM"), F.lit(NO_MONTH)))
 
     def write_months(self, df: DataFrame, root: str, kind: str = "v", after: Iterable[str] = ()) -> str:
         """Write rows as a new month-partitioned folder; returns its path.
