@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from pricelake.llm.batches import text_slices
 from pricelake.llm.shingles import ALPHANUMERIC, Tokens, mix, shingle_hashes
 
-#: Opening sentences and standard notices of common public licences, by SPDX identifier.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+    "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.")
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES')
+#: Standard notices, and short licences whole, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -28,10 +38,29 @@ NOTICES = [
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("BSD-3-Clause", f"{BSD_CONDITIONS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}"),
+    ("BSD-2-Clause", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                "2.0 which is available at"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -94,7 +123,7 @@ def matches(shingles: np.ndarray, owner: np.ndarray, groups: list[Templates], co
     """Notices in a batch: text, name, share of its shingles, first word, words."""
     if len(shingles) == 0:
         return []
-    best: dict[tuple[int, str], tuple[float, int, int]] = {}
+    best: dict[tuple[int, str], tuple[float, int, int, int]] = {}
     for number, notice, at in sorted(windows_like(shingles, owner, groups)):
         group = groups[number]
         begin, end = np.searchsorted(owner, [owner[at], owner[at] + 1])
@@ -103,13 +132,13 @@ def matches(shingles: np.ndarray, owner: np.ndarray, groups: list[Templates], co
         inside = np.flatnonzero(np.isin(around, group.sets[notice]))
         share = len(np.unique(around[inside])) / len(group.sets[notice])
         if share >= contained:
-            row = (share, int(begin - low - inside[0]), int(inside[-1] - inside[0]) + SHINGLE)
+            row = (share, len(group.sets[notice]), int(begin - low - inside[0]), int(inside[-1] - inside[0]) + SHINGLE)
             key = (int(owner[at]), group.names[notice])
             best[key] = max(best.get(key, row), row)
-    rows = [(text, name, share, -first, words) for (text, name), (share, first, words) in best.items()]
-    # notices that differ in a word or two match the same place; the best one counts
-    return sorted(r for r in rows if not any(
-        o[0] == r[0] and o[2] > r[2] and o[3] < r[3] + r[4] and r[3] < o[3] + o[4] for o in rows))
+    rows = [(text, name, (share, size), -first, words) for (text, name), (share, size, first, words) in best.items()]
+    # notices that differ in a word or two, or begin alike, match the same place; the best and longest one counts
+    return sorted((text, name, score[0], first, words) for text, name, score, first, words in rows if not any(
+        o[0] == text and o[2] > score and o[3] < first + words and first < o[3] + o[4] for o in rows))
 
 
 def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, contained: float = 0.8) -> DataFrame:

@@ -43,11 +43,11 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
             .withColumn("place", F.struct("doc", "version", "line")))
 
 
-def repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 30) -> DataFrame:
+def repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 30, exact_chars: int = 20) -> DataFrame:
     """Places of the lines to remove, as lists of line numbers: ``doc, version, lines``."""
     key = [F.xxhash64("content").alias("key"), F.xxhash64(F.lit(1), "content").alias("key2")]
-    lines = stage(_lines(documents, min_chars).select(
-        "place", *key, segment_hashes(F.col("content"), F.col("chars"), max_edits).alias("segments")), "lines")
+    segments = F.when(F.col("chars") >= min_chars, segment_hashes(F.col("content"), F.col("chars"), max_edits))
+    lines = stage(_lines(documents, min(exact_chars, min_chars)).select("place", *key, segments.alias("segments")), "lines")
 
     segments = lines.select("key", F.explode("segments").alias("segment"))
     shared = (segments.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high"))
@@ -68,23 +68,29 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 30
             .groupBy("place.doc", "place.version").agg(F.collect_set("place.line").alias("lines")))
 
 
-def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 30) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 30, exact_chars: int = 20,
+                          keep_emptied: bool = True) -> DataFrame:
     """Each line stays only where it first occurs in the corpus.
 
     A line goes when an earlier one equals it or is within ``max_edits``
     inserted, deleted or replaced characters of it. Earlier means a smaller
     doc_id (null before all), or a smaller line number in the same document.
-    Lines of fewer than ``min_chars`` characters always stay, since a few edits
-    can join unrelated ones. Every document stays, though its text can become
-    empty; a null text stays null. Repeated rows of one document count as one.
+    Lines of fewer than ``min_chars`` characters go only if an earlier one equals
+    them, since a few edits can join unrelated ones, and those of fewer than
+    ``exact_chars`` always stay, since short lines repeat by chance. Documents
+    that lose all their text to earlier ones stay with an empty text, unless
+    ``keep_emptied`` is false; a null text stays null. Repeated rows of one
+    document count as one.
     Returns the columns of ``documents``; ``n_chars``, if there, follows the text.
     """
-    dropped = repeated_lines(documents, max_edits, min_chars).select(
+    dropped = repeated_lines(documents, max_edits, min_chars, exact_chars).select(
         F.col("doc").alias("_doc"), F.col("version").alias("_version"), F.col("lines").alias("_lines"))
     joined = documents.join(dropped, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_doc"))
                             & (F.xxhash64("text") == F.col("_version")), "left")
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
     cleaned = joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(rest))
+    if not keep_emptied:
+        cleaned = cleaned.where(F.col("_lines").isNull() | F.col("text").rlike(r"\S"))
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
     return cleaned.select(*documents.columns)

@@ -85,9 +85,9 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
 
 
 def in_mixed_order(documents: DataFrame, slot: str | None = None, **options) -> DataFrame:
-    """The documents themselves, written out in the order of :func:`mix_sources`; ``slot`` names a column to add for it."""
+    """The documents themselves, written out in the order of :func:`mix_sources`; ``slot`` names a column to add, or to replace, for it."""
     order = (mix_sources(documents, **options).groupBy(F.col("doc_id").alias("_doc"))
              .agg(F.min(F.struct("slot", "start")).alias("_order")))
     added = [F.col("_order.slot").alias(slot)] if slot else []
     return (documents.join(order, F.col("doc_id").eqNullSafe(F.col("_doc")))
-            .repartitionByRange("_order").sortWithinPartitions("_order").select(*documents.columns, *added))
+            .repartitionByRange("_order").sortWithinPartitions("_order").select(*[F.col(c) for c in documents.columns if c != slot], *added))

@@ -4,7 +4,7 @@ import random
 
 from spark_support import data_dir, spark
 
-from pricelake.llm.licenses import NOTICES, find_licenses
+from pricelake.llm.licenses import BSD_CONDITIONS, BSD_DISCLAIMER, BSD_ENDORSEMENT, NOTICES, find_licenses
 from pricelake.llm.quality import score_quality
 from pricelake.llm.toxicity import remove_toxic, score_toxicity
 
@@ -61,3 +61,23 @@ def test_finds_each_notice_in_long_and_short_texts(spark):
     for key, (name, _) in enumerate(NOTICES):
         assert name in {r.license for r in found if r.doc_id == key}
     assert {r.doc_id for r in found} == {None, *range(len(NOTICES))}
+
+
+def test_names_the_version_and_family_of_a_licence(spark):
+    gnu = ("This {what} is free software{stop} you can redistribute it and/or modify\nit under the terms of the GNU {kind}General Public "
+           "License as published by\nthe Free Software Foundation{sep} either version {version} of the License, or\n(at your option) any later version.")
+    texts = {
+        "GPL-2.0": gnu.format(what="program", stop=";", kind="", sep=";", version="2"),
+        "GPL-3.0": gnu.format(what="program", stop=":", kind="", sep=",", version="3"),
+        "LGPL-2.1": gnu.format(what="library", stop=";", kind="Lesser ", sep=";", version="2.1"),
+        "LGPL-3.0": gnu.format(what="program", stop=":", kind="Lesser ", sep=",", version="3"),
+        "AGPL-3.0": gnu.format(what="program", stop=":", kind="Affero ", sep=",", version="3"),
+        "BSD-2-Clause": f"Copyright (c) A\n{BSD_CONDITIONS}\n\n{BSD_DISCLAIMER}, INCLUDING",
+        "BSD-3-Clause": f"Copyright (c) A\n{BSD_CONDITIONS}\n{BSD_ENDORSEMENT}\n\n{BSD_DISCLAIMER}, INCLUDING",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+               "provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    }
+    before = "some made-up words stand around the notice " * 30
+    rows = [(k, f"{before}\n{text}\n{before}") for k, text in enumerate(texts.values())]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))

@@ -18,15 +18,16 @@ def distance(a, b):
     return row[-1]
 
 
-def brute_force(rows, edits, least):
+def brute_force(rows, edits, least, exact):
     seen, out = [], {}
     for key, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
-            if len(line) < least or all(abs(len(line) - len(o)) > edits or distance(line, o) > edits for o in seen):
+            near = edits if len(line) >= least else 0
+            if len(line) < exact or all(abs(len(line) - len(o)) > near or distance(line, o) > near for o in seen
+                                        if o == line or len(o) >= least):
                 kept.append(line)
-            if len(line) >= least:
-                seen.append(line)
+            seen.append(line)
         out[key] = "\n".join(kept)
     return out
 
@@ -45,8 +46,8 @@ def test_lines_equal_brute_force(spark):
     rows = [(key, "\n".join(line() for _ in range(rng.randrange(1, 6)))) for key in range(60)]
     for edits in (1, 2):
         documents = spark.createDataFrame([(k, t, len(t), None) for k, t in rows], SCHEMA).repartition(4)
-        found = remove_repeated_lines(documents, max_edits=edits, min_chars=15).collect()
-        assert {r.doc_id: r.text for r in found} == brute_force(rows, edits, 15)
+        found = remove_repeated_lines(documents, max_edits=edits, min_chars=15, exact_chars=8).collect()
+        assert {r.doc_id: r.text for r in found} == brute_force(rows, edits, 15, 8)
         assert all(r.n_chars == len(r.text) for r in found)
 
 
@@ -57,4 +58,6 @@ def test_odd_rows(spark):
     assert found.columns == ["doc_id", "text", "n_chars", "lines"]
     assert sorted(map(str, [(r.doc_id, r.text) for r in found.collect()])) == sorted(map(str, [
         (None, long), (1, ""), (1, ""), (2, None), (3, ""), (4, "short")]))
+    left = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), keep_emptied=False).collect()
+    assert sorted(map(str, [(r.doc_id, r.text) for r in left])) == sorted(map(str, [(None, long), (2, None), (3, ""), (4, "short")]))
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
