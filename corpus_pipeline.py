@@ -22,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that occur earlier in the corpus."""
-    return remove_repeated_lines(docs)
+    """Documents without lines that occur earlier in the corpus; those that have no others go."""
+    return remove_repeated_lines(docs, keep_emptied=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
