@@ -144,7 +144,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic`` (0 or 1). The model is fitted on at most ``sample_rows`` labelled
-    documents; one in five is held out and never used. A score depends on the
+    documents, and its lexicon holds the ``lexicon_terms`` terms that mark toxic
+    ones of them best; one in five is held out and never used. A score depends on the
     text alone, not on the document's own label. Returns ``doc_id, held_out,
     score, predicted`` for every row; null and empty texts are scored too.
     Without labelled documents of both kinds every score is their share, or 0
@@ -196,6 +197,6 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 2
 
 
 def remove_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Drop the documents predicted to be toxic; rows without an id stay."""
+    """Drop the documents predicted to be toxic, with all rows of their doc_id; rows without an id stay."""
     toxic = score_toxicity(documents, labels).where("predicted = 1").select("doc_id").distinct()
     return documents.join(toxic, "doc_id", "left_anti").select(*documents.columns)
