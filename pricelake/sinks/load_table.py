@@ -92,8 +92,8 @@ def merge_loads(spark: SparkSession, name: str, small_bytes: int = SMALL_BYTES)
     folders = current_folders(spark, name)
     root = next(iter(folders)).rsplit("/", 1)[0]
     _point_view(spark, name, folders | {_open_folder(spark, root, "inbox"): []})
-    chosen, total = [], 0
-    for path, load, size in stored_loads(spark, folders):
+    loads, chosen, total = stored_loads(spark, folders), [], 0
+    for path, load, size in loads:
         if size > max(total, small_bytes):
             break
         chosen.append((path, load))
@@ -108,7 +108,7 @@ def merge_loads(spark: SparkSession, name: str, small_bytes: int = SMALL_BYTES)
     merged = _open_folder(spark, root, "merged")
     rows.select(*RAW_COLUMNS).hint("rebalance").sortWithinPartitions("date", "asset").write.parquet(f"{merged}/{LOAD}=m-0")
     inboxes = [path for path in folders if "/inbox-" in path][-1 - KEPT_INBOXES:]
-    left = {path for path, _, _ in stored_loads(spark, {p: folders[p] + of[p] for p in folders})}
+    left = {path for path, _, _ in loads[len(chosen):]}
     return {merged: []} | {path: folders[path] + of[path] for path in folders if path in left or path in inboxes}
 
 
