@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from pricelake.llm.batches import longs
 from pricelake.llm.components import connected_components
@@ -22,10 +23,7 @@ from pricelake.llm.vector_search import as_matrix, usable
 from pricelake.session import stage
 
 SUBSPACE = 8
-#: Up to so many vectors of a label are compared block by block: a vector then meets fewer
-#: blocks than it would visit cells in all subspaces.
-PLAIN_ROWS = 65_536
-TILE_ROWS = 2_048
+TILE_ROWS = 8_192
 STRIPE = 256
 ROUNDING = 1e-9
 
@@ -63,52 +61,56 @@ def visits(block: np.ndarray, splits: int, budget: float) -> Iterator[tuple[np.n
                 yield moved[0][lower], moved[1][lower], False
 
 
+def joined(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each row's group, named by its smallest row, once rows ``a`` and ``b`` are linked as well."""
+    while True:
+        x, y = groups[a], groups[b]
+        if (x == y).all():
+            return groups
+        np.minimum.at(groups, np.maximum(x, y), np.minimum(x, y))
+        while (groups[groups] != groups).any():
+            groups = groups[groups]
+
+
+def near_pairs(block: np.ndarray, rows: np.ndarray, others: np.ndarray, budget: float) -> Iterator[np.ndarray]:
+    """Pairs of ``rows`` and ``others`` within a squared distance of ``budget`` in one subspace."""
+    squares = (block**2).sum(1)
+    left = np.c_[-2 * block, squares, np.ones(len(block))][rows]
+    right = np.c_[block, np.ones(len(block)), squares][others].T
+    for start in range(0, len(rows), STRIPE):
+        i, j = np.nonzero(left[start:start + STRIPE] @ right <= budget + 2 * ROUNDING)
+        for cut in range(0, len(i), 1 << 16):
+            yield np.stack([rows[start + i[cut:cut + (1 << 16)]], others[j[cut:cut + (1 << 16)]]])
+
+
 def linked_vectors(table: pa.Table, cosine: float) -> pa.Table:
     """Links within one tile: each linked vector, its links' weight, and a vector of its group."""
     table = table.sort_by("vec_id")
     ids, weights = table["vec_id"].to_numpy(), table["copies"].to_numpy()
     side, home = table["side"].to_numpy(), table["home"].to_numpy(zero_copy_only=False)
     subspace = table["subspace"][0].as_py()
-    vectors = as_matrix(table["embedding"])
+    vectors = as_matrix(table["embedding"]).astype(np.float64)
     unit, turned = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), rotated(vectors)
     parts = blocks(vectors.shape[1])
-    far = 2 - 2 * cosine
-    links, label = np.zeros(len(ids)), np.arange(len(ids))
-    pairs: list[np.ndarray] = []
-    rows, others = np.flatnonzero(side <= 1), np.flatnonzero(side != 1)
-    same = side[0] == 0 and (side == 0).all()
-    for start in range(0, len(rows), STRIPE):
-        r = rows[start:start + STRIPE]
-        close = np.zeros((len(r), len(others)), dtype=bool)
-        for s, part in enumerate(parts if subspace < 0 else parts[:subspace + 1]):
-            a, b = turned[r, part], turned[others, part]
-            apart = (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T
-            near = apart <= far * (part.stop - part.start) / vectors.shape[1] + ROUNDING
-            if subspace < 0 or s < subspace:
-                close |= near
-            else:
-                close = near & ~close  # pairs near in an earlier subspace are counted there
-        close &= home[r][:, None] | home[others]
-        i, j = np.nonzero(close)
-        keep = r[i] < others[j] if same else np.ones(len(i), dtype=bool)
-        i, j = r[i[keep]], others[j[keep]]
-        for cut in range(0, len(i), 1 << 16):
-            x, y = i[cut:cut + (1 << 16)], j[cut:cut + (1 << 16)]
-            linked = np.einsum("ij,ij->i", unit[x], unit[y]) >= cosine
-            x, y = x[linked], y[linked]
+    budgets = np.array([(2 - 2 * cosine) * (part.stop - part.start) / vectors.shape[1] for part in parts])
+    links, groups = np.zeros(len(ids)), np.arange(len(ids))
+    one, two = side <= 1, side != 1
+    alone = (side == 0).all()
+    # two visitors of a cell meet elsewhere
+    meetings = [(one & home, two & home), (one & home, two & ~home)] + ([] if alone else [(one & ~home, two & home)])
+    for rows, others in meetings:
+        for x, y in near_pairs(turned[:, parts[subspace]], np.flatnonzero(rows), np.flatnonzero(others), budgets[subspace]):
+            if alone and home[y[0]]:
+                x, y = x[x < y], y[x < y]
+            apart = np.add.reduceat((turned[x] - turned[y]) ** 2, [part.start for part in parts], axis=1)
+            near = apart <= budgets + ROUNDING
+            # pairs near in an earlier subspace are counted there
+            chosen = near[:, subspace] & ~near[:, :subspace].any(axis=1) & (np.einsum("ij,ij->i", unit[x], unit[y]) >= cosine)
+            x, y = x[chosen], y[chosen]
             links += np.bincount(x, weights[y], len(ids)) + np.bincount(y, weights[x], len(ids))
-            pairs.append(np.stack([x, y]))
-    a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-    while len(a):
-        lower = label.copy()
-        np.minimum.at(lower, a, label[b])
-        np.minimum.at(lower, b, label[a])
-        lower = lower[lower]
-        if (lower == label).all():
-            break
-        label = lower
+            groups = joined(groups, x, y)
     found = links > 0
-    return pa.table({"vec_id": longs(ids[found]), "links": longs(links[found].astype(np.int64)), "root": longs(ids[label[found]])})
+    return pa.table({"vec_id": longs(ids[found]), "links": longs(links[found].astype(np.int64)), "root": longs(ids[groups[found]])})
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -121,34 +123,40 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
     for every vec_id: the number of other vectors linked directly, the smallest
     vec_id reachable by links, and whether that is the vector itself. A vec_id
     that repeats counts each of its rows and appears once.
+
+    Every subspace is split into more cells as the vectors of a label grow; cells
+    that stay crowded are compared in tiles of two blocks of up to TILE_ROWS.
     """
-    rows = stage(usable(vectors, "label").where("label is not null").withColumn("width", F.size("embedding")), "vectors")
+    rows = usable(vectors, "label").where("label is not null").withColumn("width", F.size("embedding"))
+    if vectors.schema["embedding"].dataType == ArrayType(FloatType()):
+        rows = rows.withColumn("embedding", F.col("embedding").cast("array<float>"))  # half the bytes, same values
+    rows = stage(rows, "vectors")
     distinct = rows.groupBy("label", "width", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    splits = distinct.groupBy("label", "width").agg(
-        F.when(F.count("*") > PLAIN_ROWS, SUBSPACE).otherwise(0).cast("int").alias("splits"))
+    halvings = F.floor(F.log2(F.count("*") / TILE_ROWS))
+    splits = distinct.groupBy("label", "width").agg(F.greatest(F.lit(0), F.least(F.lit(SUBSPACE), halvings)).cast("int").alias("splits"))
     distinct = stage(distinct.join(splits, ["label", "width"]), "distinct-vectors")
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = np.stack([batch["width"].to_numpy(), batch["splits"].to_numpy()])
-            for width, depth in np.unique(groups, axis=1).T:
-                part = batch.take(pa.array(np.flatnonzero((groups.T == (width, depth)).all(1))))
-                turned = rotated(as_matrix(part["embedding"]))
-                for s, block in enumerate(blocks(width) if depth else [slice(0, 0)]):
+            kinds = np.stack([batch["width"].to_numpy(), batch["splits"].to_numpy()])
+            for width, depth in np.unique(kinds, axis=1).T:
+                part = batch.take(pa.array(np.flatnonzero((kinds.T == (width, depth)).all(1))))
+                turned = rotated(as_matrix(part["embedding"]).astype(np.float64))
+                for s, block in enumerate(blocks(width)):
                     size = block.stop - block.start
                     for at, cells, home in visits(turned[:, block], min(depth, size), (2 - 2 * cosine) * size / width):
                         chosen = part.take(pa.array(at))
                         yield pa.RecordBatch.from_arrays(
-                            [chosen["label"], chosen["width"], pa.array([s if depth else -1] * len(at), pa.int32()), longs(cells),
+                            [chosen["label"], chosen["width"], pa.array(np.full(len(at), s, np.int32)), longs(cells),
                              pa.array(np.full(len(at), home)), chosen["first"], chosen["copies"], chosen["embedding"]],
                             ["label", "width", "subspace", "cell", "home", "vec_id", "copies", "embedding"])
 
-    kind = distinct.schema["label"].dataType.simpleString()
-    visited = stage(distinct.mapInArrow(visit, f"label {kind}, width int, subspace int, cell bigint, home boolean, "
-                                               "vec_id bigint, copies bigint, embedding array<double>"), "cells")
+    kind, numbers = (distinct.schema[name].dataType.simpleString() for name in ("label", "embedding"))
+    visited = distinct.mapInArrow(visit, f"label {kind}, width int, subspace int, cell bigint, home boolean, "
+                                         f"vec_id bigint, copies bigint, embedding {numbers}")
     cell = ["label", "width", "subspace", "cell"]
     # a crowded cell is cut into blocks, and every two blocks make a tile
-    crowd = visited.groupBy(*cell).agg(F.ceil(F.count("*") / TILE_ROWS).alias("blocks"))
+    crowd = stage(visited.groupBy(*cell).agg(F.ceil(F.count("*") / TILE_ROWS).alias("blocks")), "cells")
     mine, other = F.col("mine"), F.col("other")
     tiles = (visited.join(crowd, cell).withColumn("mine", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))

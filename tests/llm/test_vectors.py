@@ -26,10 +26,9 @@ def usable(row):
     return bool(row) and all(x is not None and np.isfinite(x) for x in row) and any(row)
 
 
-@pytest.mark.parametrize("plain", [65_536, 20])
-def test_links_equal_brute_force(spark, monkeypatch, plain):
-    monkeypatch.setattr("pricelake.llm.vector_dedup.PLAIN_ROWS", plain)
-    monkeypatch.setattr("pricelake.llm.vector_dedup.TILE_ROWS", 70)
+@pytest.mark.parametrize("tile", [8_192, 70, 10])
+def test_links_equal_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr("pricelake.llm.vector_dedup.TILE_ROWS", tile)
     rows = made_up_vectors()
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in
              near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
