@@ -8,6 +8,7 @@ that stand in and around the window decides exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ BSD_ENDORSEMENT = (
     "derived from this software without specific prior written permission.")
 BSD_DISCLAIMER = (
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES')
-#: Standard notices, and short licences whole, by SPDX identifier.
+#: Standard notices, and short licences whole, by SPDX identifier. Long ones lie in license_texts.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -76,6 +77,12 @@ HASHES = 48
 STEPS_PER_WINDOW = 4
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Whole texts of the longer licences by SPDX identifier."""
+    files = sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    return [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files if file.name.endswith(".txt")]
+
+
 class Templates:
     """MinHashes and shingle sets of the notices that fit windows of one width."""
 
@@ -105,11 +112,13 @@ def windows_like(shingles: np.ndarray, owner: np.ndarray, groups: list[Templates
     starts = np.searchsorted(owner, owner)
     place = np.arange(len(shingles)) - starts
     cells = [np.flatnonzero(place % (g.width // STEPS_PER_WINDOW) == 0) for g in groups]
+    # widths double, so the cells of a width are made of those of the width before
+    merged = [cells[0], *(np.searchsorted(fine, wide) for fine, wide in zip(cells[:-1], cells[1:], strict=True))]
     found = set()
     for k in range(HASHES):
-        order = permuted(shingles, k)
+        least = permuted(shingles, k)
         for number, (group, cell) in enumerate(zip(groups, cells, strict=True)):
-            least = np.minimum.reduceat(order, cell)
+            least = np.minimum.reduceat(least, merged[number])
             window, text = least.copy(), owner[cell]
             for ahead in range(1, STEPS_PER_WINDOW):
                 joined = np.minimum(window[:-ahead], least[ahead:])
@@ -141,11 +150,11 @@ def matches(shingles: np.ndarray, owner: np.ndarray, groups: list[Templates], co
         o[0] == text and o[2] > score and o[3] < first + words and first < o[3] + o[4] for o in rows))
 
 
-def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, contained: float = 0.8) -> DataFrame:
+def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None = None, contained: float = 0.8) -> DataFrame:
     """Licence notices in the whole text of every document.
 
     ``documents`` has ``doc_id`` and ``text``; ``notices`` are pairs of a name
-    and a text. Case and punctuation don't matter. A notice is found where at
+    and a text, by default NOTICES and the whole texts of the longer licences. Case and punctuation don't matter. A notice is found where at
     least ``contained`` of its 3-word shingles stand together. A window over a
     whole notice shares a third or more of all its shingles, so the chance that
     48 bands of one hash each miss it is below one in a hundred million.
@@ -153,6 +162,7 @@ def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     of each licence in each row; texts without a notice, null and empty ones
     give no row.
     """
+    notices = NOTICES + full_texts() if notices is None else notices
     groups = [g for g in (Templates(notices, w) for w in widths(notices)) if g.names]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

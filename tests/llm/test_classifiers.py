@@ -1,10 +1,13 @@
 """Toxicity, quality and licences: held-out accuracy, odd rows and exact matches."""
 
 import random
+import re
+
+import pytest
 
 from spark_support import data_dir, spark
 
-from pricelake.llm.licenses import BSD_CONDITIONS, BSD_DISCLAIMER, BSD_ENDORSEMENT, NOTICES, find_licenses
+from pricelake.llm.licenses import BSD_CONDITIONS, BSD_DISCLAIMER, BSD_ENDORSEMENT, NOTICES, find_licenses, full_texts
 from pricelake.llm.quality import score_quality
 from pricelake.llm.toxicity import remove_toxic, score_toxicity
 
@@ -81,3 +84,25 @@ def test_names_the_version_and_family_of_a_licence(spark):
     rows = [(k, f"{before}\n{text}\n{before}") for k, text in enumerate(texts.values())]
     found = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
+def test_names_whole_licence_texts(spark):
+    """A long licence, whole or without its last tenth, gets the name of the text that a plain count finds most fully in it."""
+    texts = full_texts()
+    before = "some made-up words stand around the licence " * 40
+    rows = [(2 * k + cut, f"{before}\n{text[:len(text) * (10 - cut) // 10]}\n{before}") for k, (_, text) in enumerate(texts) for cut in (0, 1)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found, named = find_licenses(documents, texts).collect(), find_licenses(documents).collect()
+
+    def shingles(text):
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        return {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+
+    wholes = {name: shingles(text) for name, text in texts}
+    for key, text in rows:
+        shares = {name: len(shingles(text) & whole) / len(whole) for name, whole in wholes.items()}
+        best = max((r for r in found if r.doc_id == key), key=lambda r: r.words)
+        assert best.license == max(shares, key=shares.get)
+        if key % 2 == 0:
+            assert {r.license for r in named if r.doc_id == key} == {texts[key // 2][0]} == {best.license}
+        assert best.containment == pytest.approx(shares[best.license], abs=0.01)
