@@ -23,6 +23,7 @@ from pricelake.session import stage
 BUCKETS = 8192
 DIMENSIONS = 32
 CHUNK = 512
+SHARES = 32
 WINDOW = 2
 
 
@@ -70,18 +71,24 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
                                              ["chunk", "sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for chunk, data in zip(batch["chunk"].to_pylist(), batch["sums"].to_pylist(), strict=True):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(data, "<f4").astype(np.float64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-                                         ["chunk", "sums"])
-
-    rows = (documents.mapInArrow(gather, "chunk int, sums binary").repartition(BUCKETS // CHUNK, "chunk")
-            .mapInArrow(add, "chunk int, sums binary").collect())  # one table of fixed size
+            for *key, data in zip(*(batch[name].to_pylist() for name in ("chunk", "share", "sums")), strict=True):
+                sums[tuple(key)] = sums.get(tuple(key), 0) + np.frombuffer(data, "<f4").astype(np.float64)
+        chunks, shares = zip(*sums, strict=True) if sums else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int32()), pa.array(shares, pa.int32()),
+                                          pa.array([x.astype("<f4").tobytes() for x in sums.values()], pa.binary())],
+                                         ["chunk", "share", "sums"])
+
+    # each task's table is added up within one of SHARES shares of the tasks first, then over the shares
+    kind = "chunk int, share int, sums binary"
+    rows = (documents.mapInArrow(gather, "chunk int, sums binary").withColumn("share", F.spark_partition_id() % SHARES)
+            .repartition("chunk", "share").mapInArrow(add, kind)
+            .repartition(BUCKETS // CHUNK, "chunk").withColumn("share", F.lit(0)).mapInArrow(add, kind)
+            .select("chunk", "sums").collect())  # one table of fixed size
     vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     for chunk, data in rows:
-        vectors[chunk * CHUNK:(chunk + 1) * CHUNK] = np.frombuffer(data).reshape(DIMENSIONS, -1).T
+        vectors[chunk * CHUNK:(chunk + 1) * CHUNK] = np.frombuffer(data, "<f4").reshape(DIMENSIONS, -1).T
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
