dated_quote_source: call threads make many calls instead of one each

Symptom: Fetching quotes costs far more CPU than reading the requests and writing the answers, nearly all of it in the Python workers.
Evidence: Every call started a thread of its own to enforce the time limit. With a caller that does nothing, that took about 190 us of CPU a call, against 20 us on a thread that stays.
Fix: Up to 8 threads a task take one call after another. Only a thread whose call exceeds the time limit is left behind and replaced, so the limit still holds for each call.
Effect: at 1 GB of input CPU 1956 -> 1096 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 194 -> 81 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 10640 -> 5078 s, shuffle 7.15 -> 7.15 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.90 GB, longest task 1181 -> 462 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2175 -> 1025 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 223 -> 77 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -73,26 +73,50 @@ class HttpCaller:
             return None, None, f"{type(e).__name__}: {e}"
 
 
-def answer_within(caller: Caller, url: str, limit: float) -> tuple:
-    """A caller's answer, or a row that says why there is none within ``limit`` seconds.
+def answer_within(caller: Caller, urls: list[str], limit: float, threads: int) -> list[tuple]:
+    """A caller's answer to each URL, or a row that says why there is none within ``limit`` seconds.
 
-    The call runs in a thread of its own, which is left behind when time is up,
-    so a service that sends its answer slowly can't hold the task.
+    Up to ``threads`` threads make one call after another. A thread whose call
+    takes too long is left behind and replaced, so a service that sends its
+    answer slowly can't hold the task.
     """
     import threading
+    import time
+    from collections import deque
 
-    answers = []
+    waiting, began, answers, done = deque(range(len(urls))), {}, {}, threading.Event()
+    late = (None, None, f"timed out after {limit:g} s")
 
-    def call():
-        try:
-            answers.append(caller(url))
-        except Exception as e:  # whatever a caller raises becomes a row
-            answers.append((None, None, f"{type(e).__name__}: {e}"))
-
-    worker = threading.Thread(target=call, daemon=True)
-    worker.start()
-    worker.join(limit)
-    return answers[0] if answers else (None, None, f"timed out after {limit:g} s")
+    def work():
+        while waiting:
+            try:
+                i = waiting.popleft()
+            except IndexError:  # another thread took the last one
+                return
+            began[i] = time.monotonic()
+            try:
+                answer = caller(urls[i])
+            except Exception as e:  # whatever a caller raises becomes a row
+                answer = (None, None, f"{type(e).__name__}: {e}")
+            if answers.setdefault(i, answer) is late:  # time was up, and a new thread goes on
+                return
+            del began[i]
+            if len(answers) == len(urls):
+                done.set()
+
+    def start_thread():
+        threading.Thread(target=work, daemon=True).start()
+
+    for _ in range(min(threads, len(urls))):
+        start_thread()
+    while len(answers) < len(urls):
+        now = time.monotonic()
+        done.wait(min(began.copy().values(), default=now) + limit - now)
+        for i, start in began.copy().items():
+            if time.monotonic() - start >= limit and answers.setdefault(i, late) is late:
+                del began[i]
+                start_thread()
+    return [answers[i] for i in range(len(urls))]
 
 
 def spread_calls(calls: DataFrame, partitions: int | None, threads: int) -> DataFrame:
@@ -111,16 +135,13 @@ def call_service(requests: DataFrame, caller: Caller, url_col: str = "url",
     out_schema = T.StructType(list(requests.schema.fields) + list(schemas.QUOTE_ANSWER.fields))
 
     def run(batches):
-        from concurrent.futures import ThreadPoolExecutor
-
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            for pdf in batches:
-                answers = list(pool.map(lambda url: answer_within(caller, url, limit), pdf[url_col].tolist()))
-                pdf = pdf.copy()
-                pdf["status"] = pd.array([a[0] for a in answers], dtype="Int32")
-                pdf["body"] = [a[1] for a in answers]
-                pdf["error"] = [a[2] for a in answers]
-                yield pdf
+        for pdf in batches:
+            answers = answer_within(caller, pdf[url_col].tolist(), limit, threads)
+            pdf = pdf.copy()
+            pdf["status"] = pd.array([a[0] for a in answers], dtype="Int32")
+            pdf["body"] = [a[1] for a in answers]
+            pdf["error"] = [a[2] for a in answers]
+            yield pdf
 
     return requests.mapInPandas(run, out_schema)
 
