op5_nearest_neighbours: multiply queries with a block's rows in batches

Symptom: The vector search spends most of its CPU in the Python workers, far more than scoring its candidates needs.
Evidence: Each query copied all its candidates, over half of a block, and multiplied that copy alone. In one block of 12,807 rows and 2,565 queries this took 3.7 of 6.1 CPU seconds; one matrix product of all queries and rows takes 0.3.
Fix: 32 queries are multiplied with the block's rows at once. The products only shorten each query's list of candidates from the trees; those left are scored one by one, so that exact copies get equal scores and rank by vec_id.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 185 -> 171 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3620 -> 1376 s, shuffle 4.01 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 74 -> 26 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 0.6 GB of input CPU 164 -> 157 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -22,6 +22,10 @@ BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 4_096
 TREES = 64
 BITS = 32
+# Queries that are multiplied with all rows of a block at once.
+BATCH_QUERIES = 32
+# Such products differ from the scores by less than this share of the largest product.
+ROUNDING = 1e-9
 
 
 def usable(vectors: DataFrame, *columns: str) -> DataFrame:
@@ -85,11 +89,15 @@ def search_block(table: pa.Table, nearest: int, effort: float, longest: float) -
     if len(rows) and len(queries):
         forest = Forest(rows, longest)
         for q, found in enumerate(forest.candidates(queries, max(4 * nearest * TREES, int(effort * len(rows))))):
+            at = q % BATCH_QUERIES
+            if at == 0:
+                products = queries[q:q + BATCH_QUERIES] @ rows.T
             found = found[row_ids[found] != query_ids[q]]
-            scores = rows[found] @ queries[q]
-            if len(scores) > nearest:
-                edge = np.partition(scores, -nearest)[-nearest]
-                found, scores = found[scores >= edge], scores[scores >= edge]
+            if len(found) > nearest:
+                rough = products[at, found]
+                edge = np.partition(rough, -nearest)[-nearest]
+                found = found[rough + ROUNDING * longest**2 >= edge]
+            scores = np.einsum("ij,j->i", rows[found], queries[q])  # equal vectors get equal scores, unlike in a matrix product
             best = np.lexsort((row_ids[found], -scores))[:nearest]
             out += zip([query_ids[q]] * len(best), row_ids[found[best]], scores[best], strict=True)
     columns = list(zip(*out, strict=True)) or [(), (), ()]

@@ -63,6 +63,15 @@ def test_nearest_vectors(spark):
     assert hits >= 0.95 * total
 
 
+def test_copies_rank_by_id(spark):
+    copied = np.random.default_rng(4).normal(size=(6, 64))
+    vectors = [(i, copied[i % 6].tolist(), None, None) for i in range(600)]
+    found = nearest_vectors(spark.createDataFrame(vectors, SCHEMA.replace("float", "double")), "vec_id < 6", nearest=20).collect()
+    for query in range(6):
+        nearest = [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query]
+        assert nearest == [query + 6 * k for k in range(1, 21)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(empty).collect() == []
