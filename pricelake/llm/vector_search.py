op5_nearest_neighbours: find the height of a match by halving

Symptom: After scoring got cheaper, finding candidates in the trees took most of the vector search's CPU.
Evidence: Queries went up the trees bit by bit, with two binary searches in each of 64 trees for every bit. For one block of 12,807 rows and 2,565 queries, finding all candidates took 1.6 CPU seconds.
Fix: The matches of a query only grow on the way up, so the first height with enough of them is found by halving, in at most 7 steps instead of up to 33. The candidates are the same; finding them takes 0.8 seconds.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 185 -> 171 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3620 -> 1376 s, shuffle 4.01 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 74 -> 26 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 0.6 GB of input CPU 164 -> 157 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -3,8 +3,8 @@
 Each tree gives every vector a long string of bits, one for each of many random
 planes, and keeps the strings sorted. Vectors that share a long prefix with a
 query's string are likely near it. A query descends to its longest match in
-all trees at once, then goes up one bit at a time in all of them until enough
-candidates share its prefixes.
+all trees at once, then goes up in all of them, as few bits as it takes until
+enough candidates share its prefixes.
 """
 
 from __future__ import annotations
@@ -57,20 +57,24 @@ class Forest:
         bits = (vectors @ self.planes > 0).reshape(len(vectors), TREES, BITS)
         return (bits @ (1 << np.arange(BITS - 1, -1, -1))).T.astype(np.int64)
 
+    def _matches(self, codes: np.ndarray, dropped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each tree's strings begin and end that share a query's, its last ``dropped`` bits aside."""
+        first = codes >> dropped << dropped
+        low, high = (np.stack([np.searchsorted(tree, edge) for tree, edge in zip(self.sorted, edges, strict=True)])
+                     for edges in (first, first + (1 << dropped)))
+        return low, high
+
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
         """For each query the rows found on the way up until ``wanted`` hits, repeats included."""
         codes = self._codes(np.c_[queries, np.zeros(len(queries))])
-        low, high = np.zeros((2, TREES, len(queries)), np.int64)
-        high[:] = self.sorted.shape[1]
-        waiting = np.arange(len(queries))
-        for dropped in range(BITS + 1):
-            base = codes[:, waiting] >> dropped << dropped
-            for t in range(TREES):
-                low[t, waiting] = np.searchsorted(self.sorted[t], base[t])
-                high[t, waiting] = np.searchsorted(self.sorted[t], base[t] + (1 << dropped))
-            waiting = waiting[(high - low)[:, waiting].sum(0) < wanted]
-            if len(waiting) == 0:
-                break
+        # hits only grow on the way up, so halving finds the first height with enough
+        least, most = np.zeros(len(queries), np.int64), np.full(len(queries), BITS)
+        while (least < most).any():
+            middle = (least + most) // 2
+            low, high = self._matches(codes, middle)
+            enough = (high - low).sum(0) >= wanted
+            least, most = np.where(enough, least, np.minimum(middle + 1, most)), np.where(enough, middle, most)
+        low, high = self._matches(codes, least)
         for q in range(len(queries)):
             found = np.zeros(self.sorted.shape[1], dtype=bool)
             for t in range(TREES):

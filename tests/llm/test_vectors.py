@@ -6,7 +6,7 @@ import pytest
 from spark_support import spark
 
 from pricelake.llm.vector_dedup import near_duplicate_vectors
-from pricelake.llm.vector_search import nearest_vectors
+from pricelake.llm.vector_search import BITS, Forest, nearest_vectors
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, component_id string"
 
@@ -63,6 +63,23 @@ def test_nearest_vectors(spark):
     assert hits >= 0.95 * total
 
 
+@pytest.mark.parametrize("wanted", [1, 300, 5_000, 10**6])
+def test_candidates_share_the_longest_prefixes_that_give_enough(monkeypatch, wanted):
+    searches, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *a: searches.append(a) or search(*a))
+    vectors = np.random.default_rng(6).normal(size=(200, 8))
+    forest = Forest(vectors, np.linalg.norm(vectors, axis=1).max())
+    found = list(forest.candidates(vectors[:9], wanted))
+    assert len(searches) <= 2 * len(forest.order) * 7  # not one for each bit
+    codes = forest._codes(np.c_[vectors[:9], np.zeros(9)])
+    for q in range(9):
+        for dropped in range(BITS + 1):
+            hits = forest.sorted >> dropped == codes[:, q, None] >> dropped
+            if hits.sum() >= wanted:
+                break
+        assert found[q].tolist() == sorted(set(forest.order[hits]))
+
+
 def test_copies_rank_by_id(spark):
     copied = np.random.default_rng(4).normal(size=(6, 64))
     vectors = [(i, copied[i % 6].tolist(), None, None) for i in range(600)]
